@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side (rows) that is shipped to every executor.  Inventory key
+# sets hold one row per hotel room type, a few thousand at the largest scale.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that ``small`` has at most ``max_rows`` rows.
+
+    The check stops reading after ``max_rows + 1`` rows.  Beyond the bound the
+    frame is returned unhinted and Spark plans a shuffle join (adaptive execution
+    may still convert it once it sees the real size).
+    """
+    seen = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if seen <= max_rows else small
