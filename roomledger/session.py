@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Wide validation expressions make constraint inference quadratic; it only
+    # derives extra filters, so it is switched off.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
