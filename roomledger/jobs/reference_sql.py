@@ -249,3 +249,152 @@ REPORT_NAME = _with(VALID_REQUESTS_CTE) + """
 SELECT request_id, 'kpi_' || hotel_id || '_' || strftime(start_date, '%Y_%m_%d') || '_to_'
        || strftime(end_date, '%Y_%m_%d') || '.' || lower(upper(trim(export_type))) AS report_name
 FROM valid_requests"""
+
+# --- booking behaviour and revenue reports ------------------------------------
+
+RESERVATION_VERSION_CHURN = """
+SELECT hotel_id, reservation_id, count(DISTINCT reservation_hash) AS versions, count(*) AS stored_rows,
+       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       (epoch_us(max(updated_at)) - epoch_us(min(created_at))) / 3.6e9 AS hours_to_last_change,
+       bool_or(lower(status) = 'cancelled') AS ever_cancelled
+FROM reservation_imports GROUP BY hotel_id, reservation_id"""
+
+VERSIONS_EARLIEST_CTE = """
+versions AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reservation_hash ORDER BY ingested_at) AS k
+                   FROM reservation_imports) WHERE k = 1
+)"""
+
+STATUS_TRANSITIONS = _with(VERSIONS_EARLIEST_CTE) + """
+SELECT hotel_id, from_status, to_status, count(*) AS transitions FROM (
+    SELECT hotel_id, status AS to_status,
+           lag(status) OVER w AS from_status, lag(reservation_hash) OVER w AS prev
+    FROM versions WINDOW w AS (PARTITION BY hotel_id, reservation_id
+                               ORDER BY updated_at, ingested_at, reservation_hash))
+WHERE prev IS NOT NULL GROUP BY ALL"""
+
+LATE_VERSION_REPORT = _with(VERSIONS_EARLIEST_CTE) + """
+SELECT v.hotel_id, v.reservation_id, v.reservation_hash, v.updated_at, v.ingested_at,
+       min(o.ingested_at) AS newer_ingested_at
+FROM versions v JOIN versions o
+  ON o.hotel_id = v.hotel_id AND o.reservation_id = v.reservation_id
+ AND o.updated_at > v.updated_at AND o.ingested_at < v.ingested_at
+GROUP BY ALL"""
+
+UPDATED_AT_TIES = _with(NIGHTS_CTES) + """
+SELECT t.hotel_id, t.reservation_id, t.tied_versions, c.reservation_hash AS winner_hash FROM (
+    SELECT i.hotel_id, i.reservation_id, count(DISTINCT i.reservation_hash) AS tied_versions
+    FROM reservation_imports i
+    JOIN (SELECT hotel_id, reservation_id, max(updated_at) AS m FROM reservation_imports GROUP BY ALL) x
+      ON x.hotel_id = i.hotel_id AND x.reservation_id = i.reservation_id AND i.updated_at = x.m
+    GROUP BY ALL HAVING count(DISTINCT i.reservation_hash) > 1) t
+JOIN cur c USING (hotel_id, reservation_id)"""
+
+BOOKING_LEAD_TIME = _with(NIGHTS_CTES) + """
+SELECT hotel_id, bucket, count(*) AS reservations, avg(lead_days) AS avg_lead_days FROM (
+    SELECT hotel_id, lead_days,
+           CASE WHEN lead_days < 0 THEN '<0' WHEN lead_days < 7 THEN '0-6' WHEN lead_days < 30 THEN '7-29'
+                WHEN lead_days < 90 THEN '30-89' WHEN lead_days < 180 THEN '90-179' ELSE '180+' END AS bucket
+    FROM (SELECT hotel_id, datediff('day', CAST(created_at AS DATE), arrival_date) AS lead_days FROM cur))
+GROUP BY ALL"""
+
+LENGTH_OF_STAY_MIX = _with(NIGHTS_CTES) + """
+SELECT hotel_id, CAST(datediff('day', arrival_date, departure_date) AS INTEGER) AS nights, count(*) AS reservations
+FROM cur WHERE lower(status) <> 'cancelled' GROUP BY ALL"""
+
+CANCELLATION_RATE_MONTHLY = _with(NIGHTS_CTES) + """
+SELECT hotel_id, CAST(date_trunc('month', arrival_date) AS DATE) AS arrival_month, count(*) AS reservations,
+       count(*) FILTER (WHERE lower(status) = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE lower(status) = 'cancelled') / count(*) AS cancel_rate
+FROM cur GROUP BY ALL"""
+
+KPI_MONTHLY_ROLLUP = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT hotel_id, month, room_nights, booked_nights, net_revenue,
+       CAST(round(CAST(net_revenue / room_nights AS DECIMAL(38,10)), 2) AS DOUBLE) AS adr FROM (
+    SELECT hotel_id, CAST(date_trunc('month', stay_night) AS DATE) AS month, count(*) AS room_nights,
+           count(DISTINCT stay_night) AS booked_nights, CAST(sum(revenue_net_amount) AS DECIMAL(28,2)) AS net_revenue
+    FROM eligible GROUP BY ALL
+    UNION ALL
+    SELECT NULL, CAST(date_trunc('month', stay_night) AS DATE), count(*), count(DISTINCT stay_night),
+           CAST(sum(revenue_net_amount) AS DECIMAL(28,2))
+    FROM eligible GROUP BY 2)"""
+
+HOTEL_ROOMS_CTE = """
+hotel_rooms AS (SELECT hotel_id, CASE WHEN sum(quantity) > 0 THEN CAST(sum(quantity) AS BIGINT) END AS rooms
+                FROM inv_active GROUP BY hotel_id)"""
+
+REVPAR_DAILY = _with(INVENTORY_CTES, NIGHTS_CTES, HOTEL_ROOMS_CTE) + """
+SELECT k.hotel_id, k.night_of_stay, r.rooms AS rooms_available,
+       CASE WHEN r.rooms > 0 THEN CAST(round(CAST(k.total_net_revenue / r.rooms AS DECIMAL(38,10)), 2) AS DOUBLE) END AS revpar
+FROM kpi k LEFT JOIN hotel_rooms r USING (hotel_id)"""
+
+ROLLING_OCCUPANCY_7_NIGHTS = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT c.hotel_id, c.night,
+       CAST(coalesce(sum(k.occupied_rooms), 0) AS BIGINT) AS rooms_7,
+       CAST(coalesce(sum(k.total_net_revenue), 0) AS DECIMAL(28,2)) AS revenue_7,
+       CASE WHEN (SELECT room_count FROM capacity) > 0 THEN
+            round(coalesce(sum(k.occupied_rooms), 0) / (7.0 * (SELECT room_count FROM capacity)) * 100, 2) END AS occupancy_7
+FROM (SELECT hotel_id, CAST(unnest(generate_series(min(night_of_stay), max(night_of_stay), INTERVAL 1 DAY)) AS DATE) AS night
+      FROM kpi GROUP BY hotel_id) c
+LEFT JOIN kpi k ON k.hotel_id = c.hotel_id AND k.night_of_stay BETWEEN c.night - 6 AND c.night
+GROUP BY c.hotel_id, c.night"""
+
+CHANNEL_MIX = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT hotel_id, month, source_name, room_nights, net_revenue,
+       room_nights / sum(room_nights) OVER (PARTITION BY hotel_id, month) AS share FROM (
+    SELECT e.hotel_id, CAST(date_trunc('month', e.stay_night) AS DATE) AS month, c.source_name,
+           count(*) AS room_nights, CAST(sum(e.revenue_net_amount) AS DECIMAL(28,2)) AS net_revenue
+    FROM eligible e JOIN cur c ON c.reservation_hash = e.reservation_hash GROUP BY ALL)"""
+
+MISMATCHED_ROOM_TYPES = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT f.hotel_id, f.room_type_id, count(DISTINCT f.reservation_id) AS reservations, count(*) AS nights,
+       CAST(sum(f.revenue_net_amount) AS DECIMAL(28,2)) AS net_revenue,
+       f.hotel_id IN (SELECT hotel_id FROM inv_keys) AS hotel_known
+FROM facts f WHERE f.is_inventory_mismatched AND NOT f.is_cancelled GROUP BY f.hotel_id, f.room_type_id"""
+
+FORMAT_DATETIME = """
+SELECT source_filename, ingested_at, strftime(arrival_date, '%Y_%m_%d') AS arrival_text,
+       strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_text,
+       strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f') AS updated_text
+FROM reservation_imports"""
+
+FORMAT_KPI_VALUES = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT hotel_id, night_of_stay, printf('%.2f%%', occupancy_percentage) AS occupancy_text,
+       CAST(total_net_revenue AS VARCHAR) || ' €' AS revenue_text, printf('%.2f €', adr) AS adr_text
+FROM kpi"""
+
+ON_THE_BOOKS_PACE = """
+WITH versions AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reservation_hash ORDER BY ingested_at DESC) AS k
+                   FROM reservation_imports) WHERE k = 1
+),
+stays AS (SELECT DISTINCT reservation_hash, start_date, end_date FROM reservation_stay_dates WHERE start_date <= end_date),
+candidates AS (
+    SELECT DISTINCT v.hotel_id, v.reservation_id,
+           CAST(unnest(generate_series(s.start_date, s.end_date, INTERVAL 1 DAY)) AS DATE) AS night
+    FROM versions v JOIN stays s USING (reservation_hash)
+),
+grid AS (
+    SELECT c.*, d.days_before, CAST(c.night AS TIMESTAMP) - d.days_before * INTERVAL 1 DAY AS t
+    FROM candidates c CROSS JOIN (VALUES (0), (7), (14), (30), (60), (90)) d(days_before)
+),
+in_effect AS (
+    SELECT g.*, (SELECT v.reservation_hash FROM versions v
+                 WHERE v.hotel_id = g.hotel_id AND v.reservation_id = g.reservation_id AND v.updated_at <= g.t
+                 ORDER BY v.updated_at DESC, v.ingested_at DESC, v.reservation_hash DESC LIMIT 1) AS h
+    FROM grid g
+)
+SELECT e.hotel_id, e.night AS stay_night, CAST(e.days_before AS INTEGER) AS days_before,
+       count(DISTINCT e.reservation_id) AS rooms_on_books
+FROM in_effect e JOIN versions v ON v.reservation_hash = e.h
+WHERE lower(v.status) <> 'cancelled'
+  AND EXISTS (SELECT 1 FROM stays s WHERE s.reservation_hash = e.h AND s.start_date <= e.night AND e.night <= s.end_date)
+GROUP BY ALL"""
+
+RESERVATION_NIGHTS_AS_OF = (_with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT hotel_id, reservation_id, stay_night, status, room_type_id, revenue_net_amount,
+       is_inventory_mismatched, is_cancelled FROM facts""").replace(
+    "FROM reservation_imports)", "FROM reservation_imports WHERE ingested_at <= TIMESTAMP '2026-03-01 00:00:00')").replace(
+    "FROM reservation_stay_dates s JOIN", "FROM (SELECT * FROM reservation_stay_dates WHERE ingested_at <= TIMESTAMP '2026-03-01 00:00:00') s JOIN").replace(
+    "FROM inv_lines l JOIN inv_accepted a USING (source_filename, pickup_at)",
+    "FROM inv_lines l JOIN inv_accepted a USING (source_filename, pickup_at) WHERE l.pickup_at <= TIMESTAMP '2026-03-01 00:00:00'")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from roomledger.jobs import reference_sql, stored
+from roomledger.jobs import analytics, reference_sql, stored
 from tests.compare import assert_same_rows
 
 CASES = [name for name in dir(reference_sql) if name.isupper() and not name.endswith(("CTE", "CTES"))]
@@ -14,5 +14,5 @@ CASES = [name for name in dir(reference_sql) if name.isupper() and not name.ends
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, name, tables):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
-    job = getattr(stored, name.lower())
+    job = getattr(stored, name.lower(), None) or getattr(analytics, name.lower())
     assert_same_rows(job(spark, tables_dir), tables_dir, getattr(reference_sql, name))
