@@ -160,3 +160,17 @@ def reservation_nights_as_of(spark: SparkSession, tables_dir: str, as_of: dt.dat
                                       active_keys)
     return facts.select("hotel_id", "reservation_id", "stay_night", "status", "room_type_id",
                         "revenue_net_amount", "is_inventory_mismatched", "is_cancelled")
+
+
+def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of open bookings, from a model trained on past arrivals."""
+    from roomledger.plans import models
+    t = _t(spark, tables_dir)
+    return models.cancellation_risk(t.reservation_imports, t.reservation_stay_dates)
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast final rooms per hotel and future night from pace pickup factors."""
+    from roomledger.plans import models
+    t = _t(spark, tables_dir)
+    return models.occupancy_forecast(t.reservation_imports, t.reservation_stay_dates)

@@ -87,3 +87,10 @@ def table_repeats(store) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def replay_deliveries_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery ingested in arrival order: per delivery time, counts and active inventory."""
+    tables = HotelTables(spark, tables_dir)
+    return ingest.replay_summary(tables.inventory_rows, tables.reservation_files,
+                                 tables.reservation_imports, tables.reservation_stay_dates)

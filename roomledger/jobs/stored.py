@@ -255,3 +255,29 @@ def kpi_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File name of every valid request's report."""
     return reporting.report_names(_tables(spark, tables_dir).kpi_requests)
+
+
+def export_kpi_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one CSV per valid CSV request and return what the files hold."""
+    from roomledger.jobs.ingest import store_root
+    from roomledger.sources import exports
+    path = store_root(spark, "csv-reports")
+    reporting.export_reports(_tables(spark, tables_dir), "CSV", path)
+    return exports.parse_csv_lines(exports.read_documents(spark, path))
+
+
+def export_kpi_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one HTML document per valid HTML request; per document its lines and table rows."""
+    from roomledger.jobs.ingest import store_root
+    from roomledger.sources import exports
+    path = store_root(spark, "html-reports")
+    reporting.export_reports(_tables(spark, tables_dir), "HTML", path)
+    lines = exports.read_documents(spark, path)
+    return lines.groupBy("report_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("line").startswith("<tr><td>2")).alias("table_rows"))
+
+
+def invalid_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report requests that get no report, with the reason."""
+    return reporting.invalid_requests(_tables(spark, tables_dir))

@@ -127,12 +127,17 @@ def _reservation_ledger(files, validated, appended_imports, appended_stays):
 
 
 def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFrame | None,
-                 ingest_time: dt.datetime, stop_before_ledger: bool = False) -> DataFrame:
+                 ingest_time: dt.datetime, stop_before_ledger: bool = False,
+                 run_tag: str | None = None) -> DataFrame:
     """One ingest run over the waiting deliveries; returns this run's ledger rows.
 
     ``stop_before_ledger`` writes all data but not the ledger, as a run that dies
     at that point would (used to show that a retry reaches the same state).
+    ``run_tag`` names the run (a stream epoch); a tag already committed is not
+    ingested again, so a replayed micro-batch changes nothing.
     """
+    if run_tag is not None and store.has_run(run_tag):
+        return store.read("ledger", with_history=False).where(F.col("run_tag") == run_tag)
     batch_id, attempt = store.next_batch(), new_attempt()
     parts = []
     if inventory_rows is not None:
@@ -144,7 +149,8 @@ def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFram
     ledger = parts[0]
     for part in parts[1:]:
         ledger = ledger.unionByName(part)
-    ledger = ledger.withColumn("ingested_at", F.lit(ingest_time).cast("timestamp_ntz"))
+    ledger = (ledger.withColumn("ingested_at", F.lit(ingest_time).cast("timestamp_ntz"))
+              .withColumn("run_tag", F.lit(run_tag).cast("string")))
     if stop_before_ledger:
         return ledger.limit(0)
     store.append("ledger", ledger, batch_id, attempt)
@@ -158,3 +164,58 @@ def history_store(spark, root: str, tables) -> Store:
         "reservation_stay_dates": tables.reservation_stay_dates,
         "rejected_imports": tables.rejected_imports,
     })
+
+
+def replay_summary(inventory_rows: DataFrame, files: DataFrame, stored_imports: DataFrame,
+                   stored_stays: DataFrame) -> DataFrame:
+    """Backfill summary: every delivery time ingested in order, as one set computation.
+
+    Deliveries are the distinct file modification times and inventory pickup
+    times.  Record validation does not depend on earlier state, and a version
+    (or stay) is new exactly in the first delivery that holds it when it is not
+    in the history, so the per-delivery counts come from per-hash minima instead
+    of a driver loop of ingest runs.  The active inventory after each delivery
+    is the newest accepted pickup at or before it (a running last value over the
+    delivery timeline, one row per delivery).
+    """
+    lines = inv.inventory_lines(inventory_rows)
+    outcomes = inv.file_outcomes(lines)
+    inventory_files = outcomes.select(
+        F.col("pickup_at").alias("delivered_at"), F.lit(1).alias("files"),
+        F.when(F.col("outcome") == "loaded", F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("accepted"),
+        F.lit(0).cast("bigint").alias("rejected"))
+    validated = validated_batch(files)
+    per_file = (files.select("file_name", "modified_at").distinct()
+                .join(validated.groupBy("file_name", "modified_at").agg(
+                    F.count_if(F.col("header_ok")).alias("accepted"),
+                    (F.count_if(~F.col("header_ok")) + F.count_if(F.col("route") == "accepted_partial"))
+                    .alias("rejected")), ["file_name", "modified_at"], "left")
+                .select(F.col("modified_at").alias("delivered_at"), F.lit(1).alias("files"),
+                        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+                        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
+    activity = (inventory_files.unionByName(per_file).groupBy("delivered_at")
+                .agg(F.sum("files").cast("bigint").alias("files"), F.sum("accepted").cast("bigint").alias("accepted"),
+                     F.sum("rejected").cast("bigint").alias("rejected")))
+
+    headers = val.headers(validated)
+    first_v = (versions.unseen(headers, stored_imports, ["reservation_hash"])
+               .groupBy("reservation_hash").agg(F.min("modified_at").alias("delivered_at"))
+               .groupBy("delivered_at").agg(F.count("*").alias("new_versions")))
+    stays = val.stay_rows(validated)
+    first_s = (versions.unseen(stays, stored_stays, ["reservation_hash", "stay_date_hash"])
+               .groupBy("reservation_hash", "stay_date_hash").agg(F.min("modified_at").alias("delivered_at"))
+               .groupBy("delivered_at").agg(F.count("*").alias("new_stays")))
+
+    accepted_inventory = outcomes.where(F.col("outcome") == "loaded").select(
+        F.col("pickup_at").alias("delivered_at"), F.col("source_filename").alias("_file"))
+    timeline = (activity.select("delivered_at", F.lit(1).alias("_order"), F.lit(None).cast("string").alias("_file"))
+                .unionByName(accepted_inventory.withColumn("_order", F.lit(0))))
+    running = Window.orderBy("delivered_at", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    active = (timeline.withColumn("active_inventory_file", F.last("_file", ignorenulls=True).over(running))
+              .where(F.col("_order") == 1).select("delivered_at", "active_inventory_file"))
+    return (activity.join(first_v, "delivered_at", "left").join(first_s, "delivered_at", "left")
+            .join(active, "delivered_at", "left")
+            .select("delivered_at", "files", "accepted", "rejected",
+                    F.coalesce("new_versions", F.lit(0)).cast("bigint").alias("new_versions"),
+                    F.coalesce("new_stays", F.lit(0)).cast("bigint").alias("new_stays"),
+                    "active_inventory_file"))

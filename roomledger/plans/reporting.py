@@ -125,3 +125,36 @@ def kpi_report_batch(tables, daily: DataFrame | None = None) -> DataFrame:
     return (wanted.join(daily, ["hotel_id", "night_of_stay"])
             .select("request_id", "hotel_id", "night_of_stay", "occupancy_percentage",
                     "total_net_revenue", "adr"))
+
+
+def export_requests(tables, kind: str) -> DataFrame:
+    """Valid requests of one export kind with their report name.
+
+    Two requests naming the same report (same hotel and range) write one
+    document: the most recent request wins.
+    """
+    valid = request_validity(tables.kpi_requests).where(F.col("is_valid") & (F.col("export_kind") == kind))
+    named = valid.withColumn("report_name", report_file_name(
+        F.col("hotel_id"), F.col("start_date"), F.col("end_date"), F.lit(kind.lower())))
+    newest = Window.partitionBy("report_name").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
+    return named.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def invalid_requests(tables) -> DataFrame:
+    """Requests that get no report, with the reason."""
+    return request_validity(tables.kpi_requests).where(~F.col("is_valid")).select(
+        "request_id", "hotel_id", "start_date", "end_date", "export_type", "reason")
+
+
+def export_reports(tables, kind: str, path: str, report_time: dt.datetime | None = None,
+                   daily: DataFrame | None = None) -> None:
+    """Write one document per valid request of ``kind`` (``CSV`` or ``HTML``) below ``path``."""
+    from roomledger.sources import exports
+    requests = export_requests(tables, kind)
+    rows = (kpi_report_batch(tables, daily)
+            .join(requests.select("request_id", "report_name"), "request_id"))
+    if kind == "CSV":
+        lines = exports.csv_lines(requests, rows)
+    else:
+        lines = exports.html_lines(requests, rows, report_time or dt.datetime(2027, 1, 10))
+    exports.write_documents(lines, path)

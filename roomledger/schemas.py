@@ -87,7 +87,7 @@ LEDGER = _struct(
     ("kind", StringType()), ("outcome", StringType()), ("reason", StringType()),
     ("accepted", LongType()), ("rejected", LongType()),
     ("new_versions", LongType()), ("new_stays", LongType()),
-    ("ingested_at", TimestampNTZType()),
+    ("ingested_at", TimestampNTZType()), ("run_tag", StringType()),
 )
 
 BOOL = BooleanType()
