@@ -26,8 +26,8 @@ _ANY_OBJECT = "struct<data: string, _corrupt_record: string>"
 
 def read_reservation_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.json`` file of ``folder`` as one row (name, modification time, size, body)."""
-    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json")
-           .text(folder).select("value", "_metadata"))
+    raw = (spark.read.option("pathGlobFilter", "*.json")
+           .text(folder, wholetext=True).select("value", "_metadata"))
     return raw.select(F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
                       F.col("_metadata.file_size").alias("file_size"),
