@@ -86,7 +86,7 @@ def revpar_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per available room for each hotel and night."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    return an.revpar(reporting.kpi_daily(t), inv.hotel_quantities(views.active))
+    return an.revpar(reporting.kpi_daily(t), inv.hotel_quantities(views.active), bounded_by=views.rows)
 
 
 def rolling_occupancy_7_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue and room nights per hotel, month and booking source."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    kept = nights.kept_segments(t.reservation_imports, t.reservation_stay_dates, views.active_keys)
+    kept = nights.kept_segments(t.reservation_imports, t.reservation_stay_dates, views.active_keys,
+                                bounded_by=views.rows)
     eligible = nights.expand(kept).where(~F.col("is_cancelled") & ~F.col("is_inventory_mismatched"))
     return an.channel_mix(eligible).select("hotel_id", "month", "source_name", "room_nights",
                                            "net_revenue", "share")
@@ -111,7 +112,8 @@ def mismatched_room_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room types booked but unknown to the active inventory."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    return an.mismatched_room_types(reporting.reservation_nights(t), views.active_keys).select(
+    return an.mismatched_room_types(reporting.reservation_nights(t), views.active_keys,
+                                    bounded_by=views.rows).select(
         "hotel_id", "room_type_id", "reservations", "nights", "net_revenue", "hotel_known")
 
 
@@ -152,12 +154,11 @@ def reservation_nights_as_of(spark: SparkSession, tables_dir: str, as_of: dt.dat
     """Nightly facts as they stood at ``as_of``: only rows stored by then."""
     t = _t(spark, tables_dir)
     stamp = F.lit(as_of).cast("timestamp_ntz")
-    typed = inv.typed_rows(inv.inventory_lines(t.inventory_rows))
-    known = typed.where(F.col("pickup_at") <= stamp).drop("is_active")
-    active_keys = inv.mark_active(known).where("is_active").select("hotel_id", "room_type_id").distinct()
+    lines = inv.inventory_lines(t.inventory_rows.where(F.col("pickup_at") <= stamp))
+    active_keys = inv.typed_rows(lines).where("is_active").select("hotel_id", "room_type_id").distinct()
     facts = nights.reservation_nights(t.reservation_imports.where(F.col("ingested_at") <= stamp),
                                       t.reservation_stay_dates.where(F.col("ingested_at") <= stamp),
-                                      active_keys)
+                                      active_keys, bounded_by=t.inventory_rows)
     return facts.select("hotel_id", "reservation_id", "stay_night", "status", "room_type_id",
                         "revenue_net_amount", "is_inventory_mismatched", "is_cancelled")
 

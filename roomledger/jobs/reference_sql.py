@@ -63,12 +63,15 @@ cur AS (
         FROM reservation_imports) WHERE rn = 1
 ),
 segs AS (
-    SELECT DISTINCT ON (s.reservation_hash, s.stay_date_hash)
+    SELECT DISTINCT ON (s.hotel_id, s.reservation_id, s.reservation_hash, s.stay_date_hash)
            c.hotel_id, c.reservation_id, c.status, c.arrival_date, c.departure_date,
            s.start_date, s.end_date, s.room_type_id, s.room_type_name, s.number_of_adults,
            s.number_of_children, s.revenue_gross_amount, s.revenue_net_amount,
            s.fnb_gross_amount, s.fnb_net_amount, s.reservation_hash, s.stay_date_hash
-    FROM reservation_stay_dates s JOIN cur c ON s.reservation_hash = c.reservation_hash
+    FROM reservation_stay_dates s
+    JOIN cur c ON s.reservation_hash = c.reservation_hash AND s.hotel_id = c.hotel_id
+              AND s.reservation_id = c.reservation_id
+    ORDER BY s.hotel_id, s.reservation_id, s.reservation_hash, s.stay_date_hash, s.ingested_at DESC
 ),
 all_nights AS (
     SELECT *, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS stay_night
@@ -142,12 +145,14 @@ FROM cur c JOIN (SELECT hotel_id, reservation_id, count(DISTINCT reservation_has
                  FROM reservation_imports GROUP BY ALL) v USING (hotel_id, reservation_id)"""
 
 DEDUPE_STAYS = """
-SELECT reservation_hash, stay_date_hash,
-       arg_max(hotel_id, ingested_at) AS hotel_id, arg_max(reservation_id, ingested_at) AS reservation_id,
-       arg_max(start_date, ingested_at) AS start_date, arg_max(end_date, ingested_at) AS end_date,
-       arg_max(room_type_id, ingested_at) AS room_type_id,
-       arg_max(revenue_net_amount, ingested_at) AS revenue_net_amount, count(*) AS copies
-FROM reservation_stay_dates GROUP BY reservation_hash, stay_date_hash"""
+SELECT reservation_hash, stay_date_hash, c.hotel_id, c.reservation_id, c.start_date, c.end_date,
+       c.room_type_id, c.revenue_net_amount, copies
+FROM (SELECT reservation_hash, stay_date_hash, count(*) AS copies,
+             arg_max({'hotel_id': hotel_id, 'reservation_id': reservation_id, 'start_date': start_date,
+                      'end_date': end_date, 'room_type_id': room_type_id,
+                      'revenue_net_amount': revenue_net_amount},
+                     (ingested_at, hotel_id, reservation_id)) AS c
+      FROM reservation_stay_dates GROUP BY reservation_hash, stay_date_hash)"""
 
 CURRENT_STAYS = _with(NIGHTS_CTES) + """
 SELECT hotel_id, reservation_id, reservation_hash, stay_date_hash, start_date, end_date, room_type_id,
@@ -261,7 +266,8 @@ FROM reservation_imports GROUP BY hotel_id, reservation_id"""
 
 VERSIONS_EARLIEST_CTE = """
 versions AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reservation_hash ORDER BY ingested_at) AS k
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hotel_id, reservation_id, reservation_hash
+                                                ORDER BY ingested_at) AS k
                    FROM reservation_imports) WHERE k = 1
 )"""
 
@@ -344,7 +350,8 @@ SELECT hotel_id, month, source_name, room_nights, net_revenue,
        room_nights / sum(room_nights) OVER (PARTITION BY hotel_id, month) AS share FROM (
     SELECT e.hotel_id, CAST(date_trunc('month', e.stay_night) AS DATE) AS month, c.source_name,
            count(*) AS room_nights, CAST(sum(e.revenue_net_amount) AS DECIMAL(28,2)) AS net_revenue
-    FROM eligible e JOIN cur c ON c.reservation_hash = e.reservation_hash GROUP BY ALL)"""
+    FROM eligible e JOIN cur c ON c.reservation_hash = e.reservation_hash AND c.hotel_id = e.hotel_id
+                                AND c.reservation_id = e.reservation_id GROUP BY ALL)"""
 
 MISMATCHED_ROOM_TYPES = _with(INVENTORY_CTES, NIGHTS_CTES) + """
 SELECT f.hotel_id, f.room_type_id, count(DISTINCT f.reservation_id) AS reservations, count(*) AS nights,
@@ -365,14 +372,16 @@ FROM kpi"""
 
 ON_THE_BOOKS_PACE = """
 WITH versions AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reservation_hash ORDER BY ingested_at DESC) AS k
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hotel_id, reservation_id, reservation_hash
+                                                ORDER BY ingested_at DESC) AS k
                    FROM reservation_imports) WHERE k = 1
 ),
-stays AS (SELECT DISTINCT reservation_hash, start_date, end_date FROM reservation_stay_dates WHERE start_date <= end_date),
+stays AS (SELECT DISTINCT hotel_id, reservation_id, reservation_hash, start_date, end_date
+          FROM reservation_stay_dates WHERE start_date <= end_date),
 candidates AS (
     SELECT DISTINCT v.hotel_id, v.reservation_id,
            CAST(unnest(generate_series(s.start_date, s.end_date, INTERVAL 1 DAY)) AS DATE) AS night
-    FROM versions v JOIN stays s USING (reservation_hash)
+    FROM versions v JOIN stays s USING (hotel_id, reservation_id, reservation_hash)
 ),
 grid AS (
     SELECT c.*, d.days_before, CAST(c.night AS TIMESTAMP) - d.days_before * INTERVAL 1 DAY AS t
@@ -386,9 +395,11 @@ in_effect AS (
 )
 SELECT e.hotel_id, e.night AS stay_night, CAST(e.days_before AS INTEGER) AS days_before,
        count(DISTINCT e.reservation_id) AS rooms_on_books
-FROM in_effect e JOIN versions v ON v.reservation_hash = e.h
+FROM in_effect e JOIN versions v ON v.reservation_hash = e.h AND v.hotel_id = e.hotel_id
+                                  AND v.reservation_id = e.reservation_id
 WHERE lower(v.status) <> 'cancelled'
-  AND EXISTS (SELECT 1 FROM stays s WHERE s.reservation_hash = e.h AND s.start_date <= e.night AND e.night <= s.end_date)
+  AND EXISTS (SELECT 1 FROM stays s WHERE s.reservation_hash = e.h AND s.hotel_id = e.hotel_id
+                AND s.reservation_id = e.reservation_id AND s.start_date <= e.night AND e.night <= s.end_date)
 GROUP BY ALL"""
 
 RESERVATION_NIGHTS_AS_OF = (_with(INVENTORY_CTES, NIGHTS_CTES) + """
@@ -398,3 +409,32 @@ SELECT hotel_id, reservation_id, stay_night, status, room_type_id, revenue_net_a
     "FROM reservation_stay_dates s JOIN", "FROM (SELECT * FROM reservation_stay_dates WHERE ingested_at <= TIMESTAMP '2026-03-01 00:00:00') s JOIN").replace(
     "FROM inv_lines l JOIN inv_accepted a USING (source_filename, pickup_at)",
     "FROM inv_lines l JOIN inv_accepted a USING (source_filename, pickup_at) WHERE l.pickup_at <= TIMESTAMP '2026-03-01 00:00:00'")
+
+# Every line of every accepted snapshot takes part: nights are paired with each
+# matching line, overlaps are counted on the paired rows, capacity counts all
+# such lines with a quantity.
+KPI_DAILY_ALL_INVENTORY = _with(INVENTORY_CTES, NIGHTS_CTES) + """,
+paired AS (
+    SELECT n.*, i.hotel_id IS NULL AS mismatched
+    FROM all_nights n LEFT JOIN inv_typed i ON i.hotel_id = n.hotel_id AND i.room_type_id = n.room_type_id
+),
+paired_overlaps AS (
+    SELECT DISTINCT hotel_id, reservation_id FROM paired
+    GROUP BY hotel_id, reservation_id, stay_night HAVING count(*) > 1
+),
+paired_eligible AS (
+    SELECT * FROM paired p
+    WHERE NOT mismatched AND lower(status) <> 'cancelled'
+      AND NOT EXISTS (SELECT 1 FROM paired_overlaps o WHERE o.hotel_id = p.hotel_id AND o.reservation_id = p.reservation_id)
+),
+all_capacity AS (SELECT count(quantity) AS room_count FROM inv_typed),
+paired_daily AS (
+    SELECT hotel_id, stay_night AS night_of_stay, count(DISTINCT reservation_id) AS occupied_rooms,
+           CAST(sum(revenue_net_amount) AS DECIMAL(28,2)) AS total_net_revenue
+    FROM paired_eligible GROUP BY ALL
+)
+SELECT d.hotel_id, d.night_of_stay, d.occupied_rooms,
+       CASE WHEN c.room_count > 0 THEN round(CAST(d.occupied_rooms AS DOUBLE) / c.room_count * 100, 2) END
+           AS occupancy_percentage,
+       d.total_net_revenue, round(CAST(d.total_net_revenue AS DOUBLE) / d.occupied_rooms, 0) AS adr
+FROM paired_daily d CROSS JOIN all_capacity c"""

@@ -20,13 +20,16 @@ LEAD_BUCKETS = [(None, 0, "<0"), (0, 7, "0-6"), (7, 30, "7-29"), (30, 90, "30-89
                 (90, 180, "90-179"), (180, None, "180+")]
 
 
+VERSION_KEY = ["hotel_id", "reservation_id", "reservation_hash"]
+
+
 def one_row_per_version(imports: DataFrame, keep: str = "earliest") -> DataFrame:
-    """One header row per content hash: the earliest (or latest) stored copy."""
+    """One header row per version (reservation and content hash): its earliest (or latest) stored copy."""
     pick = F.min_by if keep == "earliest" else F.max_by
-    cols = [c for c in imports.columns if c != "reservation_hash"]
-    return (imports.groupBy("reservation_hash")
+    cols = [c for c in imports.columns if c not in VERSION_KEY]
+    return (imports.groupBy(*VERSION_KEY)
             .agg(pick(F.struct(*cols), "ingested_at").alias("_row"))
-            .select("reservation_hash", "_row.*"))
+            .select(*VERSION_KEY, "_row.*"))
 
 
 def version_churn(imports: DataFrame) -> DataFrame:
@@ -135,10 +138,10 @@ def on_the_books(imports: DataFrame, stays: DataFrame, days_before=PACE_DAYS) ->
     grouped distinct count per (hotel, night, d).
     """
     intervals = version_intervals(imports).where(~nights.is_cancelled()).select(
-        "reservation_hash", *RES_KEY, "valid_from", "valid_to")
-    segs = (stays.select("reservation_hash", "stay_date_hash", "start_date", "end_date")
-            .dropDuplicates(["reservation_hash", "stay_date_hash"])
-            .join(intervals, "reservation_hash"))
+        *VERSION_KEY, "valid_from", "valid_to")
+    segs = (stays.select(*VERSION_KEY, "stay_date_hash", "start_date", "end_date")
+            .dropDuplicates([*VERSION_KEY, "stay_date_hash"])
+            .join(intervals, VERSION_KEY))
     nights_rows = nights.expand(segs).withColumn("days_before", F.explode(F.array(*[F.lit(d) for d in days_before])))
     as_of = F.col("stay_night").cast("timestamp_ntz") - F.make_dt_interval(days=F.col("days_before"))
     on_books = nights_rows.where((F.col("valid_from") <= as_of)
@@ -164,12 +167,12 @@ def monthly_rollup(eligible: DataFrame) -> DataFrame:
                       F.round(F.col("net_revenue") / F.col("room_nights"), 2).cast("double").alias("adr"))
 
 
-def revpar(kpis: DataFrame, hotel_rooms: DataFrame) -> DataFrame:
+def revpar(kpis: DataFrame, hotel_rooms: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Revenue per available room: net revenue over the hotel's active room quantity.
 
     Rounded from the exact decimal quotient to cents, halves away from zero.
     """
-    rooms = broadcast_if_bounded(hotel_rooms)
+    rooms = broadcast_if_bounded(hotel_rooms, bounded_by=bounded_by)
     return (kpis.join(rooms, "hotel_id", "left")
             .select("hotel_id", "night_of_stay", F.col("rooms").alias("rooms_available"),
                     F.when(F.col("rooms") > 0,
@@ -200,10 +203,11 @@ def channel_mix(eligible_with_source: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("room_nights") / F.sum("room_nights").over(month_total))
 
 
-def mismatched_room_types(facts: DataFrame, active_keys: DataFrame) -> DataFrame:
+def mismatched_room_types(facts: DataFrame, active_keys: DataFrame,
+                          bounded_by: DataFrame | None = None) -> DataFrame:
     """Booked room types unknown to the active inventory, with the nights and revenue they lose."""
     known_hotels = broadcast_if_bounded(active_keys.select("hotel_id").distinct()
-                                        .withColumn("hotel_known", F.lit(True)))
+                                        .withColumn("hotel_known", F.lit(True)), bounded_by=bounded_by)
     lost = (facts.where(F.col("is_inventory_mismatched") & ~F.col("is_cancelled"))
             .groupBy("hotel_id", "room_type_id")
             .agg(F.count_distinct("reservation_id").alias("reservations"),

@@ -24,22 +24,15 @@ FILE_KEY = ["source_filename", "pickup_at"]
 def inventory_lines(rows: DataFrame) -> DataFrame:
     """Data lines of every inventory file, values kept as delivered text.
 
-    Rows that repeat the same (file, pickup, line) are copies of one line and
-    count once; repeated content on different lines stays separate.  Extra
-    columns such as room labels are dropped.
+    Rows equal in (file, pickup, line) are copies of one line and count once
+    (they are equal in every column, so a plain ``distinct`` collapses them);
+    repeated content on different lines stays separate.  Extra columns such as
+    room labels are dropped.  Lines are clustered by pickup first, so the
+    de-duplication, the per-file checks and the per-pickup gate share one
+    shuffle (a pickup holds a few snapshot files of bounded size).
     """
-    return (rows.dropDuplicates(["source_filename", "pickup_at", "line_no"])
-            .select("source_filename", "pickup_at", "line_no",
-                    "hotel_id", "room_type_id", "quantity"))
-
-
-def pickup_gate(lines: DataFrame) -> DataFrame:
-    """One row per file and pickup; a pickup passes only if it holds one file."""
-    files = lines.select("pickup_at", "source_filename").distinct()
-    per_pickup = Window.partitionBy("pickup_at")
-    return (files
-            .withColumn("files_in_pickup", F.count("*").over(per_pickup))
-            .withColumn("passes_gate", F.col("files_in_pickup") == 1))
+    return (rows.select("source_filename", "pickup_at", "line_no", "hotel_id", "room_type_id", "quantity")
+            .repartition("pickup_at").distinct())
 
 
 def line_is_valid() -> F.Column:
@@ -52,39 +45,61 @@ def line_is_valid() -> F.Column:
             & quantity.isNotNull() & (quantity >= 0))
 
 
+def file_summary(lines: DataFrame) -> DataFrame:
+    """One row per inventory file and pickup: gate, line checks, outcome and active flag.
+
+    ``passes_gate``: the pickup holds exactly one file.  ``is_valid``: every line
+    valid and at least one line.  ``outcome`` is ``loaded`` or ``refused`` (reason
+    ``multiple_files`` first, then ``invalid_rows``).  ``is_active`` marks the
+    loaded file with the newest pickup.  The windows run over this per-file
+    summary, whose size is the number of delivered files.
+    """
+    checked = lines.withColumn("_ok", F.coalesce(line_is_valid(), F.lit(False)))
+    per_file = (checked.groupBy(*FILE_KEY)
+                .agg(F.count("*").alias("lines"),
+                     F.count_if(~F.col("_ok")).alias("bad_lines"),
+                     F.min(F.when(~F.col("_ok"), F.col("line_no"))).alias("first_bad_line")))
+    gate = per_file.withColumn("files_in_pickup", F.count("*").over(Window.partitionBy("pickup_at")))
+    reason = (F.when(F.col("files_in_pickup") != 1, F.lit("multiple_files"))
+              .when((F.col("bad_lines") > 0) | (F.col("lines") == 0), F.lit("invalid_rows")))
+    flagged = (gate.withColumn("passes_gate", F.col("files_in_pickup") == 1)
+               .withColumn("is_valid", (F.col("bad_lines") == 0) & (F.col("lines") > 0))
+               .withColumn("reason", reason)
+               .withColumn("outcome", F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("refused"))))
+    newest = F.max(F.when(F.col("outcome") == "loaded", F.col("pickup_at"))).over(Window.partitionBy())
+    return flagged.withColumn("is_active", (F.col("outcome") == "loaded") & (F.col("pickup_at") == newest))
+
+
+def pickup_gate(lines: DataFrame) -> DataFrame:
+    """One row per file and pickup; a pickup passes only if it holds one file."""
+    return file_summary(lines).select("pickup_at", "source_filename", "files_in_pickup", "passes_gate")
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """All-or-nothing check of each file: counts, bad lines, first bad line."""
-    checked = lines.withColumn("_ok", F.coalesce(line_is_valid(), F.lit(False)))
-    return (checked.groupBy(*FILE_KEY)
-            .agg(F.count("*").alias("lines"),
-                 F.count_if(~F.col("_ok")).alias("bad_lines"),
-                 F.min(F.when(~F.col("_ok"), F.col("line_no"))).alias("first_bad_line"))
-            .withColumn("is_valid", (F.col("bad_lines") == 0) & (F.col("lines") > 0))
-            .select(*FILE_KEY, "lines", "bad_lines", "is_valid", "first_bad_line"))
+    return file_summary(lines).select(*FILE_KEY, "lines", "bad_lines", "is_valid", "first_bad_line")
 
 
 def file_outcomes(lines: DataFrame) -> DataFrame:
     """Gate and rules per file: outcome ``loaded`` or ``refused`` with a reason."""
-    gate = pickup_gate(lines)
-    rules = validate_files(lines)
-    return (gate.join(rules, FILE_KEY, "left")
-            .withColumn("reason", F.when(~F.col("passes_gate"), F.lit("multiple_files"))
-                        .when(~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit("invalid_rows")))
-            .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("loaded"))
-                        .otherwise(F.lit("refused")))
-            .select(*FILE_KEY, "files_in_pickup", "passes_gate", "lines", "bad_lines",
-                    "is_valid", "outcome", "reason"))
+    return file_summary(lines).select(*FILE_KEY, "files_in_pickup", "passes_gate", "lines", "bad_lines",
+                                      "is_valid", "outcome", "reason")
+
+
+def typed_lines(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """Typed lines of loaded files with the summary's active flag."""
+    loaded = summary.where(F.col("outcome") == "loaded").select(*FILE_KEY, "is_active")
+    return (lines.join(loaded, FILE_KEY)
+            .select("source_filename", "pickup_at", "line_no",
+                    strip(F.col("hotel_id")).try_cast("int").alias("hotel_id"),
+                    "room_type_id",
+                    F.trim(F.col("quantity")).try_cast("int").alias("quantity"),
+                    "is_active"))
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
     """Typed lines of accepted files, with ``is_active`` on the newest accepted file."""
-    accepted = file_outcomes(lines).where(F.col("outcome") == "loaded").select(*FILE_KEY)
-    typed = (lines.join(accepted, FILE_KEY, "left_semi")
-             .select("source_filename", "pickup_at", "line_no",
-                     strip(F.col("hotel_id")).try_cast("int").alias("hotel_id"),
-                     "room_type_id",
-                     F.trim(F.col("quantity")).try_cast("int").alias("quantity")))
-    return mark_active(typed)
+    return typed_lines(lines, file_summary(lines))
 
 
 def mark_active(inventory: DataFrame) -> DataFrame:

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                         bounded_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking that ``small`` has at most ``max_rows`` rows.
 
-    The check stops reading after ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unhinted and Spark plans a shuffle join (adaptive execution
-    may still convert it once it sees the real size).
+    ``bounded_by`` is a frame with at least as many rows as ``small`` (the raw
+    table it is derived from by filters and aggregations); counting that one is
+    cheaper -- a Parquet scan answers it from file footers -- and proves the
+    bound without computing ``small``.  Otherwise ``small`` itself is counted,
+    stopping after ``max_rows + 1`` rows.  Beyond the bound the frame is returned
+    unhinted and Spark plans a shuffle join (adaptive execution may still convert
+    it once it sees the real size).
     """
-    seen = small.limit(max_rows + 1).count()
+    probe = small if bounded_by is None else bounded_by
+    seen = probe.limit(max_rows + 1).count()
     return F.broadcast(small) if seen <= max_rows else small

@@ -37,13 +37,13 @@ def nightly_totals(eligible: DataFrame) -> DataFrame:
 
 
 def attach_capacity(totals: DataFrame, active_inventory: DataFrame,
-                    capacity: str = "row_count") -> DataFrame:
+                    capacity: str = "row_count", bounded_by: DataFrame | None = None) -> DataFrame:
     """Add ``capacity``: the global line count (default) or the hotel's room quantity."""
     if capacity == "row_count":
         room_count = inv.room_capacity(active_inventory).select("room_count").scalar()
         return totals.withColumn("capacity", room_count)
     if capacity == "quantity":
-        rooms = broadcast_if_bounded(inv.hotel_quantities(active_inventory))
+        rooms = broadcast_if_bounded(inv.hotel_quantities(active_inventory), bounded_by=bounded_by)
         return (totals.join(rooms, "hotel_id", "left")
                 .withColumnRenamed("rooms", "capacity"))
     raise ValueError(f"unknown capacity mode {capacity!r}")
@@ -59,10 +59,10 @@ def with_kpis(totals_with_capacity: DataFrame) -> DataFrame:
 
 
 def daily_kpis(nights: DataFrame, active_inventory: DataFrame,
-               capacity: str = "row_count") -> DataFrame:
+               capacity: str = "row_count", bounded_by: DataFrame | None = None) -> DataFrame:
     """KPI row per hotel and night with eligible bookings (with ``capacity``)."""
     totals = nightly_totals(eligible_nights(nights))
-    return with_kpis(attach_capacity(totals, active_inventory, capacity))
+    return with_kpis(attach_capacity(totals, active_inventory, capacity, bounded_by))
 
 
 def with_position(kpis: DataFrame) -> DataFrame:

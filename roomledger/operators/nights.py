@@ -14,9 +14,9 @@ Steps, each a DataFrame -> DataFrame function:
 * :func:`expand` -- one row per night, both ends included, amounts repeated.
 
 Shuffles: headers once on the reservation key (top-1 per key, with a partial
-group limit before the exchange), headers and stays once on
-``reservation_hash`` for the join; the dedupe and both overlap windows reuse that
-partitioning.  The inventory side is a size-checked broadcast.
+group limit before the exchange), headers and stays once on the version key
+(hotel, reservation, hash) for the join; the dedupe and both overlap windows
+reuse that partitioning.  The inventory side is a size-checked broadcast.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from roomledger.operators.joins import broadcast_if_bounded
 
 RES_KEY = ["hotel_id", "reservation_id"]
+VERSION_KEY = ["hotel_id", "reservation_id", "reservation_hash"]
 HEADER_COLUMNS = ["hotel_id", "reservation_id", "reservation_hash", "status",
                   "arrival_date", "departure_date", "source_name", "source_id",
                   "created_at", "updated_at", "ingested_at"]
 STAY_COLUMNS = ["reservation_hash", "stay_date_hash", "start_date", "end_date",
                 "room_type_id", "room_type_name", "number_of_adults", "number_of_children",
-                "revenue_gross_amount", "revenue_net_amount", "fnb_gross_amount", "fnb_net_amount"]
+                "revenue_gross_amount", "revenue_net_amount", "fnb_gross_amount", "fnb_net_amount",
+                "ingested_at"]
 
 
 def newest_first() -> list:
@@ -56,23 +58,38 @@ def latest_with_versions(imports: DataFrame) -> DataFrame:
 
 
 def dedupe_stays(stays: DataFrame) -> DataFrame:
-    """One row per (version, stay hash): the newest copy, with the number of copies."""
+    """One row per (version, stay hash): the newest copy, with the number of copies.
+
+    Copies stored at the same instant are ordered by hotel and reservation id so
+    that the choice is deterministic.
+    """
     keep = ["hotel_id", "reservation_id", "start_date", "end_date", "room_type_id",
             "revenue_net_amount"]
+    newest = F.struct("ingested_at", "hotel_id", "reservation_id")
     return (stays.groupBy("reservation_hash", "stay_date_hash")
-            .agg(F.max_by(F.struct(*keep), "ingested_at").alias("_copy"),
+            .agg(F.max_by(F.struct(*keep), newest).alias("_copy"),
                  F.count("*").alias("copies"))
             .select("reservation_hash", "stay_date_hash", "_copy.*", "copies"))
 
 
 def current_segments(current: DataFrame, stays: DataFrame) -> DataFrame:
-    """Distinct stays of each current version, carrying the current header columns."""
+    """Distinct stays of each current version, carrying the current header columns.
+
+    Stays join their version on (hotel, reservation, version hash), so a stay
+    never moves to another reservation's key.  Of the copies of a stay (same
+    version and stay hash) the newest stored one is kept.  The de-duplication and
+    the overlap windows after it are partitioned by the same version key as the
+    join, so all three share one shuffle.
+    """
     header = current.select("reservation_hash", "hotel_id", "reservation_id", "status",
                             "arrival_date", "departure_date", "source_name",
                             "created_at", "updated_at")
-    return (stays.select(*STAY_COLUMNS)
-            .join(header, "reservation_hash")
-            .dropDuplicates(["reservation_hash", "stay_date_hash"]))
+    by_version = Window.partitionBy(*VERSION_KEY).orderBy("stay_date_hash", F.col("ingested_at").desc())
+    return (stays.select(*RES_KEY, *STAY_COLUMNS)
+            .join(header, VERSION_KEY)
+            .withColumn("_previous", F.lag("stay_date_hash").over(by_version))
+            .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("stay_date_hash")))
+            .drop("_previous", "ingested_at"))
 
 
 def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None) -> DataFrame:
@@ -82,9 +99,9 @@ def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None) ->
     ``extra_overlap`` marks segments that double their own nights (used when a
     room type matches several inventory lines).
     """
-    ordered = Window.partitionBy("reservation_hash").orderBy(
+    ordered = Window.partitionBy(*VERSION_KEY).orderBy(
         "start_date", "end_date", "stay_date_hash").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("reservation_hash")
+    whole = Window.partitionBy(*VERSION_KEY)
     seg_overlap = F.coalesce(F.col("start_date") <= F.max("end_date").over(ordered), F.lit(False))
     if extra_overlap is not None:
         seg_overlap = seg_overlap | extra_overlap
@@ -94,14 +111,16 @@ def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None) ->
             .drop("_seg_overlap"))
 
 
-def flag_mismatch(segments: DataFrame, inventory_keys: DataFrame) -> DataFrame:
+def flag_mismatch(segments: DataFrame, inventory_keys: DataFrame,
+                  bounded_by: DataFrame | None = None) -> DataFrame:
     """Add ``is_inventory_mismatched``: (hotel, room type) is not an inventory key.
 
     Text is compared exactly.  ``inventory_keys`` must hold distinct keys so that
-    each segment stays one row.
+    each segment stays one row.  ``bounded_by`` (the raw inventory table) bounds
+    the key set for the broadcast check.
     """
     keys = broadcast_if_bounded(inventory_keys.select("hotel_id", "room_type_id")
-                                .withColumn("_known", F.lit(True)))
+                                .withColumn("_known", F.lit(True)), bounded_by=bounded_by)
     return (segments.join(keys, ["hotel_id", "room_type_id"], "left")
             .withColumn("is_inventory_mismatched", F.col("_known").isNull())
             .drop("_known"))
@@ -128,7 +147,8 @@ def is_cancelled() -> F.Column:
 
 
 def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFrame,
-                  inventory_line_counts: DataFrame | None = None) -> DataFrame:
+                  inventory_line_counts: DataFrame | None = None,
+                  bounded_by: DataFrame | None = None) -> DataFrame:
     """Current, non-overlapping segments with both flags, not yet expanded.
 
     With ``inventory_line_counts`` (hotel, room type, lines) every night is
@@ -138,9 +158,10 @@ def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFram
     segments = current_segments(current_versions(imports), stays)
     if inventory_line_counts is None:
         flagged = flag_overlaps(segments)
-        flagged = flag_mismatch(flagged, inventory_keys)
+        flagged = flag_mismatch(flagged, inventory_keys, bounded_by)
     else:
-        counts = broadcast_if_bounded(inventory_line_counts.select("hotel_id", "room_type_id", "lines"))
+        counts = broadcast_if_bounded(inventory_line_counts.select("hotel_id", "room_type_id", "lines"),
+                                      bounded_by=bounded_by)
         segments = segments.join(counts, ["hotel_id", "room_type_id"], "left")
         flagged = flag_overlaps(segments, extra_overlap=F.coalesce(F.col("lines") > 1, F.lit(False)))
         flagged = (flagged.withColumn("is_inventory_mismatched", F.col("lines").isNull())
@@ -150,9 +171,11 @@ def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFram
 
 
 def reservation_nights(imports: DataFrame, stays: DataFrame, inventory_keys: DataFrame,
-                       inventory_line_counts: DataFrame | None = None) -> DataFrame:
+                       inventory_line_counts: DataFrame | None = None,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Nightly facts of current, non-overlapping reservations with both flags."""
-    return expand(kept_segments(imports, stays, inventory_keys, inventory_line_counts)).select(*NIGHT_COLUMNS)
+    kept = kept_segments(imports, stays, inventory_keys, inventory_line_counts, bounded_by)
+    return expand(kept).select(*NIGHT_COLUMNS)
 
 
 def overlap_nights(imports: DataFrame, stays: DataFrame) -> DataFrame:

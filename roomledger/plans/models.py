@@ -28,8 +28,8 @@ def first_version_features(imports: DataFrame, stays: DataFrame) -> DataFrame:
     first = analytics.one_row_per_version(imports)
     order = Window.partitionBy(*RES_KEY).orderBy("updated_at", "ingested_at", "reservation_hash")
     first = (first.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n"))
-    stay_stats = (stays.dropDuplicates(["reservation_hash", "stay_date_hash"])
-                  .groupBy("reservation_hash")
+    stay_stats = (stays.dropDuplicates([*analytics.VERSION_KEY, "stay_date_hash"])
+                  .groupBy(*analytics.VERSION_KEY)
                   .agg(F.count("*").alias("segments"),
                        F.sum("number_of_adults").alias("adults"),
                        F.sum("number_of_children").alias("children"),
@@ -38,7 +38,7 @@ def first_version_features(imports: DataFrame, stays: DataFrame) -> DataFrame:
     current = nights.current_versions(imports).select(
         *RES_KEY, nights.is_cancelled().cast("double").alias("label"),
         F.col("status").alias("current_status"), F.col("arrival_date").alias("current_arrival"))
-    return (first.join(stay_stats, "reservation_hash", "left").join(counts, RES_KEY).join(current, RES_KEY)
+    return (first.join(stay_stats, analytics.VERSION_KEY, "left").join(counts, RES_KEY).join(current, RES_KEY)
             .select(*RES_KEY, "label", "current_status", "current_arrival",
                     F.datediff("arrival_date", F.to_date("created_at")).cast("double").alias("lead_days"),
                     F.datediff("departure_date", "arrival_date").cast("double").alias("stay_nights"),
@@ -121,8 +121,8 @@ def _on_books_at(imports: DataFrame, stays: DataFrame, as_of) -> DataFrame:
     intervals = analytics.version_intervals(imports).where(~nights.is_cancelled())
     in_effect = intervals.where((F.col("valid_from") <= as_of)
                                 & (F.col("valid_to").isNull() | (as_of < F.col("valid_to"))))
-    segs = (stays.select("reservation_hash", "stay_date_hash", "start_date", "end_date")
-            .dropDuplicates(["reservation_hash", "stay_date_hash"])
-            .join(in_effect.select("reservation_hash", *RES_KEY), "reservation_hash"))
+    segs = (stays.select(*analytics.VERSION_KEY, "stay_date_hash", "start_date", "end_date")
+            .dropDuplicates([*analytics.VERSION_KEY, "stay_date_hash"])
+            .join(in_effect.select(*analytics.VERSION_KEY), analytics.VERSION_KEY))
     return (nights.expand(segs).select("hotel_id", "stay_night", "reservation_id").distinct()
             .groupBy("hotel_id", "stay_night").agg(F.count("*").alias("rooms_on_books")))

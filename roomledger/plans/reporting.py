@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 from roomledger.functions.kpi_math import report_file_name
 from roomledger.operators import inventory as inv
 from roomledger.operators import kpi, nights
+from roomledger.sources.staging import stage
 
 SUPPORTED_EXPORTS = ("CSV", "HTML")
 
 
 @dataclass
 class InventoryViews:
-    """Derived inventory frames: typed accepted lines and the active snapshot."""
+    """Derived inventory frames: typed accepted lines and the active snapshot.
+
+    ``rows`` is the raw inventory table; every derived key set has at most as
+    many rows, which is what the broadcast size checks count.
+    """
 
     typed: DataFrame
+    rows: DataFrame
 
     @property
     def active(self) -> DataFrame:
@@ -38,8 +44,15 @@ class InventoryViews:
         return self.typed.groupBy("hotel_id", "room_type_id").agg(F.count("*").alias("lines"))
 
 
-def inventory_views(inventory_rows: DataFrame) -> InventoryViews:
-    return InventoryViews(inv.typed_rows(inv.inventory_lines(inventory_rows)))
+def inventory_views(inventory_rows: DataFrame, staged: bool = True) -> InventoryViews:
+    """Typed inventory of the delivered rows, staged once per job.
+
+    The typed snapshot feeds the room-type lookup and the capacity scalar of the
+    same query; materialising it (a few thousand rows) keeps the gate and line
+    checks from running once per use.
+    """
+    typed = inv.typed_rows(inv.inventory_lines(inventory_rows))
+    return InventoryViews(stage(typed) if staged else typed, inventory_rows)
 
 
 def reservation_nights(tables, inventory_scope: str = "active") -> DataFrame:
@@ -47,10 +60,10 @@ def reservation_nights(tables, inventory_scope: str = "active") -> DataFrame:
     views = inventory_views(tables.inventory_rows)
     if inventory_scope == "active":
         return nights.reservation_nights(tables.reservation_imports, tables.reservation_stay_dates,
-                                         views.active_keys)
+                                         views.active_keys, bounded_by=views.rows)
     if inventory_scope == "all":
         return nights.reservation_nights(tables.reservation_imports, tables.reservation_stay_dates,
-                                         views.active_keys, views.line_counts())
+                                         views.active_keys, views.line_counts(), bounded_by=views.rows)
     raise ValueError(f"unknown inventory scope {inventory_scope!r}")
 
 
@@ -59,7 +72,7 @@ def kpi_daily(tables, capacity: str = "row_count", inventory_scope: str = "activ
     views = inventory_views(tables.inventory_rows)
     facts = reservation_nights(tables, inventory_scope)
     capacity_lines = views.active if inventory_scope == "active" else views.typed
-    return kpi.daily_kpis(facts, capacity_lines, capacity)
+    return kpi.daily_kpis(facts, capacity_lines, capacity, bounded_by=views.rows)
 
 
 def kpi_report(tables, hotel_ids, start: dt.date, end: dt.date, exclude_dates=()) -> DataFrame:
@@ -74,7 +87,7 @@ def kpi_report(tables, hotel_ids, start: dt.date, end: dt.date, exclude_dates=()
     views = inventory_views(tables.inventory_rows)
     imports = tables.reservation_imports.where(F.col("hotel_id").isin(hotel_ids))
     stays = tables.reservation_stay_dates.where(F.col("hotel_id").isin(hotel_ids))
-    kept = nights.kept_segments(imports, stays, views.active_keys)
+    kept = nights.kept_segments(imports, stays, views.active_keys, bounded_by=views.rows)
     facts = nights.expand(kept, start=F.greatest(F.col("start_date"), F.lit(start)),
                           end=F.least(F.col("end_date"), F.lit(end)))
     daily = kpi.daily_kpis(facts, views.active)
