@@ -52,11 +52,16 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select("source_filename", "modified_at", "kind", "outcome", "reason", "accepted", "rejected")
 
 
+def replay_name(file_name, modified_at):
+    """New, unique name of a redelivered file: its old name prefixed with its old time."""
+    return F.concat(F.lit("replay_"), F.date_format(modified_at, "yyyyMMddHHmmssSSSSSS"), F.lit("_"), file_name)
+
+
 def ingest_replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, then deliver every reservation file again under a new name."""
     tables, store = _store(spark, tables_dir, "replay")
     ingest.ingest_batch(store, tables.inventory_rows, tables.reservation_files, INGEST_TIME)
-    again = tables.reservation_files.withColumn("file_name", F.concat(F.lit("replay_"), F.col("file_name")))
+    again = tables.reservation_files.withColumn("file_name", replay_name(F.col("file_name"), F.col("modified_at")))
     ledger = ingest.ingest_batch(store, None, again, INGEST_TIME + dt.timedelta(hours=1))
     return ledger.select("source_filename", "outcome", "accepted", "rejected", "new_versions", "new_stays")
 
