@@ -438,3 +438,12 @@ SELECT d.hotel_id, d.night_of_stay, d.occupied_rooms,
            AS occupancy_percentage,
        d.total_net_revenue, round(CAST(d.total_net_revenue AS DOUBLE) / d.occupied_rooms, 0) AS adr
 FROM paired_daily d CROSS JOIN all_capacity c"""
+
+INVALID_REPORT_REQUESTS = """
+SELECT request_id, hotel_id, start_date, end_date, export_type,
+       CASE WHEN hotel_id IS NULL THEN 'missing_hotel'
+            WHEN start_date IS NULL OR end_date IS NULL THEN 'missing_range'
+            WHEN start_date > end_date THEN 'reversed_range'
+            ELSE 'unsupported_export_type' END AS reason
+FROM kpi_requests
+WHERE NOT (hotel_id IS NOT NULL AND start_date <= end_date AND upper(trim(export_type)) IN ('CSV', 'HTML'))"""
