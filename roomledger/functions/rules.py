@@ -53,11 +53,16 @@ class Value:
 
 
 def atoms(value: Column) -> Column:
-    """``struct(kind, text, json)`` of a variant (see :func:`json_kind`)."""
+    """``struct(kind, text, json)`` of a variant (see :func:`json_kind`).
+
+    ``text`` is set for JSON strings, ``json`` (the value serialised) for
+    everything else, so the common string fields are not serialised twice.
+    """
     kind = json_kind(value)
+    is_text = kind == "string"
     return F.struct(kind.alias("kind"),
-                    F.when(kind == "string", F.try_variant_get(value, "$", "string")).alias("text"),
-                    F.to_json(value).alias("json"))
+                    F.when(is_text, F.try_variant_get(value, "$", "string")).alias("text"),
+                    F.when(~is_text, F.to_json(value)).alias("json"))
 
 
 @dataclass

@@ -40,7 +40,7 @@ def _validated(spark, tables_dir) -> DataFrame:
 
 def _staged_validated(spark, tables_dir) -> DataFrame:
     """Validated records computed once (they feed both sides of the skip-known joins)."""
-    return stage(_validated(spark, tables_dir))
+    return val.from_staging(stage(val.for_staging(_validated(spark, tables_dir)), "validated"))
 
 
 def read_reservation_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -235,10 +235,27 @@ def _stages(_jvm: int) -> list[list[Column]]:
     step4 = [F.col("*"), header_ok.alias("header_ok"), route.alias("route"),
              valid_stays.alias("valid_stays"), invalid_stays.alias("invalid_stays")]
     step5 = [F.col("*"), F.when(F.col("header_ok"), hashing.record_hash(
-        F.col("v"), F.col("valid_stays"))).alias("reservation_hash")]
+        F.col("v"), F.col("valid_stays"), F.size("invalid_stays") == 0)).alias("reservation_hash")]
     return [step2, step3, step4, step5]
 
 
+STAGED_COLUMNS = RECORD_COLUMNS + ["record_ok", "header_ok", "route", *HEADER_FIELDS, "source_name",
+                                   "source_id", "header_errors", "stays", "reservation_hash"]
+
+
+def for_staging(validated: DataFrame) -> DataFrame:
+    """The columns later steps need, each stay list held once (valid and invalid are filters)."""
+    return validated.select(*STAGED_COLUMNS)
+
+
+def from_staging(staged: DataFrame) -> DataFrame:
+    """Re-derive the stay splits and the record variant (parsed again only where it is used)."""
+    return (staged
+            .withColumn("valid_stays", F.coalesce(F.filter("stays", lambda s: s["is_valid"]), F.array()))
+            .withColumn("invalid_stays", F.coalesce(F.filter("stays", lambda s: ~s["is_valid"]), F.array()))
+            .withColumn("v", F.try_parse_json("record_json")))
+
+
 def _optional_text(value: Value) -> Column:
     """Optional text field: the string, JSON text for other values, null when missing or null."""
     return (F.when(value.kind == "string", value.text)

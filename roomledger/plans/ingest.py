@@ -72,7 +72,7 @@ def inventory_part(store: Store, inventory_rows: DataFrame, batch_id: int, attem
 
 def validated_batch(files: DataFrame) -> DataFrame:
     """Validated records of the waiting files, computed once and staged."""
-    return stage(val.validate(rj.records(files)))
+    return val.from_staging(stage(val.for_staging(val.validate(rj.records(files))), "validated"))
 
 
 def reservation_part(store: Store, files: DataFrame, batch_id: int, attempt: str,
