@@ -281,3 +281,18 @@ def export_kpi_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report requests that get no report, with the reason."""
     return reporting.invalid_requests(_tables(spark, tables_dir))
+
+
+def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the stored versions to a new table, then replace it; rows written and rows after each."""
+    from roomledger import schemas
+    from roomledger.jobs.ingest import store_root
+    from roomledger.sources import catalog
+    rows = _tables(spark, tables_dir).reservation_imports
+    path = store_root(spark, "write-table")
+    out = []
+    for mode in ("append", "overwrite"):
+        written = catalog.write_table(rows, path, schemas.RESERVATION_IMPORTS, mode)
+        after = catalog.read_table(spark, path, schemas.RESERVATION_IMPORTS).count()
+        out.append((mode, written, after))
+    return spark.createDataFrame(out, "mode string, rows_written bigint, rows_after bigint")
