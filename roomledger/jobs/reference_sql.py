@@ -447,3 +447,47 @@ SELECT request_id, hotel_id, start_date, end_date, export_type,
             ELSE 'unsupported_export_type' END AS reason
 FROM kpi_requests
 WHERE NOT (hotel_id IS NOT NULL AND start_date <= end_date AND upper(trim(export_type)) IN ('CSV', 'HTML'))"""
+
+INVENTORY_HISTORY_VALIDITY = _with(INVENTORY_CTES) + """,
+snaps AS (
+    SELECT pickup_at, row_number() OVER (ORDER BY pickup_at) AS snap_no,
+           lead(pickup_at) OVER (ORDER BY pickup_at) AS next_pickup
+    FROM (SELECT DISTINCT pickup_at FROM inv_typed)
+),
+per_key AS (
+    SELECT t.hotel_id, t.room_type_id, s.snap_no, CAST(sum(t.quantity) AS BIGINT) AS total_quantity
+    FROM inv_typed t JOIN snaps s USING (pickup_at) GROUP BY ALL
+),
+marked AS (
+    SELECT *, CASE WHEN lag(snap_no) OVER w IS NULL OR lag(snap_no) OVER w <> snap_no - 1
+                        OR lag(total_quantity) OVER w <> total_quantity THEN 1 ELSE 0 END AS starts
+    FROM per_key WINDOW w AS (PARTITION BY hotel_id, room_type_id ORDER BY snap_no)
+),
+runs AS (
+    SELECT *, sum(starts) OVER (PARTITION BY hotel_id, room_type_id ORDER BY snap_no) AS run FROM marked
+),
+spans AS (
+    SELECT hotel_id, room_type_id, run, min(snap_no) AS first_no, max(snap_no) AS last_no,
+           min(total_quantity) AS total_quantity
+    FROM runs GROUP BY ALL
+)
+SELECT p.hotel_id, p.room_type_id, f.pickup_at AS valid_from, l.next_pickup AS valid_to, p.total_quantity
+FROM spans p JOIN snaps f ON f.snap_no = p.first_no JOIN snaps l ON l.snap_no = p.last_no"""
+
+REJECT_REASON_SUMMARY = """
+WITH numbered AS (
+    SELECT row_number() OVER () AS row_id, * FROM rejected_imports
+),
+errors AS (
+    SELECT source_filename, row_id, '<unparseable>' AS field_name, 'header' AS scope FROM numbered
+    WHERE NOT (coalesce(json_valid(rejected_row), false) AND coalesce(json_valid(validation_errors), false))
+    UNION ALL
+    SELECT source_filename, row_id, unnest(json_extract_string(validation_errors, '$[*].field_name')), 'header'
+    FROM numbered WHERE json_valid(rejected_row) AND json_valid(validation_errors)
+    UNION ALL
+    SELECT source_filename, row_id,
+           unnest(json_extract_string(rejected_row, '$.stay_dates[*].validation_errors[*].field_name')), 'stay'
+    FROM numbered WHERE json_valid(rejected_row) AND json_valid(validation_errors)
+)
+SELECT source_filename, field_name, scope, count(*) AS errors, count(DISTINCT row_id) AS rows
+FROM errors GROUP BY ALL"""

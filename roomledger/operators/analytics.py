@@ -236,26 +236,33 @@ def adr_quantiles(kpis: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def reject_reasons(rejected: DataFrame) -> DataFrame:
-    """Stored quarantine errors per file, failing field and scope (header or stay)."""
-    rows = rejected.withColumn("_row_id", F.monotonically_increasing_id())
-    payload = F.try_parse_json("rejected_row")
-    errors = F.try_parse_json("validation_errors")
-    ok = payload.isNotNull() & errors.isNotNull()
-    header = F.try_variant_get(errors, "$", "array<variant>")
-    stays = F.try_variant_get(payload, "$.stay_dates", "array<variant>")
-
-    def names(arr):
-        return F.transform(F.coalesce(arr, F.array().cast("array<variant>")),
-                           lambda e: F.try_variant_get(e, "$.field_name", "string"))
-
-    stay_errors = F.flatten(F.transform(F.coalesce(stays, F.array().cast("array<variant>")), lambda s: names(
-        F.coalesce(F.try_variant_get(s, "$.validation_errors", "array<variant>"),
-                   F.try_variant_get(s, "$.errors", "array<variant>")))))
+    """Stored quarantine errors per file, failing field and scope (header or stay).
+
+    Stored payloads may hold bare ``NaN`` (written by lenient JSON writers), so
+    they are read with ``from_json``, which accepts it, and a row counts as
+    unparseable only when its payload or error list is not JSON at all.  Wrapped
+    stays carry their errors under ``validation_errors`` (or ``errors``).
+    """
+    options = {"columnNameOfCorruptRecord": "_corrupt_record"}
+    named = "array<struct<field_name: string>>"
+    payload = F.from_json("rejected_row", f"struct<stay_dates: array<struct<validation_errors: {named}, "
+                                          f"errors: {named}>>, _corrupt_record: string>", options)
+    errors = F.from_json(F.concat(F.lit('{"e":'), F.col("validation_errors"), F.lit("}")),
+                         f"struct<e: {named}, _corrupt_record: string>", options)
+    rows = (rejected.withColumn("_row_id", F.monotonically_increasing_id())
+            .withColumn("_p", payload).withColumn("_e", errors))
+    ok = (F.col("rejected_row").isNotNull() & F.col("validation_errors").isNotNull()
+          & F.col("_p._corrupt_record").isNull() & F.col("_e._corrupt_record").isNull())
+    empty = F.array().cast(named)
+    stay_names = F.flatten(F.transform(F.coalesce(F.col("_p.stay_dates"), F.array().cast(
+        f"array<struct<validation_errors: {named}, errors: {named}>>")),
+        lambda s: F.transform(F.coalesce(s["validation_errors"], s["errors"], empty), lambda e: e["field_name"])))
+    header_names = F.transform(F.coalesce(F.col("_e.e"), empty), lambda e: e["field_name"])
     tagged = rows.select(
         "source_filename", "_row_id",
         F.when(ok, F.concat(
-            F.transform(names(header), lambda n: F.struct(n.alias("field_name"), F.lit("header").alias("scope"))),
-            F.transform(stay_errors, lambda n: F.struct(n.alias("field_name"), F.lit("stay").alias("scope")))))
+            F.transform(header_names, lambda n: F.struct(n.alias("field_name"), F.lit("header").alias("scope"))),
+            F.transform(stay_names, lambda n: F.struct(n.alias("field_name"), F.lit("stay").alias("scope")))))
         .otherwise(F.array(F.struct(F.lit("<unparseable>").alias("field_name"),
                                     F.lit("header").alias("scope")))).alias("errs"))
     return (tagged.select("source_filename", "_row_id", F.explode("errs").alias("e"))
