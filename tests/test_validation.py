@@ -49,3 +49,15 @@ def test_content_hashes_match_plain_json(spark, case):
     assert comparable
     for k in comparable:
         assert got[k] == (expected[k]["hash"], expected[k]["stay_hashes"]), k
+
+
+def test_replayed_versions_hit_stored_hashes_like_plain_json(spark):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    stored = {r[0] for r in duckdb.sql(
+        f"SELECT reservation_hash FROM '{tables_dir}/reservation_imports.parquet'").fetchall()}
+    spark_hits = sum(1 for r in deliveries.content_hash(spark, tables_dir).select("reservation_hash").collect()
+                     if r.reservation_hash in stored)
+    plain_hits = sum(1 for v in _expected(tables_dir).values() if v["hash"] in stored)
+    assert plain_hits > 0
+    assert spark_hits == plain_hits
