@@ -11,14 +11,13 @@ warehouse folder); the history is read, never modified.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.plans import ingest
 from roomledger.plans.ingest import LEDGER_COLUMNS
-from roomledger.session import shared_root
+from roomledger.session import output_folder
 from roomledger.sources.tables import HotelTables
 
 # Default run time of the ingest jobs: after every delivery in the tables.
@@ -26,11 +25,8 @@ INGEST_TIME = dt.datetime(2027, 1, 10, 6, 0, 0)
 
 
 def store_root(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one job's stored tables, below the shared folder."""
-    root = shared_root(spark, required=False)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/roomledger-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one job's stored tables (see :func:`roomledger.session.output_folder`)."""
+    return output_folder(spark, purpose)
 
 
 def _store(spark, tables_dir, purpose):

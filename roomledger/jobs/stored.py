@@ -16,9 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger import schemas
 from roomledger.operators import inventory as inv
 from roomledger.operators import kpi, nights
 from roomledger.plans import reporting
+from roomledger.session import output_folder
+from roomledger.sources import catalog, exports
 from roomledger.sources.tables import HotelTables
 
 
@@ -259,18 +262,14 @@ def report_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_kpi_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV per valid CSV request and return what the files hold."""
-    from roomledger.jobs.ingest import store_root
-    from roomledger.sources import exports
-    path = store_root(spark, "csv-reports")
+    path = output_folder(spark, "csv-reports")
     reporting.export_reports(_tables(spark, tables_dir), "CSV", path)
     return exports.parse_csv_lines(exports.read_documents(spark, path))
 
 
 def export_kpi_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one HTML document per valid HTML request; per document its lines and table rows."""
-    from roomledger.jobs.ingest import store_root
-    from roomledger.sources import exports
-    path = store_root(spark, "html-reports")
+    path = output_folder(spark, "html-reports")
     reporting.export_reports(_tables(spark, tables_dir), "HTML", path)
     lines = exports.read_documents(spark, path)
     return lines.groupBy("report_name").agg(
@@ -285,11 +284,8 @@ def invalid_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the stored versions to a new table, then replace it; rows written and rows after each."""
-    from roomledger import schemas
-    from roomledger.jobs.ingest import store_root
-    from roomledger.sources import catalog
     rows = _tables(spark, tables_dir).reservation_imports
-    path = store_root(spark, "write-table")
+    path = output_folder(spark, "write-table")
     out = []
     for mode in ("append", "overwrite"):
         written = catalog.write_table(rows, path, schemas.RESERVATION_IMPORTS, mode)

@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from roomledger.operators.joins import broadcast_if_bounded
 
 
-def known_keys(delivery: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys of ``delivery`` that already occur in ``stored`` (distinct)."""
-    wanted = broadcast_if_bounded(delivery.select(*keys).distinct())
+def known_keys(delivery: DataFrame, stored: DataFrame, keys: list[str],
+               bounded_by: DataFrame | None = None) -> DataFrame:
+    """Keys of ``delivery`` that already occur in ``stored`` (distinct).
+
+    ``bounded_by`` (e.g. the staged delivery the keys come from) bounds the key
+    count for the broadcast check without computing the keys first.
+    """
+    wanted = broadcast_if_bounded(delivery.select(*keys).distinct(), bounded_by=bounded_by)
     return stored.select(*keys).join(wanted, keys, "left_semi").distinct()
 
 
-def unseen(delivery: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def unseen(delivery: DataFrame, stored: DataFrame, keys: list[str],
+           bounded_by: DataFrame | None = None) -> DataFrame:
     """Rows of ``delivery`` whose key is not stored yet."""
-    return delivery.join(known_keys(delivery, stored, keys), keys, "left_anti")
+    return delivery.join(known_keys(delivery, stored, keys, bounded_by), keys, "left_anti")
 
 
 def kept_copy_order(extra: list | None = None) -> list:
@@ -39,16 +45,17 @@ def keep_one(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def new_versions(headers: DataFrame, stored_imports: DataFrame) -> DataFrame:
+def new_versions(headers: DataFrame, stored_imports: DataFrame,
+                 bounded_by: DataFrame | None = None) -> DataFrame:
     """Headers whose content hash is not stored yet, one row per hash."""
-    fresh = unseen(headers, stored_imports, ["reservation_hash"])
+    fresh = unseen(headers, stored_imports, ["reservation_hash"], bounded_by)
     return keep_one(fresh, ["reservation_hash"], kept_copy_order())
 
 
-def new_stays(stays: DataFrame, stored_stays: DataFrame) -> DataFrame:
+def new_stays(stays: DataFrame, stored_stays: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Stays whose (version hash, stay hash) pair is not stored yet, one row per pair."""
     pair = ["reservation_hash", "stay_date_hash"]
-    fresh = unseen(stays, stored_stays, pair)
+    fresh = unseen(stays, stored_stays, pair, bounded_by)
     return keep_one(fresh, pair, kept_copy_order([F.col("stay_index").asc()]))
 
 

@@ -85,11 +85,12 @@ def reservation_part(store: Store, files: DataFrame, batch_id: int, attempt: str
     store.append("rejected_imports", rejects, batch_id, attempt)
 
     headers = val.headers(validated)
-    fresh_versions = versions.new_versions(headers, stored_imports)
+    fresh_versions = versions.new_versions(headers, stored_imports, bounded_by=validated)
     store.append("reservation_imports", _order_stamp(fresh_versions, ingest_time, files), batch_id, attempt)
 
     stays = val.stay_rows(validated)
-    fresh_stays = versions.new_stays(stays, stored_stays)
+    fresh_stays = versions.new_stays(stays, stored_stays,
+                                     bounded_by=validated.select(F.explode("valid_stays")))
     store.append("reservation_stay_dates", _order_stamp(fresh_stays, ingest_time, files), batch_id, attempt)
 
     return _reservation_ledger(files, validated,

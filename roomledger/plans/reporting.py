@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.kpi_math import report_file_name
 from roomledger.operators import inventory as inv
 from roomledger.operators import kpi, nights
+from roomledger.sources import exports
 from roomledger.sources.staging import stage
 
 SUPPORTED_EXPORTS = ("CSV", "HTML")
@@ -162,7 +163,6 @@ def invalid_requests(tables) -> DataFrame:
 def export_reports(tables, kind: str, path: str, report_time: dt.datetime | None = None,
                    daily: DataFrame | None = None) -> None:
     """Write one document per valid request of ``kind`` (``CSV`` or ``HTML``) below ``path``."""
-    from roomledger.sources import exports
     requests = export_requests(tables, kind)
     rows = (kpi_report_batch(tables, daily)
             .join(requests.select("request_id", "report_name"), "request_id"))
@@ -171,3 +171,27 @@ def export_reports(tables, kind: str, path: str, report_time: dt.datetime | None
     else:
         lines = exports.html_lines(requests, rows, report_time or dt.datetime(2027, 1, 10))
     exports.write_documents(lines, path)
+
+
+def export_report(tables, hotel_id: int, start: dt.date, end: dt.date, exclude_dates, kind: str,
+                  path: str, report_time: dt.datetime | None = None) -> str:
+    """Run one report and write it as CSV or HTML below ``path``; returns the report name.
+
+    The document is ``kpi_<hotel>_<yyyy_MM_dd>_to_<yyyy_MM_dd>.<csv|html>``, newest
+    night first.
+    """
+    kind = kind.strip().upper()
+    if kind not in SUPPORTED_EXPORTS:
+        raise ValueError(f"export type must be CSV or HTML, not {kind!r}")
+    spark = tables.spark
+    name = (f"kpi_{hotel_id}_{start:%Y_%m_%d}_to_{end:%Y_%m_%d}.{kind.lower()}")
+    request = spark.createDataFrame(
+        [(name, hotel_id, start, end, [d for d in (exclude_dates or []) if d is not None])],
+        "report_name string, hotel_id int, start_date date, end_date date, exclude_dates array<date>")
+    rows = kpi_report(tables, [hotel_id], start, end, exclude_dates).withColumn("report_name", F.lit(name))
+    if kind == "CSV":
+        lines = exports.csv_lines(request, rows)
+    else:
+        lines = exports.html_lines(request, rows, report_time or dt.datetime(2027, 1, 10))
+    exports.write_documents(lines, path)
+    return name

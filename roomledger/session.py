@@ -63,3 +63,15 @@ def shared_root(spark: SparkSession, required: bool = True) -> str | None:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a job's written tables or documents.
+
+    Below the shared folder when the session names one, else below the SQL
+    warehouse folder (the cluster's location for managed tables).
+    """
+    root = shared_root(spark, required=False)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/roomledger-{purpose}-{uuid.uuid4().hex[:12]}"

@@ -38,3 +38,23 @@ def test_every_csv_request_has_a_document(spark):
     assert {r.line for r in headers} == {exports.CSV_HEADER}
     assert {r.report_name for r in headers} == \
         {r.report_name for r in reporting.export_requests(tables, "CSV").collect()}
+
+
+def test_single_report_export_matches_report_rows(spark, tmp_path):
+    import datetime as dt
+    from roomledger.sources import exports
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    tables = HotelTables(spark, tables_dir)
+    hotel, start, end = stored.busiest_hotel(spark, tables_dir)
+    excluded = [start + dt.timedelta(days=2)]
+    name = reporting.export_report(tables, hotel, start, end, excluded, " csv ", str(tmp_path / "r"))
+    assert name == f"kpi_{hotel}_{start:%Y_%m_%d}_to_{end:%Y_%m_%d}.csv"
+    written = exports.parse_csv_lines(exports.read_documents(spark, str(tmp_path / "r")))
+    report = reporting.kpi_report(tables, [hotel], start, end, excluded)
+    assert [r.night_of_stay for r in written.orderBy("line_no").collect()] == \
+        [r.night_of_stay for r in report.orderBy("position").collect()]
+    html = reporting.export_report(tables, hotel, start, end, [], "HTML", str(tmp_path / "h"))
+    lines = [r.line for r in exports.read_documents(spark, str(tmp_path / "h")).orderBy("line_no").collect()]
+    assert html.endswith(".html") and lines[0] == "<!DOCTYPE html>" and lines[-1] == "</html>"
+    assert sum(1 for x in lines if x.startswith("<tr><td>2")) == \
+        reporting.kpi_report(tables, [hotel], start, end, []).count()
