@@ -45,12 +45,13 @@ class InventoryViews:
         return self.typed.groupBy("hotel_id", "room_type_id").agg(F.count("*").alias("lines"))
 
 
-def inventory_views(inventory_rows: DataFrame, staged: bool = True) -> InventoryViews:
-    """Typed inventory of the delivered rows, staged once per job.
+def inventory_views(inventory_rows: DataFrame, staged: bool = False) -> InventoryViews:
+    """Typed inventory of the delivered rows.
 
     The typed snapshot feeds the room-type lookup and the capacity scalar of the
-    same query; materialising it (a few thousand rows) keeps the gate and line
-    checks from running once per use.
+    same query.  It is a few thousand rows, so recomputing it for each use costs
+    less than writing it out (measured); ``staged=True`` materialises it once,
+    which pays off when many queries share it.
     """
     typed = inv.typed_rows(inv.inventory_lines(inventory_rows))
     return InventoryViews(stage(typed) if staged else typed, inventory_rows)
