@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roomledger.functions.text import is_blank, strip
+from roomledger.functions.text import is_blank, strip, whole_number_to_int
 
 # The reservation statuses a record may carry (exact, case-sensitive).
 STATUSES = ["provisional", "waiting_list", "confirmed", "cancelled", "no_show",
@@ -147,7 +147,7 @@ def check_int(value: Value, field: str, min_value: int | None = None,
     """
     kind, text = value.kind, value.text
     from_number = value.json.try_cast("double").try_cast("int")
-    from_text = F.when(text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"), strip(text).try_cast("int"))
+    from_text = whole_number_to_int(text)
     number = F.when(kind == "number", from_number).when(kind == "string", from_text)
     ok = number.isNotNull()
     if min_value is not None:

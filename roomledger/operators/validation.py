@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import hashing
+from roomledger.functions.text import whole_number_to_int
 from roomledger.functions.rules import (
     STATUSES, Check, Value, atoms, check_date, check_int, check_number, check_string,
     check_timestamp, error_struct, errors_of, field_of, json_kind,
@@ -49,9 +50,8 @@ INT_MAX = 2147483647
 def hotel_id_check(value: Value) -> Check:
     """Non-blank string whose trimmed text is an integer that fits int."""
     base = check_string(value, "hotel_id")
-    as_int = F.regexp_replace(base.value, r"(?U)^\s+|\s+$", "").try_cast("int")
-    ok = base.ok & F.coalesce(
-        base.value.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$") & as_int.isNotNull(), F.lit(False))
+    as_int = whole_number_to_int(base.value)
+    ok = base.ok & F.coalesce(as_int.isNotNull(), F.lit(False))
     message = F.when(base.ok, F.lit("must be an integer that fits int")).otherwise(base.message)
     return Check("hotel_id", "invalid_hotel_id", ok, F.when(ok, as_int), value, message, {})
 

@@ -26,6 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.functions.text import strip
 from roomledger.operators import inventory as inv
 from roomledger.operators import validation as val
 from roomledger.operators import versions
@@ -58,7 +59,7 @@ def inventory_part(store: Store, inventory_rows: DataFrame, batch_id: int, attem
     accepted = outcomes.where(F.col("outcome") == "loaded").select(*inv.FILE_KEY)
     typed = (lines.join(accepted, inv.FILE_KEY, "left_semi")
              .select("source_filename", "pickup_at", "line_no",
-                     F.regexp_replace("hotel_id", r"(?U)^\s+|\s+$", "").try_cast("int").alias("hotel_id"),
+                     strip(F.col("hotel_id")).try_cast("int").alias("hotel_id"),
                      "room_type_id", F.trim("quantity").try_cast("int").alias("quantity"),
                      F.lit(ingest_time).cast("timestamp_ntz").alias("ingested_at")))
     store.append("inventory", typed, batch_id, attempt)
