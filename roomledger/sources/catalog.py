@@ -1,8 +1,9 @@
 """Writing stored tables and answering SQL over them.
 
 :func:`write_table` appends rows by column name (missing columns become null)
-or replaces a table, and reports how many rows it wrote through a metric
-observed while writing, so the rows are not counted in a second pass.
+or replaces a table, and reports how many rows it wrote.  The rows are counted
+with an aggregate before writing; the ``Observation`` metric would save that
+pass but leaves session state behind that breaks later ML jobs in PySpark 4.1.
 
 :func:`register_views` names the stored tables and the two derived views --
 ``view_reservations`` (nightly facts) and ``view_kpi`` (daily KPIs) -- as
@@ -12,7 +13,7 @@ lazy plans the jobs build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,10 +28,10 @@ def write_table(rows: DataFrame, path: str, schema: StructType, mode: str = "app
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
     cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields]
-    observed = Observation("written")
-    out = rows.select(*cols).observe(observed, F.count(F.lit(1)).alias("rows"))
+    out = rows.select(*cols)
+    written = out.count()
     out.write.mode(mode).parquet(path)
-    return int(observed.get["rows"])
+    return written
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
