@@ -61,3 +61,25 @@ def test_replayed_versions_hit_stored_hashes_like_plain_json(spark):
     plain_hits = sum(1 for v in _expected(tables_dir).values() if v["hash"] in stored)
     assert plain_hits > 0
     assert spark_hits == plain_hits
+
+
+def _expected_stay_fields(tables_dir):
+    rows = duckdb.sql(f"SELECT file_name, modified_at, body FROM '{tables_dir}/reservation_files.parquet'").fetchall()
+    out = {}
+    for name, modified, body in rows:
+        for pos, record in enumerate(pv.file_records(body) or []):
+            if not isinstance(record, dict) or pv._has_dupes(record):
+                continue
+            stays = record.get("stay_dates")
+            for index, stay in enumerate(stays if isinstance(stays, list) else []):
+                out[(name, modified, pos, index)] = pv.stay_failures(stay)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stay_failed_fields(spark, scale):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {(r.file_name, r.modified_at, r.source_pos, r.stay_index): list(r.failed_fields)
+           for r in deliveries.validate_stay_fields(spark, tables_dir).collect()}
+    assert got == _expected_stay_fields(tables_dir)
