@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm import text_hashing as th
+from roomledger.llm.blocks import block_pairs
 from roomledger.llm.components import components
 from roomledger.sources.staging import stage
 
@@ -202,10 +203,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Dat
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
     placed = members.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component",
-        F.explode(F.expr("""transform(sequence(0, blocks - 1), other -> named_struct(
-            'low', least(other, pmod(xxhash64(node), blocks)),
-            'high', greatest(other, pmod(xxhash64(node), blocks)),
-            'side', int(pmod(xxhash64(node), blocks) > other)))""")).alias("task"))
+        F.explode(block_pairs("node", "blocks")).alias("task"))
     links = (texts.dropDuplicates(["doc_id"]).join(placed, "doc_id")
              .select("doc_id", "text", "component", "task.*")
              .groupBy("component", "low", "high").applyInArrow(_verify(words, similarity), "u long, v long"))
