@@ -28,7 +28,7 @@ def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as hashes."""
     common = "|".join(sorted(set(COMMON_WORDS)))
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(plain, f"(?: (?:{common})(?= ))+", " #")
+    marked = F.regexp_replace(plain, f"(?: (?:{common})(?= ))++", " #")
     spots = F.regexp_extract_all(marked, F.lit(r"#(?= ([^ ]+ (?:# )?[^ ]+) )"), F.lit(1))
     words = F.filter(F.split(plain, " "), lambda word: word != "")
     chosen = F.when(F.size(spots) >= LEAST_SPOTS, spots).when(F.size(words) > 0, words).otherwise(F.array(text))
