@@ -60,7 +60,6 @@ def _pack(path: str, capacity: int) -> Callable:
         codec, sequence = subwords(path), TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         rest: list[tuple] = []
-        missing = 0
 
         def spread() -> None:
             nonlocal sequence
@@ -79,7 +78,7 @@ def _pack(path: str, capacity: int) -> Callable:
             rows.clear()
             return batch
 
-        held = 0
+        held = 0  # tokens in rest
         for batch in batches:
             docs = batch["doc_id"].to_pylist()
             for row, ids, first in codec.encode(batch["text"]):
@@ -98,7 +97,7 @@ def _pack(path: str, capacity: int) -> Callable:
                     if held >= GROUP * capacity and SLACK // 4 <= missing <= SLACK:
                         spread()
                         held = 0
-                    if len(rows) >= 5000:
+                    if len(rows) >= 2000:
                         yield ready()
         if rest:
             spread()

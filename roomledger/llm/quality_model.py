@@ -36,8 +36,8 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         repeated[lag + RUN - 1:] |= run
     sizes = np.diff(offsets)
     first = np.concatenate([[0], np.cumsum(sizes // STEP + 1)])
-    out = np.zeros(first[-1] * STEP + WIDTH, dtype=np.int64)
-    out[np.repeat(first[:-1] * STEP - offsets[:-1], sizes) + np.arange(len(data))] = data + 256 * repeated
+    out = np.zeros(first[-1] * STEP + WIDTH, dtype=np.uint16)
+    out[np.repeat(first[:-1] * STEP - offsets[:-1], sizes) + np.arange(len(data))] = data + np.uint16(256) * repeated
     return out, first
 
 
@@ -86,7 +86,7 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 12, batch: int = 4
         order = rng.permutation(len(texts))
         for low in range(0, len(order), batch):
             some = order[low:low + batch]
-            codes = np.concatenate([coded[k][0][:-WIDTH] for k in some] + [np.zeros(WIDTH, np.int64)])
+            codes = np.concatenate([coded[k][0][:-WIDTH] for k in some] + [np.zeros(WIDTH, np.uint16)])
             first = np.concatenate([[0], np.cumsum([coded[k][1][1] for k in some])])
             responses = model.responses(codes)
             steps, at = responses.max(axis=1), responses.argmax(axis=1) + np.arange(len(responses))[:, None] * STEP
@@ -110,7 +110,7 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 12, batch: int = 4
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 3000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 2000) -> QualityModel:
     """Fit on the texts of at most ``sample`` rows of ``labels`` (doc_id and the 0/1 column ``label``).
 
     The rows with the smallest hash of doc_id are taken.  Only texts and labels are used.

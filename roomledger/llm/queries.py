@@ -89,15 +89,18 @@ def fingerprints_after_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = table(spark, tables_dir, "documents").where("doc_id IS NOT NULL").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lined_up = spot_signatures.with_next_text(docs).withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "edited", F.expr("substring(text, 1, n_chars - n_chars div 2) || substring(next_text, 1, n_chars div 2)"))
-    signed = lined_up.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(
-        spot_signatures.signatures(F.col(x)).alias(x) for x in ("text", "edited", "next_text")))
-    return signed.select(
-        "doc_id", "n_chars", "edited_sha256", spot_signatures.fingerprint(F.col("text")).alias("fingerprint"),
-        spot_signatures.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        spot_signatures.likeness(F.col("text"), F.col("next_text")).alias("near_next"))
+    signed = spot_signatures.with_next(spot_signatures.fingerprints(docs)).withColumn(
+        "n_chars", F.length("text").cast("long"))
+    edited = signed.withColumn("edited", F.expr(
+        "substring(text, 1, n_chars - n_chars div 2) || substring(next.text, 1, n_chars div 2)"))
+    both = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "signatures",
+                         F.col("next.signatures").alias("next_signatures"),
+                         spot_signatures.signatures(F.col("edited")).alias("edited_signatures"))
+    return both.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint",
+        spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
 
 
 def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from roomledger.llm.spans import (BIN_BYTES, COLUMNS, SPAN_SCHEMA, merge_runs, p
 ANCHOR = 6
 # Anchors of all texts for each shard; the windows of a shard fit a task's memory.
 ANCHORS_PER_SHARD = 100_000
-FLUSH_WINDOWS = 2_000_000
+FLUSH_WINDOWS = 1_000_000
 
 
 def windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[th.Words, np.ndarray, np.ndarray]:

@@ -47,24 +47,25 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(shorter < least * longer, F.lit(0.0)).otherwise(common / (shorter + longer - common))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each document beside the next by descending doc_id; the first follows the last.
+def with_next(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``next``: the row of the next document by descending doc_id.
 
-    Documents are lined up inside ranges of doc_id.  The first of each range is also sent to the
-    range before it, where it comes last.
+    The first document follows the last.  Documents are lined up inside ranges of doc_id.  The
+    first of each range is also sent to the range before it, where it comes last.
     """
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = 1 if low is None else (high - low) // RANGES + 1
-    ranged = docs.withColumn("range", F.expr(f"int((doc_id - {low or 0}BD) div {width}BD)"))
+    ranged = docs.select("doc_id", F.struct("*").alias("row"),
+                         F.expr(f"int((doc_id - {low or 0}BD) div {width}BD)").alias("range"))
     firsts = ranged.groupBy("range").agg(F.max("doc_id").alias("first_id"))  # at most RANGES + 1 rows
     before = F.lag("range").over(Window.orderBy(F.desc("range")))
     last = F.min("range").over(Window.partitionBy())
     sent = F.broadcast(firsts.select("first_id", F.coalesce(before, last).alias("sent_to")))
-    rows = ranged.join(sent, ranged.doc_id == sent.first_id, "left").select("doc_id", "text", F.inline(F.expr("""
+    rows = ranged.join(sent, ranged.doc_id == sent.first_id, "left").select("doc_id", "row", F.inline(F.expr("""
         filter(array(named_struct('visits', false, 'range', range), named_struct('visits', true, 'range', sent_to)),
                place -> place.range IS NOT NULL)""")))
     order = Window.partitionBy("range").orderBy("visits", F.desc("doc_id"))
-    return rows.withColumn("next_text", F.lead("text").over(order)).where("NOT visits").drop("visits", "range")
+    return rows.withColumn("next", F.lead("row").over(order)).where("NOT visits").select("row.*", "next")
 
 
 def fingerprints(docs: DataFrame, column: str = "text") -> DataFrame:

@@ -39,7 +39,7 @@ CLASSES[0x27] = ODD
 # Bytes of a word that is merged in an array; longer ones use a heap.
 SHORT = 48
 # Distinct words remembered by a worker before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -235,7 +235,7 @@ class Subwords:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, offsets of the rows in ids) for consecutive rows."""
-        for row, data, offsets in th.slices(texts):
+        for row, data, offsets in th.slices(texts, 2 * th.SLICE_BYTES):
             raw, lower = data.tobytes(), None
             whole = self._whole(data, offsets)
             if special := any(x.encode() in raw for x in self.special):

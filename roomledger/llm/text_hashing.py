@@ -15,8 +15,8 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-# Bytes hashed at a time: the work arrays take about 40 bytes for each of them.
-SLICE_BYTES = 2_000_000
+# Bytes hashed at a time: the work arrays take up to 100 bytes for each of them.
+SLICE_BYTES = 500_000
 
 # Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 SPACE = np.zeros(256, dtype=bool)
