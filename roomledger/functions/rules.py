@@ -203,10 +203,12 @@ def parse_date_text(text: Column, pattern: str = DATE_PATTERN, shape: str | None
     return F.when(guarded, parsed)
 
 
-def parse_timestamp_text(text: Column, pattern: str = TIMESTAMP_PATTERN,
-                         shape: str | None = TIMESTAMP_SHAPE) -> Column:
-    """Timestamp text to ``timestamp_ntz`` (microseconds); null when it does not match."""
-    parsed = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+def parse_timestamp_text(text: Column, shape: str | None = TIMESTAMP_SHAPE) -> Column:
+    """Timestamp text to ``timestamp_ntz`` (microseconds); null when it does not match.
+
+    Read without a time zone, so hours that a zone skips in spring stay as they are.
+    """
+    parsed = text.try_cast("timestamp_ntz")
     guarded = text.rlike(shape) if shape else F.lit(True)
     return F.when(guarded, parsed)
 
@@ -229,7 +231,7 @@ def check_date(value: Value, field: str, pattern: str = DATE_PATTERN, shape: str
 def check_timestamp(value: Value, field: str, pattern: str = TIMESTAMP_PATTERN,
                     shape: str = TIMESTAMP_SHAPE, min_ts=None, max_ts=None) -> Check:
     """A JSON string holding a real date and time in ``pattern``; inclusive bounds."""
-    parsed = parse_timestamp_text(value.text, pattern, shape)
+    parsed = parse_timestamp_text(value.text, shape)
     ok = parsed.isNotNull()
     if min_ts is not None:
         ok = ok & (parsed >= F.lit(min_ts))

@@ -86,7 +86,7 @@ def revpar_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per available room for each hotel and night."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    return an.revpar(reporting.kpi_daily(t), inv.hotel_quantities(views.active), bounded_by=views.rows)
+    return an.revpar(reporting.kpi_daily(t), inv.hotel_quantities(views.active))
 
 
 def rolling_occupancy_7_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +101,7 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue and room nights per hotel, month and booking source."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    kept = nights.kept_segments(t.reservation_imports, t.reservation_stay_dates, views.active_keys,
-                                bounded_by=views.rows)
+    kept = nights.kept_segments(t.reservation_imports, t.reservation_stay_dates, views.active_keys)
     eligible = nights.expand(kept).where(~F.col("is_cancelled") & ~F.col("is_inventory_mismatched"))
     return an.channel_mix(eligible).select("hotel_id", "month", "source_name", "room_nights",
                                            "net_revenue", "share")
@@ -112,8 +111,7 @@ def mismatched_room_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room types booked but unknown to the active inventory."""
     t = _t(spark, tables_dir)
     views = reporting.inventory_views(t.inventory_rows)
-    return an.mismatched_room_types(reporting.reservation_nights(t), views.active_keys,
-                                    bounded_by=views.rows).select(
+    return an.mismatched_room_types(reporting.reservation_nights(t), views.active_keys).select(
         "hotel_id", "room_type_id", "reservations", "nights", "net_revenue", "hotel_known")
 
 
@@ -146,8 +144,10 @@ def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     imports = _t(spark, tables_dir).reservation_imports
     return imports.select("source_filename", "ingested_at",
                           F.date_format("arrival_date", "yyyy_MM_dd").alias("arrival_text"),
-                          F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_text"),
-                          F.date_format("updated_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("updated_text"))
+                          F.substring(F.col("created_at").cast("string"), 1, 19).alias("created_text"),
+                          F.rpad(F.concat(F.col("updated_at").cast("string"), F.when(
+                              F.length(F.col("updated_at").cast("string")) == 19, F.lit(".")).otherwise(F.lit(""))),
+                              26, "0").alias("updated_text"))
 
 
 def reservation_nights_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -158,7 +158,7 @@ def reservation_nights_as_of(spark: SparkSession, tables_dir: str, as_of: dt.dat
     active_keys = inv.typed_rows(lines).where("is_active").select("hotel_id", "room_type_id").distinct()
     facts = nights.reservation_nights(t.reservation_imports.where(F.col("ingested_at") <= stamp),
                                       t.reservation_stay_dates.where(F.col("ingested_at") <= stamp),
-                                      active_keys, bounded_by=t.inventory_rows)
+                                      active_keys)
     return facts.select("hotel_id", "reservation_id", "stay_night", "status", "room_type_id",
                         "revenue_net_amount", "is_inventory_mismatched", "is_cancelled")
 

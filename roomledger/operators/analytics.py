@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.operators import nights
-from roomledger.operators.joins import broadcast_if_bounded
 
 RES_KEY = ["hotel_id", "reservation_id"]
 PACE_DAYS = [0, 7, 14, 30, 60, 90]
@@ -42,8 +41,7 @@ def version_churn(imports: DataFrame) -> DataFrame:
                  F.min("created_at").alias("_created"),
                  F.max(F.lower("status") == "cancelled").alias("ever_cancelled"))
             .withColumn("hours_to_last_change",
-                        (F.unix_micros(F.col("last_updated_at").cast("timestamp"))
-                         - F.unix_micros(F.col("_created").cast("timestamp"))) / 3.6e9)
+                        F.timestamp_diff("MICROSECOND", F.col("_created"), F.col("last_updated_at")) / 3.6e9)
             .select(*RES_KEY, "versions", "stored_rows", "first_updated_at", "last_updated_at",
                     "hours_to_last_change", "ever_cancelled"))
 
@@ -68,7 +66,7 @@ def late_versions(imports: DataFrame) -> DataFrame:
     """
     versions = one_row_per_version(imports)
     newer = (Window.partitionBy(*RES_KEY)
-             .orderBy(-F.unix_micros(F.col("updated_at").cast("timestamp")))
+             .orderBy(F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.lit("1970-01-01").cast("timestamp_ntz")))
              .rangeBetween(Window.unboundedPreceding, -1))
     return (versions.withColumn("newer_ingested_at", F.min("ingested_at").over(newer))
             .where(F.col("newer_ingested_at") < F.col("ingested_at"))
@@ -167,12 +165,12 @@ def monthly_rollup(eligible: DataFrame) -> DataFrame:
                       F.round(F.col("net_revenue") / F.col("room_nights"), 2).cast("double").alias("adr"))
 
 
-def revpar(kpis: DataFrame, hotel_rooms: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+def revpar(kpis: DataFrame, hotel_rooms: DataFrame) -> DataFrame:
     """Revenue per available room: net revenue over the hotel's active room quantity.
 
     Rounded from the exact decimal quotient to cents, halves away from zero.
     """
-    rooms = broadcast_if_bounded(hotel_rooms, bounded_by=bounded_by)
+    rooms = hotel_rooms
     return (kpis.join(rooms, "hotel_id", "left")
             .select("hotel_id", "night_of_stay", F.col("rooms").alias("rooms_available"),
                     F.when(F.col("rooms") > 0,
@@ -203,11 +201,9 @@ def channel_mix(eligible_with_source: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("room_nights") / F.sum("room_nights").over(month_total))
 
 
-def mismatched_room_types(facts: DataFrame, active_keys: DataFrame,
-                          bounded_by: DataFrame | None = None) -> DataFrame:
+def mismatched_room_types(facts: DataFrame, active_keys: DataFrame) -> DataFrame:
     """Booked room types unknown to the active inventory, with the nights and revenue they lose."""
-    known_hotels = broadcast_if_bounded(active_keys.select("hotel_id").distinct()
-                                        .withColumn("hotel_known", F.lit(True)), bounded_by=bounded_by)
+    known_hotels = active_keys.select("hotel_id").distinct().withColumn("hotel_known", F.lit(True))
     lost = (facts.where(F.col("is_inventory_mismatched") & ~F.col("is_cancelled"))
             .groupBy("hotel_id", "room_type_id")
             .agg(F.count_distinct("reservation_id").alias("reservations"),

@@ -7,8 +7,7 @@ if every line is valid.  Accepted snapshots are applied in pickup order and the
 last one is the active inventory; history is kept.
 
 The inventory grows with the number of hotels, not with deliveries, so the
-derived key sets are small.  They are still joined through
-:func:`roomledger.operators.joins.broadcast_if_bounded`, which checks their size.
+derived key sets are small, and Spark broadcasts them where their size allows it.
 """
 
 from __future__ import annotations

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.kpi_math import adr, occupancy_percentage
 from roomledger.operators import inventory as inv
-from roomledger.operators.joins import broadcast_if_bounded
 
 KPI_COLUMNS = ["hotel_id", "night_of_stay", "occupied_rooms", "occupancy_percentage",
                "total_net_revenue", "adr"]
@@ -37,13 +36,13 @@ def nightly_totals(eligible: DataFrame) -> DataFrame:
 
 
 def attach_capacity(totals: DataFrame, active_inventory: DataFrame,
-                    capacity: str = "row_count", bounded_by: DataFrame | None = None) -> DataFrame:
+                    capacity: str = "row_count") -> DataFrame:
     """Add ``capacity``: the global line count (default) or the hotel's room quantity."""
     if capacity == "row_count":
         room_count = inv.room_capacity(active_inventory).select("room_count").scalar()
         return totals.withColumn("capacity", room_count)
     if capacity == "quantity":
-        rooms = broadcast_if_bounded(inv.hotel_quantities(active_inventory), bounded_by=bounded_by)
+        rooms = inv.hotel_quantities(active_inventory)
         return (totals.join(rooms, "hotel_id", "left")
                 .withColumnRenamed("rooms", "capacity"))
     raise ValueError(f"unknown capacity mode {capacity!r}")
@@ -59,10 +58,10 @@ def with_kpis(totals_with_capacity: DataFrame) -> DataFrame:
 
 
 def daily_kpis(nights: DataFrame, active_inventory: DataFrame,
-               capacity: str = "row_count", bounded_by: DataFrame | None = None) -> DataFrame:
+               capacity: str = "row_count") -> DataFrame:
     """KPI row per hotel and night with eligible bookings (with ``capacity``)."""
     totals = nightly_totals(eligible_nights(nights))
-    return with_kpis(attach_capacity(totals, active_inventory, capacity, bounded_by))
+    return with_kpis(attach_capacity(totals, active_inventory, capacity))
 
 
 def with_position(kpis: DataFrame) -> DataFrame:

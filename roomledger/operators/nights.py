@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.operators.joins import broadcast_if_bounded
 
 RES_KEY = ["hotel_id", "reservation_id"]
 VERSION_KEY = ["hotel_id", "reservation_id", "reservation_hash"]
@@ -111,16 +110,13 @@ def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None) ->
             .drop("_seg_overlap"))
 
 
-def flag_mismatch(segments: DataFrame, inventory_keys: DataFrame,
-                  bounded_by: DataFrame | None = None) -> DataFrame:
+def flag_mismatch(segments: DataFrame, inventory_keys: DataFrame) -> DataFrame:
     """Add ``is_inventory_mismatched``: (hotel, room type) is not an inventory key.
 
     Text is compared exactly.  ``inventory_keys`` must hold distinct keys so that
-    each segment stays one row.  ``bounded_by`` (the raw inventory table) bounds
-    the key set for the broadcast check.
+    each segment stays one row.
     """
-    keys = broadcast_if_bounded(inventory_keys.select("hotel_id", "room_type_id")
-                                .withColumn("_known", F.lit(True)), bounded_by=bounded_by)
+    keys = inventory_keys.select("hotel_id", "room_type_id").withColumn("_known", F.lit(True))
     return (segments.join(keys, ["hotel_id", "room_type_id"], "left")
             .withColumn("is_inventory_mismatched", F.col("_known").isNull())
             .drop("_known"))
@@ -147,8 +143,7 @@ def is_cancelled() -> F.Column:
 
 
 def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFrame,
-                  inventory_line_counts: DataFrame | None = None,
-                  bounded_by: DataFrame | None = None) -> DataFrame:
+                  inventory_line_counts: DataFrame | None = None) -> DataFrame:
     """Current, non-overlapping segments with both flags, not yet expanded.
 
     With ``inventory_line_counts`` (hotel, room type, lines) every night is
@@ -158,10 +153,9 @@ def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFram
     segments = current_segments(current_versions(imports), stays)
     if inventory_line_counts is None:
         flagged = flag_overlaps(segments)
-        flagged = flag_mismatch(flagged, inventory_keys, bounded_by)
+        flagged = flag_mismatch(flagged, inventory_keys)
     else:
-        counts = broadcast_if_bounded(inventory_line_counts.select("hotel_id", "room_type_id", "lines"),
-                                      bounded_by=bounded_by)
+        counts = inventory_line_counts.select("hotel_id", "room_type_id", "lines")
         segments = segments.join(counts, ["hotel_id", "room_type_id"], "left")
         flagged = flag_overlaps(segments, extra_overlap=F.coalesce(F.col("lines") > 1, F.lit(False)))
         flagged = (flagged.withColumn("is_inventory_mismatched", F.col("lines").isNull())
@@ -171,10 +165,9 @@ def kept_segments(imports: DataFrame, stays: DataFrame, inventory_keys: DataFram
 
 
 def reservation_nights(imports: DataFrame, stays: DataFrame, inventory_keys: DataFrame,
-                       inventory_line_counts: DataFrame | None = None,
-                       bounded_by: DataFrame | None = None) -> DataFrame:
+                       inventory_line_counts: DataFrame | None = None) -> DataFrame:
     """Nightly facts of current, non-overlapping reservations with both flags."""
-    kept = kept_segments(imports, stays, inventory_keys, inventory_line_counts, bounded_by)
+    kept = kept_segments(imports, stays, inventory_keys, inventory_line_counts)
     return expand(kept).select(*NIGHT_COLUMNS)
 
 

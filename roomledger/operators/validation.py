@@ -89,6 +89,11 @@ def _logic_error(code: str, field: str, value: Column, message: str) -> Column:
     return error_struct(code, field, value, F.lit(message))
 
 
+def _delivered(value: Column, name: str) -> Column:
+    """The field as delivered: a string's text, other values as JSON, null if missing."""
+    return F.try_variant_get(value, f"$.{name}", "string")
+
+
 def _stay_atoms(stay: Column, index: Column) -> Column:
     """Step 1 per stay: the element, its kind and the atoms of every rule field."""
     return F.struct(index.alias("stay_index"), stay.alias("stay"), json_kind(stay).alias("kind"),
@@ -124,11 +129,10 @@ def _stay_logic(s: Column, arrival: Column, departure: Column) -> Column:
     clean = F.size(s["field_errors"]) == 0
     order_ok = s["start_date"] <= s["end_date"]
     window_ok = F.coalesce((arrival <= s["start_date"]) & (s["end_date"] <= departure), F.lit(False))
-    shown = F.to_json(s["stay"])
     logic_errors = F.array_compact(F.array(
-        F.when(~order_ok, _logic_error("stay_start_after_end", "start_date", shown,
+        F.when(~order_ok, _logic_error("stay_start_after_end", "start_date", _delivered(s["stay"], "start_date"),
                                        "start_date must not be after end_date")),
-        F.when(~window_ok, _logic_error("stay_outside_window", "end_date", shown,
+        F.when(~window_ok, _logic_error("stay_outside_window", "end_date", _delivered(s["stay"], "end_date"),
                                         "stay must lie within arrival_date and departure_date"))))
     errors = F.when(clean, F.concat(s["field_errors"], logic_errors)).otherwise(s["field_errors"])
     return F.struct(
@@ -207,14 +211,14 @@ def _stages(_jvm: int) -> list[list[Column]]:
     updated_ok = F.col("updated_at") >= F.col("created_at")
     logic_errors = F.when(clean_fields, F.array_compact(F.array(
         F.when(~arrival_ok, _logic_error("arrival_not_before_departure", "arrival_date",
-                                         F.col("arrival_date").cast("string"),
+                                         _delivered(F.col("v"), "arrival_date"),
                                          "arrival_date must be before departure_date")),
         F.when(~updated_ok, _logic_error("updated_before_created", "updated_at",
-                                         F.col("updated_at").cast("string"),
+                                         _delivered(F.col("v"), "updated_at"),
                                          "updated_at must not be before created_at")))))
     stays_present = F.col("record_ok") & (F.col("stay_count") > 0)
     stays_error = F.when(F.col("record_ok") & ~stays_present, F.array(error_struct(
-        "stays_missing", "stay_dates", F.col("stay_dates_kind"),
+        "stays_missing", "stay_dates", _delivered(F.col("v"), "stay_dates"),
         F.lit("stay_dates must be a non-empty list"))))
     step3 = base + [
         F.col("v"), F.col("record_ok"), F.col("field_errors"), *[F.col(c) for c in HEADER_FIELDS],

@@ -1,9 +1,9 @@
 """Skip-known appends: only versions and stays not stored yet, each once.
 
 A delivery is small next to the stored history, so the check runs as a
-semi-join of the history's key column against the delivery's distinct keys
-(broadcast after a size check, otherwise a shuffle join): only the key column
-of the history is scanned and nothing of the history is shuffled.  Repeats
+semi-join of the history's key column against the delivery's distinct keys.
+Only the key column of the history is scanned, and Spark broadcasts the keys
+where their size in bytes allows it.  Repeats
 inside the delivery keep one copy -- the last copy in the earliest file -- chosen
 with a top-1 window whose partial group limit runs before the exchange, so a
 version repeated a million times does not pile up in one task.
@@ -14,24 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.operators.joins import broadcast_if_bounded
 
 
-def known_keys(delivery: DataFrame, stored: DataFrame, keys: list[str],
-               bounded_by: DataFrame | None = None) -> DataFrame:
-    """Keys of ``delivery`` that already occur in ``stored`` (distinct).
-
-    ``bounded_by`` (e.g. the staged delivery the keys come from) bounds the key
-    count for the broadcast check without computing the keys first.
-    """
-    wanted = broadcast_if_bounded(delivery.select(*keys).distinct(), bounded_by=bounded_by)
+def known_keys(delivery: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of ``delivery`` that already occur in ``stored`` (distinct)."""
+    wanted = delivery.select(*keys).distinct()
     return stored.select(*keys).join(wanted, keys, "left_semi").distinct()
 
 
-def unseen(delivery: DataFrame, stored: DataFrame, keys: list[str],
-           bounded_by: DataFrame | None = None) -> DataFrame:
+def unseen(delivery: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``delivery`` whose key is not stored yet."""
-    return delivery.join(known_keys(delivery, stored, keys, bounded_by), keys, "left_anti")
+    return delivery.join(known_keys(delivery, stored, keys), keys, "left_anti")
 
 
 def kept_copy_order(extra: list | None = None) -> list:
@@ -45,17 +38,16 @@ def keep_one(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def new_versions(headers: DataFrame, stored_imports: DataFrame,
-                 bounded_by: DataFrame | None = None) -> DataFrame:
+def new_versions(headers: DataFrame, stored_imports: DataFrame) -> DataFrame:
     """Headers whose content hash is not stored yet, one row per hash."""
-    fresh = unseen(headers, stored_imports, ["reservation_hash"], bounded_by)
+    fresh = unseen(headers, stored_imports, ["reservation_hash"])
     return keep_one(fresh, ["reservation_hash"], kept_copy_order())
 
 
-def new_stays(stays: DataFrame, stored_stays: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+def new_stays(stays: DataFrame, stored_stays: DataFrame) -> DataFrame:
     """Stays whose (version hash, stay hash) pair is not stored yet, one row per pair."""
     pair = ["reservation_hash", "stay_date_hash"]
-    fresh = unseen(stays, stored_stays, pair, bounded_by)
+    fresh = unseen(stays, stored_stays, pair)
     return keep_one(fresh, pair, kept_copy_order([F.col("stay_index").asc()]))
 
 

@@ -86,12 +86,11 @@ def reservation_part(store: Store, files: DataFrame, batch_id: int, attempt: str
     store.append("rejected_imports", rejects, batch_id, attempt)
 
     headers = val.headers(validated)
-    fresh_versions = versions.new_versions(headers, stored_imports, bounded_by=validated)
+    fresh_versions = versions.new_versions(headers, stored_imports)
     store.append("reservation_imports", _order_stamp(fresh_versions, ingest_time, files), batch_id, attempt)
 
     stays = val.stay_rows(validated)
-    fresh_stays = versions.new_stays(stays, stored_stays,
-                                     bounded_by=validated.select(F.explode("valid_stays")))
+    fresh_stays = versions.new_stays(stays, stored_stays)
     store.append("reservation_stay_dates", _order_stamp(fresh_stays, ingest_time, files), batch_id, attempt)
 
     return _reservation_ledger(files, validated,
@@ -128,18 +127,28 @@ def _reservation_ledger(files, validated, appended_imports, appended_stays):
                       for c in ("accepted", "rejected", "new_versions", "new_stays")]))
 
 
+def _not_in_ledger(store: Store, rows: DataFrame, name: str, time: str) -> DataFrame:
+    """Deliveries whose (file name, time) has no ledger row yet."""
+    done = store.read("ledger", with_history=False).select(
+        F.col("source_filename").alias("_name"), F.col("modified_at").alias("_time"))
+    return rows.join(done, (F.col(name) == F.col("_name")) & (F.col(time) == F.col("_time")), "left_anti")
+
+
 def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFrame | None,
                  ingest_time: dt.datetime, stop_before_ledger: bool = False,
-                 run_tag: str | None = None) -> DataFrame:
+                 only_new_files: bool = False) -> DataFrame:
     """One ingest run over the waiting deliveries; returns this run's ledger rows.
 
     ``stop_before_ledger`` writes all data but not the ledger, as a run that dies
     at that point would (used to show that a retry reaches the same state).
-    ``run_tag`` names the run (a stream epoch); a tag already committed is not
-    ingested again, so a replayed micro-batch changes nothing.
+    ``only_new_files`` leaves out files that the ledger has already, by name and
+    modification time, so a micro-batch that is delivered again changes nothing.
     """
-    if run_tag is not None and store.has_run(run_tag):
-        return store.read("ledger", with_history=False).where(F.col("run_tag") == run_tag)
+    if only_new_files:
+        if inventory_rows is not None:
+            inventory_rows = _not_in_ledger(store, inventory_rows, "source_filename", "pickup_at")
+        if files is not None:
+            files = _not_in_ledger(store, files, "file_name", "modified_at")
     batch_id, attempt = store.next_batch(), new_attempt()
     parts = []
     if inventory_rows is not None:
@@ -151,8 +160,7 @@ def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFram
     ledger = parts[0]
     for part in parts[1:]:
         ledger = ledger.unionByName(part)
-    ledger = (ledger.withColumn("ingested_at", F.lit(ingest_time).cast("timestamp_ntz"))
-              .withColumn("run_tag", F.lit(run_tag).cast("string")))
+    ledger = ledger.withColumn("ingested_at", F.lit(ingest_time).cast("timestamp_ntz"))
     if stop_before_ledger:
         return ledger.limit(0)
     store.append("ledger", ledger, batch_id, attempt)

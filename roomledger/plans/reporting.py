@@ -62,10 +62,10 @@ def reservation_nights(tables, inventory_scope: str = "active") -> DataFrame:
     views = inventory_views(tables.inventory_rows)
     if inventory_scope == "active":
         return nights.reservation_nights(tables.reservation_imports, tables.reservation_stay_dates,
-                                         views.active_keys, bounded_by=views.rows)
+                                         views.active_keys)
     if inventory_scope == "all":
         return nights.reservation_nights(tables.reservation_imports, tables.reservation_stay_dates,
-                                         views.active_keys, views.line_counts(), bounded_by=views.rows)
+                                         views.active_keys, views.line_counts())
     raise ValueError(f"unknown inventory scope {inventory_scope!r}")
 
 
@@ -74,7 +74,7 @@ def kpi_daily(tables, capacity: str = "row_count", inventory_scope: str = "activ
     views = inventory_views(tables.inventory_rows)
     facts = reservation_nights(tables, inventory_scope)
     capacity_lines = views.active if inventory_scope == "active" else views.typed
-    return kpi.daily_kpis(facts, capacity_lines, capacity, bounded_by=views.rows)
+    return kpi.daily_kpis(facts, capacity_lines, capacity)
 
 
 def kpi_report(tables, hotel_ids, start: dt.date, end: dt.date, exclude_dates=()) -> DataFrame:
@@ -89,7 +89,7 @@ def kpi_report(tables, hotel_ids, start: dt.date, end: dt.date, exclude_dates=()
     views = inventory_views(tables.inventory_rows)
     imports = tables.reservation_imports.where(F.col("hotel_id").isin(hotel_ids))
     stays = tables.reservation_stay_dates.where(F.col("hotel_id").isin(hotel_ids))
-    kept = nights.kept_segments(imports, stays, views.active_keys, bounded_by=views.rows)
+    kept = nights.kept_segments(imports, stays, views.active_keys)
     facts = nights.expand(kept, start=F.greatest(F.col("start_date"), F.lit(start)),
                           end=F.least(F.col("end_date"), F.lit(end)))
     daily = kpi.daily_kpis(facts, views.active)

@@ -22,7 +22,7 @@ def write_table(rows: DataFrame, path: str, schema: StructType, mode: str = "app
     """Write ``rows`` to the Parquet table at ``path`` with ``schema``; return the rows written.
 
     Columns are matched by name; a column the rows lack is written as null.
-    An empty input in append mode writes nothing.
+    An empty input writes nothing and changes nothing.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
@@ -30,6 +30,8 @@ def write_table(rows: DataFrame, path: str, schema: StructType, mode: str = "app
             for f in schema.fields]
     out = rows.select(*cols)
     written = out.count()
+    if not written:
+        return 0
     out.write.mode(mode).parquet(path)
     return written
 

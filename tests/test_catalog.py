@@ -24,6 +24,8 @@ def test_write_table_counts_rows(spark, tmp_path):
     assert table.count() == 2 * n
     assert table.where(F.col("source_id").isNull()).count() >= n
     assert catalog.write_table(rows.limit(0), path, schemas.RESERVATION_IMPORTS, "append") == 0
+    assert catalog.write_table(rows.limit(0), path, schemas.RESERVATION_IMPORTS, "overwrite") == 0
+    assert catalog.read_table(spark, path, schemas.RESERVATION_IMPORTS).count() == 2 * n
     assert catalog.write_table(rows, path, schemas.RESERVATION_IMPORTS, "overwrite") == n
     assert catalog.read_table(spark, path, schemas.RESERVATION_IMPORTS).count() == n
 
