@@ -79,8 +79,8 @@ class Subwords:
         self.forget()
 
     def forget(self) -> None:
-        """Start without known words: a word's number, and where its ids begin and end."""
-        self.known: dict[int, int] = {}
+        """Start without known words: their sorted hashes and numbers, and where a number's ids begin and end."""
+        self.known, self.numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.bounds, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -250,13 +250,19 @@ class Subwords:
                                                return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED:
                 self.forget()
-            keys, known = hashes.tolist(), self.known
-            if new := [k for k, key in enumerate(keys) if key not in known]:
+            place = np.searchsorted(self.known, hashes)
+            seen = np.zeros(len(hashes), dtype=bool)
+            inside = place < len(self.known)
+            seen[inside] = self.known[place[inside]] == hashes[inside]
+            entry = np.empty(len(hashes), dtype=np.int64)
+            entry[seen] = self.numbers[place[seen]]
+            if len(new := np.flatnonzero(~seen)):
                 at = example[new]
                 easy = (odd[end[at]] == odd[start[at]]) & ~np.isin(start[at], offsets[whole])
-                new, at = np.array(new), np.concatenate([at[easy], at[~easy]])
-                new = np.concatenate([new[easy], new[~easy]])
-                known.update(zip(hashes[new].tolist(), range(len(known), len(known) + len(new))))
+                entry[np.concatenate([new[easy], new[~easy]])] = len(self.known) + np.arange(len(new))
+                at = np.concatenate([at[easy], at[~easy]])
+                self.known = np.insert(self.known, place[new], hashes[new])
+                self.numbers = np.insert(self.numbers, place[new], entry[new])
                 size = (end - start)[at]
                 if lower is None and self.normalizer:
                     lower = np.where(latin & (data <= 0x9E), data + np.uint8(0x20), th.LOWER_ASCII[data])
@@ -267,7 +273,6 @@ class Subwords:
                 ids, sizes = (np.concatenate(x) for x in zip(some, rest))
                 self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
                 self.ids = np.concatenate([self.ids, ids])
-            entry = np.fromiter(map(known.__getitem__, keys), dtype=np.int64, count=len(keys))
             begin, size = self.bounds[entry][where], (self.bounds[entry + 1] - self.bounds[entry])[where]
             total = np.concatenate([[0], np.cumsum(size)])
             yield row, th.gather(self.ids, begin, size), total[np.searchsorted(start, offsets)]
