@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions.kpi_math import euro_text, percent_text
+from roomledger.operators import pickup
 from roomledger.operators import analytics as an
 from roomledger.operators import inventory as inv
 from roomledger.operators import kpi, nights
@@ -175,3 +176,15 @@ def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from roomledger.plans import models
     t = _t(spark, tables_dir)
     return models.occupancy_forecast(t.reservation_imports, t.reservation_stay_dates)
+
+
+def booking_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's new, changed and cancelled bookings moved the books."""
+    t = HotelTables(spark, tables_dir)
+    return pickup.booking_pickup(t.reservation_imports, t.reservation_stay_dates)
+
+
+def reject_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rejected reservations were later delivered correctly, and which are open."""
+    t = HotelTables(spark, tables_dir)
+    return pickup.reject_corrections(t.rejected_imports, t.reservation_imports)

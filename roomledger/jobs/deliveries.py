@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)`` and reads the ``reservation_files``
 table of that folder (one row per delivered file: name, modification time,
-size, body); the skip-known jobs also read the stored history beside it.
+size, body).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from roomledger.operators import field_checks as fc
 from roomledger.operators import validation as val
 from roomledger.operators import versions
 from roomledger.sources import reservation_json as rj
-from roomledger.sources.staging import stage
 from roomledger.sources.tables import HotelTables
 
 KEY = ["file_name", "modified_at", "source_pos"]
@@ -38,11 +37,6 @@ def _validated(spark, tables_dir) -> DataFrame:
     return val.validate(_records(spark, tables_dir))
 
 
-def _staged_validated(spark, tables_dir) -> DataFrame:
-    """Validated records computed once (they feed both sides of the skip-known joins)."""
-    return val.from_staging(stage(val.for_staging(_validated(spark, tables_dir)), "validated"))
-
-
 def read_reservation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of each readable file's data list, kept as JSON text."""
     return _records(spark, tables_dir).select(*KEY, "is_null", "record_json")
@@ -191,13 +185,6 @@ def rejected_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("rejected_row").alias("payload"))
 
 
-def quarantine_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One quarantine row per reject of the delivery (full or partial)."""
-    return val.rejects(_validated(spark, tables_dir)).select(
-        *KEY, "reject_kind", F.col("top_level_errors").cast("int").alias("error_count"),
-        F.col("stay_error_count").cast("int").alias("stay_error_count"))
-
-
 def reservation_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed header row per accepted record with lineage and content hash."""
     return val.headers(_validated(spark, tables_dir))
@@ -233,26 +220,6 @@ def cast_stay_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("fnb_net_amount").alias("fnb_net"))
 
 
-# --- skip-known appends ---------------------------------------------------------
-
-def append_new_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headers whose content hash is not stored yet, each version once."""
-    headers = val.headers(_staged_validated(spark, tables_dir))
-    stored = HotelTables(spark, tables_dir).reservation_imports
-    return versions.new_versions(headers, stored).select(
-        "reservation_hash", "hotel_id", "reservation_id", "status", "updated_at",
-        "source_filename", "modified_at", "source_pos")
-
-
-def append_new_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stays whose (version, stay) hash pair is not stored yet, each pair once."""
-    stays = val.stay_rows(_staged_validated(spark, tables_dir))
-    stored = HotelTables(spark, tables_dir).reservation_stay_dates
-    return versions.new_stays(stays, stored).select(
-        "reservation_hash", "stay_date_hash", "hotel_id", "reservation_id", "start_date",
-        "end_date", "room_type_id", "revenue_net_amount")
-
-
 def batch_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions delivered more than once in the delivery, and which copy is kept."""
     return versions.batch_repeats(val.headers(_validated(spark, tables_dir)))

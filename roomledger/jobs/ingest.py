@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roomledger.plans import ingest
 from roomledger.plans.ingest import LEDGER_COLUMNS
 from roomledger.session import output_folder
+from roomledger.sources.store import LINEAGE
 from roomledger.sources.tables import HotelTables
 
 # Default run time of the ingest jobs: after every delivery in the tables.
@@ -48,6 +49,34 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select("source_filename", "modified_at", "kind", "outcome", "reason", "accepted", "rejected")
 
 
+def _stored_by_ingest(spark, tables_dir, table):
+    """Rows that an ingest of the waiting reservation files appended to a stored table."""
+    tables, store = _store(spark, tables_dir, table)
+    ingest.ingest_batch(store, None, tables.reservation_files, INGEST_TIME)
+    return store.read(table, with_history=False)
+
+
+def append_new_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the waiting files; the versions this appended: each once, none that was stored."""
+    return _stored_by_ingest(spark, tables_dir, "reservation_imports").select(
+        "reservation_hash", "hotel_id", "reservation_id", "status", "updated_at", "source_filename", "modified_at",
+        "source_pos")
+
+
+def append_new_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the waiting files; the stays this appended: each once per version, none that was stored."""
+    return _stored_by_ingest(spark, tables_dir, "reservation_stay_dates").select(
+        "reservation_hash", "stay_date_hash", "hotel_id", "reservation_id", "start_date", "end_date", "room_type_id",
+        "revenue_net_amount")
+
+
+def quarantine_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the waiting files; the rejects this put into quarantine, with their numbers of errors."""
+    return _stored_by_ingest(spark, tables_dir, "rejected_imports").select(
+        F.col("source_filename").alias("file_name"), "modified_at", "source_pos", "reject_kind",
+        F.col("top_level_errors").alias("error_count"), "stay_error_count")
+
+
 def replay_name(file_name, modified_at):
     """New, unique name of a redelivered file: its old name prefixed with its old time."""
     return F.concat(F.lit("replay_"), F.date_format(modified_at, "yyyyMMddHHmmssSSSSSS"), F.lit("_"), file_name)
@@ -78,8 +107,8 @@ def table_repeats(store) -> DataFrame:
     parts = []
     for name in ["inventory", "reservation_imports", "reservation_stay_dates", "rejected_imports", "ledger"]:
         df = store.read(name)
-        content = [c for c in df.columns if c not in ignore and c not in
-                   ("modified_at", "source_pos", "stay_index", "reject_kind")]
+        lineage = {column for column, _ in LINEAGE.get(name, []) if column != "source_filename"}
+        content = [c for c in df.columns if c not in ignore | lineage]
         copies = df.groupBy(*content).agg(F.count("*").alias("n"))
         parts.append(copies.agg(F.lit(name).alias("table_name"),
                                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),

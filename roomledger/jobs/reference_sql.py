@@ -255,6 +255,95 @@ SELECT request_id, 'kpi_' || hotel_id || '_' || strftime(start_date, '%Y_%m_%d')
        || strftime(end_date, '%Y_%m_%d') || '.' || lower(upper(trim(export_type))) AS report_name
 FROM valid_requests"""
 
+KPI_REPORT_VARIANTS = _with(INVENTORY_CTES, NIGHTS_CTES, VALID_REQUESTS_CTE) + """
+SELECT r.request_id, row_number() OVER (PARTITION BY r.request_id ORDER BY k.night_of_stay DESC) AS position,
+       k.hotel_id, k.night_of_stay, k.occupancy_percentage, k.total_net_revenue, k.adr
+FROM valid_requests r JOIN kpi k ON k.hotel_id = r.hotel_id
+ AND k.night_of_stay BETWEEN r.start_date AND r.end_date
+WHERE NOT coalesce(list_contains(r.exclude_dates, k.night_of_stay), false)"""
+
+ROOM_TYPE_AVAILABILITY = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT e.hotel_id, e.room_type_id, e.stay_night, any_value(i.rooms) AS rooms,
+       count(DISTINCT e.reservation_id) AS rooms_sold,
+       any_value(i.rooms) - count(DISTINCT e.reservation_id) AS rooms_left
+FROM eligible e JOIN (SELECT hotel_id, room_type_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS rooms
+                      FROM inv_active GROUP BY ALL) i USING (hotel_id, room_type_id)
+GROUP BY e.hotel_id, e.room_type_id, e.stay_night"""
+
+KPI_RECONCILIATION = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT hotel_id, CAST(date_trunc('month', stay_night) AS DATE) AS month, outcome, count(*) AS room_nights,
+       count(DISTINCT reservation_id) AS reservations, CAST(sum(revenue_net_amount) AS DECIMAL(28,2)) AS net_revenue
+FROM (SELECT n.*, CASE WHEN (n.hotel_id, n.reservation_id) IN (SELECT (hotel_id, reservation_id) FROM overlap_keys)
+                       THEN 'overlapping'
+                       WHEN lower(n.status) = 'cancelled' THEN 'cancelled'
+                       WHEN NOT EXISTS (SELECT 1 FROM inv_keys k WHERE k.hotel_id = n.hotel_id
+                                        AND k.room_type_id = n.room_type_id) THEN 'unknown_room_type'
+                       ELSE 'reported' END AS outcome
+      FROM all_nights n)
+GROUP BY ALL"""
+
+SQL_OVER_VIEWS = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+SELECT f.hotel_id, f.stay_night, count(DISTINCT f.reservation_id) AS cancelled_rooms,
+       CAST(sum(f.revenue_net_amount) AS DECIMAL(28,2)) AS cancelled_net_revenue,
+       (SELECT k.adr FROM kpi k WHERE k.hotel_id = f.hotel_id AND k.night_of_stay = f.stay_night) AS adr
+FROM facts f WHERE f.is_cancelled GROUP BY f.hotel_id, f.stay_night"""
+
+# Every version's nights, set against those of the version before it.
+BOOKING_PICKUP = """
+WITH copies AS (
+    SELECT DISTINCT ON (hotel_id, reservation_id, reservation_hash) *
+    FROM reservation_imports
+    ORDER BY hotel_id, reservation_id, reservation_hash, updated_at DESC, ingested_at DESC
+),
+versions AS (
+    SELECT *, lag(reservation_hash) OVER w AS previous_hash, row_number() OVER w AS place
+    FROM copies WINDOW w AS (PARTITION BY hotel_id, reservation_id ORDER BY updated_at, ingested_at, reservation_hash)
+),
+held AS (
+    SELECT s.hotel_id, s.reservation_id, s.reservation_hash, s.revenue_net_amount,
+           CAST(unnest(generate_series(s.start_date, s.end_date, INTERVAL 1 DAY)) AS DATE) AS night
+    FROM (SELECT DISTINCT ON (hotel_id, reservation_id, reservation_hash, stay_date_hash) *
+          FROM reservation_stay_dates) s
+    JOIN copies c USING (hotel_id, reservation_id, reservation_hash)
+    WHERE lower(c.status) IS DISTINCT FROM 'cancelled' AND s.start_date <= s.end_date
+),
+moves AS (
+    SELECT v.hotel_id, v.updated_at, v.place, v.status, h.night, 1 AS sign, h.revenue_net_amount AS net
+    FROM versions v JOIN held h USING (hotel_id, reservation_id, reservation_hash)
+    UNION ALL
+    SELECT v.hotel_id, v.updated_at, v.place, v.status, h.night, -1, -h.revenue_net_amount
+    FROM versions v JOIN held h ON h.hotel_id = v.hotel_id AND h.reservation_id = v.reservation_id
+                                AND h.reservation_hash = v.previous_hash
+)
+SELECT hotel_id, CAST(date_trunc('month', night) AS DATE) AS stay_month,
+       CAST(date_trunc('month', updated_at) AS DATE) AS change_month,
+       CASE WHEN place = 1 THEN 'new' WHEN lower(status) = 'cancelled' THEN 'cancelled' ELSE 'changed' END AS movement,
+       CAST(sum(sign) AS BIGINT) AS room_nights, CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net_revenue
+FROM moves GROUP BY ALL HAVING sum(sign) <> 0 OR coalesce(sum(net), 0) <> 0"""
+
+REJECT_CORRECTIONS = """
+WITH records AS (
+    SELECT *, replace(rejected_row, ': NaN', ': null') AS record FROM rejected_imports
+),
+rejects AS (
+    SELECT CASE WHEN json_valid(record) THEN json_extract_string(record, '$.hotel_id') END AS hotel_id,
+           CASE WHEN json_valid(record) THEN json_extract_string(record, '$.reservation_id') END AS reservation_id,
+           source_filename, ingested_at
+    FROM records
+),
+pairs AS (
+    SELECT hotel_id, reservation_id, count(*) AS rejects, min(ingested_at) AS first_rejected_at,
+           max(ingested_at) AS last_rejected_at
+    FROM rejects GROUP BY ALL
+)
+SELECT p.*, (SELECT min(i.ingested_at) FROM reservation_imports i
+             WHERE CAST(i.hotel_id AS VARCHAR) = p.hotel_id AND i.reservation_id = p.reservation_id
+               AND i.ingested_at > p.last_rejected_at
+               AND NOT EXISTS (SELECT 1 FROM rejects r WHERE r.hotel_id = p.hotel_id
+                               AND r.reservation_id = p.reservation_id
+                               AND r.source_filename = i.source_filename)) AS corrected_at
+FROM pairs p"""
+
 # --- booking behaviour and revenue reports ------------------------------------
 
 RESERVATION_VERSION_CHURN = """

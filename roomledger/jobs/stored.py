@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from roomledger import schemas
 from roomledger.operators import inventory as inv
 from roomledger.operators import kpi, nights
-from roomledger.plans import reporting
+from roomledger.plans import availability, ingest, reporting
 from roomledger.session import output_folder
 from roomledger.sources import catalog, exports
+from roomledger.sources.staging import stage
+from roomledger.sources.store import Store
 from roomledger.sources.tables import HotelTables
 
 
@@ -58,8 +60,10 @@ def inventory_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active room-type keys of the newest accepted snapshot."""
-    return inv.snapshot_keys(_inventory(spark, tables_dir).active)
+    """Append the accepted snapshots to a stored inventory; the room-type keys it then has active."""
+    store = Store(spark, output_folder(spark, "inventory"))
+    ingest.ingest_batch(store, _tables(spark, tables_dir).inventory_rows, None, dt.datetime.now())
+    return inv.snapshot_keys(inv.active_lines(inv.mark_active(store.read("inventory"))))
 
 
 def inventory_history_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,15 +248,51 @@ def exclude_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship report: the busiest hotel over its whole span, newest night first."""
+    """Flagship report: the busiest hotel over its whole span, newest night first, also written as CSV."""
     hotel, start, end = busiest_hotel(spark, tables_dir)
-    return reporting.kpi_report(_tables(spark, tables_dir), [hotel], start, end,
-                                _report_exclusions(start))
+    tables, excluded = _tables(spark, tables_dir), _report_exclusions(start)
+    rows = stage(reporting.kpi_report(tables, [hotel], start, end, excluded), "report")
+    reporting.export_report(tables, hotel, start, end, excluded, "CSV", output_folder(spark, "report"), rows=rows)
+    return rows
 
 
 def kpi_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid report request answered in one job."""
-    return reporting.kpi_report_batch(_tables(spark, tables_dir))
+    """Every valid report request answered in one job and written as the document it asks for."""
+    tables = _tables(spark, tables_dir)
+    daily = stage(reporting.kpi_daily(tables), "kpi")
+    path = output_folder(spark, "reports")
+    for kind in reporting.SUPPORTED_EXPORTS:
+        reporting.export_reports(tables, kind, f"{path}/{kind.lower()}", daily=daily)
+    return reporting.kpi_report_batch(tables, daily)
+
+
+def kpi_report_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request as its own report with line positions."""
+    return reporting.kpi_report_variants(_tables(spark, tables_dir))
+
+
+def room_type_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms sold and left per hotel, room type and night."""
+    return availability.room_type_availability(_tables(spark, tables_dir))
+
+
+def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked nights and revenue that the KPIs count or leave out, by reason."""
+    return availability.kpi_reconciliation(_tables(spark, tables_dir))
+
+
+CANCELLATION_COST = """
+SELECT r.*, k.adr
+FROM (SELECT hotel_id, stay_night, count(DISTINCT reservation_id) AS cancelled_rooms,
+             CAST(sum(revenue_net_amount) AS DECIMAL(28, 2)) AS cancelled_net_revenue
+      FROM view_reservations WHERE is_cancelled GROUP BY hotel_id, stay_night) r
+LEFT JOIN view_kpi k ON k.hotel_id = r.hotel_id AND k.night_of_stay = r.stay_night"""
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str, statement: str = CANCELLATION_COST) -> DataFrame:
+    """Answer an SQL statement over the stored tables and views; by default, what cancellations cost each night."""
+    catalog.register_views(spark, _tables(spark, tables_dir))
+    return spark.sql(statement)
 
 
 def report_name(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,12 +129,16 @@ def kpi_report_batch(tables, daily: DataFrame | None = None) -> DataFrame:
 
     Each request is expanded into its nights and equi-joined with the daily KPIs
     on (hotel, night), so the join key spreads even a hot hotel over many tasks
-    and no range join is needed.  Excluded nights are removed per request.
+    and no range join is needed.  Ranges are first clipped to the nights that any stay
+    covers.  Excluded nights are removed per request.
     """
     daily = kpi_daily(tables) if daily is None else daily
-    valid = request_validity(tables.kpi_requests).where(F.col("is_valid"))
-    wanted = valid.select("request_id", "hotel_id", "exclude_dates",
-                          F.explode(F.sequence("start_date", "end_date")).alias("night_of_stay"))
+    stays = tables.reservation_stay_dates
+    clipped = request_validity(tables.kpi_requests).where(F.col("is_valid")).select(
+        "request_id", "hotel_id", "exclude_dates",
+        F.greatest("start_date", stays.agg(F.min("start_date")).scalar()).alias("first"),
+        F.least("end_date", stays.agg(F.max("end_date")).scalar()).alias("last"))
+    wanted = nights.expand(clipped, "night_of_stay", F.col("first"), F.col("last"))
     wanted = wanted.where(~F.coalesce(F.array_contains("exclude_dates", F.col("night_of_stay")),
                                       F.lit(False)))
     return (wanted.join(daily, ["hotel_id", "night_of_stay"])
@@ -142,6 +146,14 @@ def kpi_report_batch(tables, daily: DataFrame | None = None) -> DataFrame:
                     "total_net_revenue", "adr"))
 
 
+def kpi_report_variants(tables) -> DataFrame:
+    """Every valid request as a report of its own, with line positions from its newest night."""
+    newest_first = Window.partitionBy("request_id").orderBy(F.col("night_of_stay").desc())
+    return kpi_report_batch(tables).select(
+        "request_id", F.row_number().over(newest_first).cast("bigint").alias("position"), "hotel_id", "night_of_stay",
+        "occupancy_percentage", "total_net_revenue", "adr")
+
+
 def export_requests(tables, kind: str) -> DataFrame:
     """Valid requests of one export kind with their report name.
 
@@ -170,14 +182,16 @@ def export_reports(tables, kind: str, path: str, report_time: dt.datetime | None
     if kind == "CSV":
         lines = exports.csv_lines(requests, rows)
     else:
-        lines = exports.html_lines(requests, rows, report_time or dt.datetime(2027, 1, 10))
+        lines = exports.html_lines(requests, rows, report_time or dt.datetime.now())
     exports.write_documents(lines, path)
 
 
 def export_report(tables, hotel_id: int, start: dt.date, end: dt.date, exclude_dates, kind: str,
-                  path: str, report_time: dt.datetime | None = None) -> str:
+                  path: str, report_time: dt.datetime | None = None, rows: DataFrame | None = None) -> str:
     """Run one report and write it as CSV or HTML below ``path``; returns the report name.
 
+    ``rows`` are the report's rows where they were computed already.
+
     The document is ``kpi_<hotel>_<yyyy_MM_dd>_to_<yyyy_MM_dd>.<csv|html>``, newest
     night first.
     """
@@ -189,10 +203,11 @@ def export_report(tables, hotel_id: int, start: dt.date, end: dt.date, exclude_d
     request = spark.createDataFrame(
         [(name, hotel_id, start, end, [d for d in (exclude_dates or []) if d is not None])],
         "report_name string, hotel_id int, start_date date, end_date date, exclude_dates array<date>")
-    rows = kpi_report(tables, [hotel_id], start, end, exclude_dates).withColumn("report_name", F.lit(name))
+    rows = kpi_report(tables, [hotel_id], start, end, exclude_dates) if rows is None else rows
+    rows = rows.withColumn("report_name", F.lit(name))
     if kind == "CSV":
         lines = exports.csv_lines(request, rows)
     else:
-        lines = exports.html_lines(request, rows, report_time or dt.datetime(2027, 1, 10))
+        lines = exports.html_lines(request, rows, report_time or dt.datetime.now())
     exports.write_documents(lines, path)
     return name

@@ -43,11 +43,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def register_views(spark: SparkSession, tables) -> list[str]:
     """Temporary views over the stored tables plus ``view_reservations`` and ``view_kpi``."""
     from roomledger.plans import reporting
-    names = []
+    reporting.inventory_views(tables.inventory_rows).typed.createOrReplaceTempView("inventory")
+    names = ["inventory"]
     for name in ("inventory_rows", "reservation_imports", "reservation_stay_dates", "rejected_imports",
                  "kpi_requests"):
         getattr(tables, name).createOrReplaceTempView(name)
         names.append(name)
     reporting.reservation_nights(tables).createOrReplaceTempView("view_reservations")
-    reporting.kpi_daily(tables).createOrReplaceTempView("view_kpi")
+    reporting.kpi_daily(tables).select(
+        "hotel_id", "night_of_stay", "occupancy_percentage", "total_net_revenue", "adr").createOrReplaceTempView("view_kpi")
     return names + ["view_reservations", "view_kpi"]

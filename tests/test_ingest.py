@@ -26,7 +26,7 @@ def _fresh(spark, tables_dir, purpose):
 def test_ledger_matches_standalone_jobs(spark, tables_dir):
     from roomledger.jobs import deliveries
     ledger = {(r.source_filename, r.modified_at): r for r in jobs.ingest_once(spark, tables_dir).collect()}
-    versions = deliveries.append_new_reservations(spark, tables_dir)
+    versions = jobs.append_new_reservations(spark, tables_dir)
     per_file = {(r.source_filename, r.modified_at): r["count"]
                 for r in versions.groupBy("source_filename", "modified_at").count().collect()}
     for key, n in per_file.items():
@@ -38,6 +38,28 @@ def test_ledger_matches_standalone_jobs(spark, tables_dir):
     assert sum(r.rejected for r in ledger.values()) == routes.where(F.col("reject_rows") == 1).count()
 
 
+def test_appends_hold_every_unknown_hash_once(spark, tables_dir):
+    from roomledger.jobs import deliveries
+    tables = HotelTables(spark, tables_dir)
+    delivered = deliveries.content_hash(spark, tables_dir).select("reservation_hash", "stay_hashes").collect()
+    known = {r.reservation_hash for r in tables.reservation_imports.select("reservation_hash").collect()}
+    appended = [r.reservation_hash for r in jobs.append_new_reservations(spark, tables_dir).collect()]
+    assert sorted(appended) == sorted({r.reservation_hash for r in delivered} - known)
+    pair = ["reservation_hash", "stay_date_hash"]
+    known = {tuple(r) for r in tables.reservation_stay_dates.select(*pair).collect()}
+    appended = [tuple(r) for r in jobs.append_new_stays(spark, tables_dir).select(*pair).collect()]
+    assert sorted(appended) == sorted({(r.reservation_hash, s) for r in delivered for s in r.stay_hashes} - known)
+
+
+def test_quarantine_holds_every_reject_once(spark, tables_dir):
+    from roomledger.jobs import deliveries
+    key = ["file_name", "modified_at", "source_pos"]
+    routes = deliveries.route_records(spark, tables_dir).where("reject_rows = 1").select(*key, "invalid_stays")
+    stored = jobs.quarantine_rejected(spark, tables_dir).collect()
+    assert sorted(tuple(r)[:3] for r in stored) == sorted(tuple(r)[:3] for r in routes.collect())
+    assert all((r.error_count > 0) == (r.reject_kind == "full") for r in stored)
+
+
 def test_replay_under_new_names_adds_nothing(spark, tables_dir):
     rows = jobs.ingest_replay_idempotent(spark, tables_dir).collect()
     assert rows and all(r.new_versions == 0 and r.new_stays == 0 for r in rows)
