@@ -4,13 +4,19 @@ Common words mark the spots: each run of them, with the chain of content words t
 follows it, is a signature.  Navigation, lists and markup hold few common words, so
 fingerprints follow the prose.  Two fingerprints are compared by the Jaccard similarity
 of their signatures, unless their lengths alone already bound it below a least value.
+A search for all similar sets first partitions them by length, so that only sets of the
+same or the next partition can be similar, and then by their rarest signatures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.sources.staging import stage
+
 # Common words of English, German, French and Spanish.
 COMMON_WORDS = """
 a an and are as at be by for from has he in is it of on or that the this to was were which with
@@ -72,3 +78,41 @@ def fingerprints(docs: DataFrame, column: str = "text") -> DataFrame:
     """``docs`` with ``signatures`` and ``fingerprint`` of the text in ``column``; a null text is empty."""
     signed = docs.withColumn("signatures", signatures(F.coalesce(column, F.lit(""))))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
+
+
+def length_partition(size: Column, least: float) -> Column:
+    """Partition of a set by its length; sets two partitions apart are less alike than ``least``."""
+    return F.floor(F.log(size) / -math.log(least) + 1e-9)
+
+
+def similar_sets(signed: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """All pairs of signature sets with a likeness of ``least`` (above 0, below 1) or more.
+
+    ``signed`` holds doc_id and signatures, as from :func:`fingerprints`.  Returns the sets
+    (set_id, signatures, copies), where set_id is the smallest doc_id of the ``copies``
+    documents with equal signatures, and the pairs (a, b, likeness) of different sets, a < b.
+    Documents without doc_id take no part; no rows give none.
+
+    Two sets that are alike share one of their first signatures if all are sorted alike.
+    Sorted by how many sets hold them, these are the rarest, so common phrases pair nothing.
+    """
+    sets = stage(signed.where("doc_id IS NOT NULL").groupBy("signatures").agg(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).select("set_id", "signatures", "copies"), "sets")
+    held = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    ranked = held.join(held.groupBy("signature").agg(F.count("*").alias("holders")), "signature").withColumn(
+        "place", F.row_number().over(Window.partitionBy("set_id").orderBy("holders", "signature")))
+    # The small term keeps a product such as 0.8 * 5 from being rounded up past its whole value.
+    rare = ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).select(
+        "set_id", "size", "signature", length_partition(F.col("size"), least).alias("partition"))
+    shorter = rare.select(F.col("set_id").alias("x"), F.col("size").alias("x_size"), "signature",
+                          F.col("partition").alias("home"),
+                          F.explode(F.array("partition", F.col("partition") + 1)).alias("partition"))
+    near = shorter.join(rare, ["signature", "partition"]).where(
+        (F.col("x_size") >= F.col("size") * least - 1e-9) & (F.col("size") >= F.col("x_size") * least - 1e-9)
+        & ((F.col("home") < F.col("partition")) | (F.col("x") < F.col("set_id"))))
+    pairs = near.select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
+    first = sets.select(F.col("set_id").alias("a"), F.col("signatures").alias("of_a"))
+    second = sets.select(F.col("set_id").alias("b"), F.col("signatures").alias("of_b"))
+    compared = pairs.join(first, "a").join(second, "b").select(
+        "a", "b", likeness(F.col("of_a"), F.col("of_b"), least).alias("likeness"))
+    return sets, compared.where(F.col("likeness") >= least)

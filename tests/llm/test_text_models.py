@@ -69,6 +69,21 @@ def test_fingerprints_and_next_documents(corpus, texts):
     assert all(len(some) == 1 for some in prints.values())
 
 
+def test_similar_signature_sets(spark):
+    rng = np.random.default_rng(8)
+    sets = [sorted(set(rng.integers(0, 10**6, size).tolist())) for size in rng.integers(1, 40, 60)]
+    for some in sets[:40]:  # made-up relatives: some signatures dropped, others added, and one that all share
+        sets.append(sorted({*some[int(rng.integers(0, 4)):], *rng.integers(0, 10**6, int(rng.integers(0, 4))).tolist()}))
+    sets = [sorted({*some, 7}) for some in sets] + [[1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 4], []]
+    rows = list(enumerate(sets)) + [(None, [7])]
+    found, pairs = spot_signatures.similar_sets(spark.createDataFrame(rows, "doc_id long, signatures array<long>"), 0.8)
+    ids = {tuple(r.signatures): r.set_id for r in found.collect()}
+    assert ids == {tuple(some): min(k for k, x in enumerate(sets) if x == some) for some in sets}
+    expected = {(a, b) for x, a in ids.items() for y, b in ids.items()
+                if a < b and 10 * len({*x} & {*y}) >= 8 * len({*x} | {*y}) > 0}
+    assert len(expected) > 10 and sorted((r.a, r.b) for r in pairs.collect()) == sorted(expected)
+
+
 def test_quality_network_on_held_out_rows(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{x}.parquet") for x in ("documents", "labels"))
