@@ -172,10 +172,11 @@ def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast final rooms per hotel and future night from pace pickup factors."""
+    """Forecast final rooms per hotel and future night from the hotel's pace curve."""
     from roomledger.plans import models
     t = _t(spark, tables_dir)
-    return models.occupancy_forecast(t.reservation_imports, t.reservation_stay_dates)
+    rooms = inv.hotel_quantities(reporting.inventory_views(t.inventory_rows).active)
+    return models.occupancy_forecast(t.reservation_imports, t.reservation_stay_dates, rooms)
 
 
 def booking_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,13 +75,14 @@ def late_versions(imports: DataFrame) -> DataFrame:
 
 def updated_at_ties(imports: DataFrame) -> DataFrame:
     """Reservations whose newest ``updated_at`` is shared by different versions."""
-    newest = Window.partitionBy(*RES_KEY)
-    tied = (imports.withColumn("_max", F.max("updated_at").over(newest))
-            .where(F.col("updated_at") == F.col("_max"))
-            .groupBy(*RES_KEY).agg(F.count_distinct("reservation_hash").alias("tied_versions"))
-            .where(F.col("tied_versions") > 1))
-    winners = nights.current_versions(imports).select(*RES_KEY, F.col("reservation_hash").alias("winner_hash"))
-    return tied.join(winners, RES_KEY)
+    winner = F.max_by("reservation_hash", F.struct("ingested_at", "reservation_hash"))
+    # Dealt by reservation once, which serves both groupings.
+    by_time = (imports.select(*RES_KEY, "updated_at", "ingested_at", "reservation_hash").repartition(*RES_KEY)
+               .groupBy(*RES_KEY, "updated_at")
+               .agg(F.count_distinct("reservation_hash").alias("tied_versions"), winner.alias("winner_hash")))
+    return (by_time.groupBy(*RES_KEY)
+            .agg(F.max_by(F.struct("tied_versions", "winner_hash"), "updated_at").alias("newest"))
+            .select(*RES_KEY, "newest.*").where("tied_versions > 1"))
 
 
 def lead_time_mix(current: DataFrame) -> DataFrame:
@@ -131,19 +132,22 @@ def version_intervals(imports: DataFrame) -> DataFrame:
 def on_the_books(imports: DataFrame, stays: DataFrame, days_before=PACE_DAYS) -> DataFrame:
     """Rooms on the books per hotel and night as they stood ``d`` days before the night.
 
-    Every stored version carries the interval in which it was in effect; each of
-    its stay nights is checked at the as-of times ``night - d``.  Counting is a
-    grouped distinct count per (hotel, night, d).
+    Every stored version was in effect for an interval.  For each ``d`` that leaves one
+    range of its stay nights ``n`` with ``n - d`` inside the interval, and only that range
+    is expanded.  Counting is a grouped distinct count per (hotel, night, d).
     """
+    def first_midnight(time: str) -> F.Column:
+        return F.to_date(F.col(time) + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND"))
+
     intervals = version_intervals(imports).where(~nights.is_cancelled()).select(
-        *VERSION_KEY, "valid_from", "valid_to")
+        *VERSION_KEY, first_midnight("valid_from").alias("from_day"), first_midnight("valid_to").alias("to_day"))
     segs = (stays.select(*VERSION_KEY, "stay_date_hash", "start_date", "end_date")
             .dropDuplicates([*VERSION_KEY, "stay_date_hash"])
-            .join(intervals, VERSION_KEY))
-    nights_rows = nights.expand(segs).withColumn("days_before", F.explode(F.array(*[F.lit(d) for d in days_before])))
-    as_of = F.col("stay_night").cast("timestamp_ntz") - F.make_dt_interval(days=F.col("days_before"))
-    on_books = nights_rows.where((F.col("valid_from") <= as_of)
-                                 & (F.col("valid_to").isNull() | (as_of < F.col("valid_to"))))
+            .join(intervals, VERSION_KEY)
+            .withColumn("days_before", F.explode(F.array(*[F.lit(d) for d in days_before]))))
+    on_books = nights.expand(
+        segs, start=F.greatest("start_date", F.date_add("from_day", F.col("days_before"))),
+        end=F.least("end_date", F.date_add("to_day", F.col("days_before") - 1)))
     return (on_books.select("hotel_id", "stay_night", "days_before", "reservation_id").distinct()
             .groupBy("hotel_id", "stay_night", F.col("days_before").cast("int").alias("days_before"))
             .agg(F.count("*").alias("rooms_on_books")))
@@ -179,11 +183,16 @@ def revpar(kpis: DataFrame, hotel_rooms: DataFrame) -> DataFrame:
 
 
 def rolling_7_nights(kpis: DataFrame, capacity) -> DataFrame:
-    """Seven-night trailing rooms, revenue and occupancy over each hotel's calendar."""
-    spans = kpis.groupBy("hotel_id").agg(F.min("night_of_stay").alias("a"), F.max("night_of_stay").alias("b"))
-    calendar = spans.select("hotel_id", F.explode(F.sequence("a", "b")).alias("night"))
-    daily = kpis.select("hotel_id", F.col("night_of_stay").alias("night"), "occupied_rooms", "total_net_revenue")
-    filled = calendar.join(daily, ["hotel_id", "night"], "left")
+    """Seven-night trailing rooms, revenue and occupancy over each hotel's calendar.
+
+    A booked night is followed by the empty nights up to the next booked one.
+    """
+    booked = F.col("night_of_stay")
+    following = F.lead(booked).over(Window.partitionBy("hotel_id").orderBy(booked))
+    filled = (kpis.withColumn("_last", F.coalesce(F.date_sub(following, 1), booked))
+              .withColumn("night", F.explode(F.sequence(booked, "_last")))
+              .select("hotel_id", "night", *[F.when(F.col("night") == booked, F.col(c)).alias(c)
+                                             for c in ("occupied_rooms", "total_net_revenue")]))
     trailing = Window.partitionBy("hotel_id").orderBy("night").rowsBetween(-6, 0)
     rooms_7 = F.coalesce(F.sum("occupied_rooms").over(trailing), F.lit(0)).cast("bigint")
     revenue_7 = F.coalesce(F.sum("total_net_revenue").over(trailing), F.lit(0)).cast("decimal(28,2)")
@@ -236,23 +245,25 @@ def reject_reasons(rejected: DataFrame) -> DataFrame:
 
     Stored payloads may hold bare ``NaN`` (written by lenient JSON writers), so
     they are read with ``from_json``, which accepts it, and a row counts as
-    unparseable only when its payload or error list is not JSON at all.  Wrapped
-    stays carry their errors under ``validation_errors`` (or ``errors``).
+    unparseable only when its payload or error list is not JSON at all.  JSON of
+    another shape, such as ``null`` or stays that are no list, holds no errors.
+    Wrapped stays carry their errors under ``validation_errors`` (or ``errors``).
     """
-    options = {"columnNameOfCorruptRecord": "_corrupt_record"}
+    def is_json(text: str) -> F.Column:
+        values = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>")
+        return F.coalesce(F.size(values) == 1, F.lit(False))
+
     named = "array<struct<field_name: string>>"
-    payload = F.from_json("rejected_row", f"struct<stay_dates: array<struct<validation_errors: {named}, "
-                                          f"errors: {named}>>, _corrupt_record: string>", options)
-    errors = F.from_json(F.concat(F.lit('{"e":'), F.col("validation_errors"), F.lit("}")),
-                         f"struct<e: {named}, _corrupt_record: string>", options)
+    payload = F.from_json("rejected_row", "struct<stay_dates: array<string>>")
+    stay = f"struct<validation_errors: {named}, errors: {named}>"
+    errors = F.from_json(F.concat(F.lit('{"e":'), F.col("validation_errors"), F.lit("}")), f"struct<e: {named}>")
     rows = (rejected.withColumn("_row_id", F.monotonically_increasing_id())
             .withColumn("_p", payload).withColumn("_e", errors))
-    ok = (F.col("rejected_row").isNotNull() & F.col("validation_errors").isNotNull()
-          & F.col("_p._corrupt_record").isNull() & F.col("_e._corrupt_record").isNull())
+    ok = is_json("rejected_row") & is_json("validation_errors")
     empty = F.array().cast(named)
-    stay_names = F.flatten(F.transform(F.coalesce(F.col("_p.stay_dates"), F.array().cast(
-        f"array<struct<validation_errors: {named}, errors: {named}>>")),
-        lambda s: F.transform(F.coalesce(s["validation_errors"], s["errors"], empty), lambda e: e["field_name"])))
+    stays = F.transform(F.coalesce("_p.stay_dates", F.array().cast("array<string>")), lambda s: F.from_json(s, stay))
+    stay_names = F.flatten(F.transform(
+        stays, lambda s: F.transform(F.coalesce(s["validation_errors"], s["errors"], empty), lambda e: e["field_name"])))
     header_names = F.transform(F.coalesce(F.col("_e.e"), empty), lambda e: e["field_name"])
     tagged = rows.select(
         "source_filename", "_row_id",

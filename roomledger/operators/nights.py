@@ -51,9 +51,11 @@ def current_versions(imports: DataFrame) -> DataFrame:
 
 def latest_with_versions(imports: DataFrame) -> DataFrame:
     """Current version per reservation plus the number of distinct versions stored."""
-    versions = (imports.groupBy(*RES_KEY)
-                .agg(F.count_distinct("reservation_hash").alias("versions")))
-    return current_versions(imports).join(versions, RES_KEY)
+    newest = F.max_by(F.struct(*[c for c in HEADER_COLUMNS if c not in RES_KEY]),
+                      F.struct("updated_at", "ingested_at", "reservation_hash"))
+    return (imports.groupBy(*RES_KEY)
+            .agg(newest.alias("_newest"), F.count_distinct("reservation_hash").alias("versions"))
+            .select(*RES_KEY, "_newest.*", "versions"))
 
 
 def dedupe_stays(stays: DataFrame) -> DataFrame:

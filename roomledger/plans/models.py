@@ -1,6 +1,7 @@
 """Predictive jobs on the version history: cancellation risk and occupancy forecast.
 
-Both are built from Spark aggregations over the stored tables and, for the
+Neither looks ahead: risk is learned from what a booking's first version said, and
+pickup from nights that have passed.  Both are built from Spark aggregations over the stored tables and, for the
 classifier, Spark ML (logistic regression on a vector of per-reservation
 features).  The "as of" time is the newest ``updated_at`` in the history unless
 given, obtained as a scalar subquery so that nothing is collected.
@@ -16,29 +17,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.operators import analytics, nights
+from roomledger.sources.staging import stage
 
 RES_KEY = ["hotel_id", "reservation_id"]
 NUMERIC_FEATURES = ["lead_days", "stay_nights", "segments", "adults", "children", "net_per_night",
-                    "versions_before_arrival", "arrival_month", "arrival_weekday"]
+                    "arrival_month", "arrival_weekday"]
 CATEGORICAL_FEATURES = ["first_status", "source"]
 
 
 def first_version_features(imports: DataFrame, stays: DataFrame) -> DataFrame:
-    """Features of each reservation's first stored version, plus its current outcome."""
+    """Features of each reservation's first version, plus its current outcome.
+
+    Reservations whose first version is cancelled already leave nothing to predict.
+    """
     first = analytics.one_row_per_version(imports)
     order = Window.partitionBy(*RES_KEY).orderBy("updated_at", "ingested_at", "reservation_hash")
-    first = (first.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n"))
+    first = (first.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
+             .where(~nights.is_cancelled()))
     stay_stats = (stays.dropDuplicates([*analytics.VERSION_KEY, "stay_date_hash"])
                   .groupBy(*analytics.VERSION_KEY)
                   .agg(F.count("*").alias("segments"),
                        F.sum("number_of_adults").alias("adults"),
                        F.sum("number_of_children").alias("children"),
                        F.avg("revenue_net_amount").cast("double").alias("net_per_night")))
-    counts = imports.groupBy(*RES_KEY).agg(F.count_distinct("reservation_hash").alias("versions_before_arrival"))
     current = nights.current_versions(imports).select(
         *RES_KEY, nights.is_cancelled().cast("double").alias("label"),
         F.col("status").alias("current_status"), F.col("arrival_date").alias("current_arrival"))
-    return (first.join(stay_stats, analytics.VERSION_KEY, "left").join(counts, RES_KEY).join(current, RES_KEY)
+    return (first.join(stay_stats, analytics.VERSION_KEY, "left").join(current, RES_KEY)
             .select(*RES_KEY, "label", "current_status", "current_arrival",
                     F.datediff("arrival_date", F.to_date("created_at")).cast("double").alias("lead_days"),
                     F.datediff("departure_date", "arrival_date").cast("double").alias("stay_nights"),
@@ -46,7 +51,6 @@ def first_version_features(imports: DataFrame, stays: DataFrame) -> DataFrame:
                     F.coalesce("adults", F.lit(0)).cast("double").alias("adults"),
                     F.coalesce("children", F.lit(0)).cast("double").alias("children"),
                     F.coalesce("net_per_night", F.lit(0.0)).alias("net_per_night"),
-                    F.col("versions_before_arrival").cast("double"),
                     F.month("arrival_date").cast("double").alias("arrival_month"),
                     F.dayofweek("arrival_date").cast("double").alias("arrival_weekday"),
                     F.col("status").alias("first_status"),
@@ -74,7 +78,7 @@ def split_known_open(features: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
 def cancellation_risk(imports: DataFrame, stays: DataFrame, as_of=None) -> DataFrame:
     """Train on reservations already past arrival; score open (not cancelled, future) bookings."""
     as_of = imports.agg(F.max("updated_at")).scalar() if as_of is None else F.lit(as_of)
-    features = first_version_features(imports, stays)
+    features = stage(first_version_features(imports, stays), "booking-features")
     known, open_ = split_known_open(features, as_of)
     model = cancellation_pipeline().fit(known)
     scored = model.transform(open_)
@@ -84,36 +88,39 @@ def cancellation_risk(imports: DataFrame, stays: DataFrame, as_of=None) -> DataF
 
 # --- occupancy forecast from pace curves ---------------------------------------------
 
-def occupancy_forecast(imports: DataFrame, stays: DataFrame, as_of=None,
+def occupancy_forecast(imports: DataFrame, stays: DataFrame, hotel_rooms: DataFrame, as_of=None,
                        days_before=analytics.PACE_DAYS) -> DataFrame:
-    """Forecast final occupied rooms per hotel and future night from pace pickup factors.
-
-    From past nights, each hotel's pickup factor at ``d`` days out is the ratio
-    of final rooms (on the books on the night itself) to rooms on the books ``d``
-    days before, summed over its past nights.  A future night ``n`` is forecast as
-    its rooms on the books at the as-of time times the factor of the nearest
-    pace point at or below its days ahead.
+    """Forecast occupied rooms per hotel and future night from its pace curve.
+
+    A hotel's pickup at ``d`` days out is the mean number of rooms it gained between
+    ``d`` days before a night and the night itself, over all nights from its first to the
+    as-of time, those that had nothing booked yet included.  A future night is forecast as
+    its rooms on the books plus the pickup of the pace point closest to its days ahead, not
+    below 0 nor above the hotel's rooms (``hotel_rooms``: hotel_id, rooms).  Every hotel
+    with bookings or rooms gets every night up to the last one that any hotel has booked.
     """
     as_of_col = imports.agg(F.max("updated_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
-    pace = analytics.on_the_books(imports, stays, days_before)
-    final = pace.where(F.col("days_before") == 0).select("hotel_id", "stay_night", F.col("rooms_on_books").alias("final"))
-    past = pace.where(F.col("stay_night") < F.to_date(as_of_col)).join(final, ["hotel_id", "stay_night"], "left")
-    factors = (past.groupBy("hotel_id", "days_before")
-               .agg(F.sum(F.coalesce("final", F.lit(0))).alias("_final"), F.sum("rooms_on_books").alias("_otb"))
-               .withColumn("pickup_factor", F.when(F.col("_otb") > 0, F.col("_final") / F.col("_otb")))
-               .select("hotel_id", "days_before", "pickup_factor"))
-    now = _on_books_at(imports, stays, as_of_col)
-    ahead = F.datediff(F.col("stay_night"), F.to_date(as_of_col))
-    bucket = None
-    for d in sorted(days_before):
-        bucket = F.when(ahead >= d, F.lit(d)) if bucket is None else F.when(ahead >= d, F.lit(d)).otherwise(bucket)
-    future = (now.where(ahead >= 0).withColumn("days_ahead", ahead.cast("int"))
-              .withColumn("days_before", bucket.cast("int")))
-    return (future.join(factors, ["hotel_id", "days_before"], "left")
-            .select("hotel_id", "stay_night", "days_ahead", "rooms_on_books",
-                    F.coalesce("pickup_factor", F.lit(1.0)).alias("pickup_factor"),
-                    F.round(F.col("rooms_on_books") * F.coalesce("pickup_factor", F.lit(1.0)), 2)
-                    .alias("forecast_rooms")))
+    today = F.to_date(as_of_col)
+    pace = (analytics.on_the_books(imports, stays, sorted({0, *days_before}))
+            .where(F.col("stay_night") < today).groupBy("hotel_id")
+            .agg(F.datediff(today, F.min("stay_night")).alias("past_nights"),
+                 *[F.sum(F.when(F.col("days_before") == d, F.col("rooms_on_books")).otherwise(0)).alias(f"rooms_{d}")
+                   for d in {0, *days_before}]))
+    now = stage(_on_books_at(imports, stays, as_of_col).where(F.col("stay_night") >= today), "on-the-books")
+    hotels = (hotel_rooms.select("hotel_id", "rooms").join(pace, "hotel_id", "full")
+              .join(now.select("hotel_id").distinct(), "hotel_id", "full"))
+    last = now.agg(F.max("stay_night")).scalar()
+    calendar = hotels.where(last.isNotNull()).withColumn("stay_night", F.explode(F.sequence(today, last)))
+    ahead = F.datediff("stay_night", today)
+    closest = F.array_min(F.array(*[F.struct(F.abs(ahead - d).alias("off"), F.lit(d).alias("days_before"),
+                                             ((F.col("rooms_0") - F.col(f"rooms_{d}")) / F.col("past_nights"))
+                                             .alias("pickup")) for d in days_before]))
+    forecast = F.greatest(F.lit(0.0), F.col("rooms_on_books") + F.col("pickup"))
+    return (calendar.join(now, ["hotel_id", "stay_night"], "left")
+            .select("hotel_id", "stay_night", ahead.alias("days_ahead"), "rooms",
+                    F.coalesce("rooms_on_books", F.lit(0)).alias("rooms_on_books"),
+                    F.coalesce(closest["pickup"], F.lit(0.0)).alias("pickup"))
+            .withColumn("forecast_rooms", F.round(F.least(forecast, F.col("rooms")), 2)))
 
 
 def _on_books_at(imports: DataFrame, stays: DataFrame, as_of) -> DataFrame:
