@@ -23,17 +23,21 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "roomledger",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = None, app_name: str = "roomledger",
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults.
 
+    The master and the number of shuffle partitions are left to the cluster unless given.
     ``checkpoint_dir`` is only applied when the cluster has not named a shared
     checkpoint folder already.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -38,20 +38,20 @@ def envelopes(files: DataFrame) -> DataFrame:
     """Per file: the record texts of its ``data`` list, or why there are none.
 
     ``failure`` is ``unreadable`` when the body is not JSON, ``no_data`` when it
-    is JSON but not an object with a ``data`` array, else null.
+    is JSON but not an object with a ``data`` array, else null.  The body is parsed
+    once: what a generator yields isn't computed again for each column that reads it.
     """
     options = {"columnNameOfCorruptRecord": _CORRUPT}
-    env = F.from_json(F.col("body"), _ENVELOPE, options)
-    loose = F.from_json(F.col("body"), _ANY_OBJECT, options)
-    broken = env.getField(_CORRUPT).isNotNull() | env.isNull()
+    parsed = files.select(*FILE_KEY, "file_size", "body",
+                          F.explode(F.array(F.from_json("body", _ENVELOPE, options))).alias("_env"))
+    broken = F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()
     unreadable = (F.col("body").isNull()
                   | ~F.ltrim(F.col("body")).startswith("{")
-                  | loose.getField(_CORRUPT).isNotNull())
-    failure = (F.when(broken & unreadable, F.lit("unreadable"))
-               .when(broken | env.getField("data").isNull(), F.lit("no_data")))
-    return (files.withColumn("_env", env)
-            .select(*FILE_KEY, "file_size", failure.alias("failure"),
-                    F.when(failure.isNull(), F.col("_env.data")).alias("items")))
+                  | F.from_json("body", _ANY_OBJECT, options).getField(_CORRUPT).isNotNull())
+    failure = (F.when(broken, F.when(unreadable, F.lit("unreadable")).otherwise(F.lit("no_data")))
+               .when(F.col("_env.data").isNull(), F.lit("no_data")))
+    return (parsed.withColumn("failure", failure)
+            .select(*FILE_KEY, "file_size", "failure", F.when(F.col("failure").isNull(), F.col("_env.data")).alias("items")))
 
 
 def records(files: DataFrame, spread: bool = True) -> DataFrame:

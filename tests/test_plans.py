@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
+from roomledger.operators import analytics, nights
 from roomledger.plans import reporting
+from roomledger.sources import reservation_json
 from roomledger.sources.tables import HotelTables
 
 
@@ -39,3 +41,14 @@ def test_nights_plan_scans_only_needed_columns(spark):
     for line in stay_scans:
         schema = line.split("ReadSchema:")[1]
         assert "room_type_name" not in schema and "fnb_gross_amount" not in schema
+
+
+def test_each_delivery_is_parsed_once(spark):
+    records = reservation_json.records(_tables(spark).reservation_files)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_version_reports_scan_the_history_once(spark):
+    imports = _tables(spark).reservation_imports
+    for report in (nights.latest_with_versions(imports), analytics.updated_at_ties(imports)):
+        assert _plan(report).count("FileScan parquet") == 1
