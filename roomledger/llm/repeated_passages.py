@@ -32,21 +32,22 @@ ANCHORS_PER_SHARD = 100_000
 FLUSH_WINDOWS = 1_000_000
 
 
-def windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[th.Words, np.ndarray, np.ndarray]:
-    """(words, word numbers where windows start, hash of each window's anchor)."""
+def windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[th.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, word numbers where windows start, and where their anchors do, hashes of the anchors)."""
     found = th.words(data, offsets)
     at = th.starts_within_texts(found, window)
     size = min(ANCHOR, window)
     runs = th.sequences(found.hashes, size)
-    anchors = runs[th.leftmost_smallest(runs, window - size + 1)[at]] if len(at) else runs[:0]
-    return found, at, anchors
+    places = th.leftmost_smallest(runs, window - size + 1)[at] if len(at) else at
+    return found, at, places, runs[places]
 
 
 def _anchors(window: int) -> Callable:
     def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, offsets in th.slices(batch["text"]):
-            _, _, anchors = windows(data, offsets, window)
-            yield anchors[np.r_[True, anchors[1:] != anchors[:-1]]] if len(anchors) else anchors
+            _, _, places, anchors = windows(data, offsets, window)
+            # Windows around one anchor count once; an equal anchor elsewhere is a repeat.
+            yield anchors[np.r_[True, places[1:] != places[:-1]]] if len(anchors) else anchors
     return run
 
 
@@ -86,7 +87,7 @@ def _open_windows(window: int, repeats: Repeats, shards: int, bins: int) -> Call
         for batch in batches:
             ids = batch["doc_id"].to_numpy().astype(np.int64)
             for row, data, offsets in th.slices(batch["text"]):
-                found, at, anchors = windows(data, offsets, window)
+                found, at, _, anchors = windows(data, offsets, window)
                 keep = repeats.may_repeat(anchors)
                 at, anchors = at[keep], anchors[keep]
                 text = np.repeat(np.arange(len(offsets) - 1), found.counts)[at]

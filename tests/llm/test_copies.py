@@ -63,6 +63,18 @@ def test_repeated_passages(corpus, texts):
         assert row.text == " ".join(word for at, word in enumerate(mine) if at not in gone)
 
 
+def test_neighbouring_copies_with_one_anchor(spark):
+    short, phrase = " ".join(f"w{k}" for k in range(13)), "again and again " * 40
+    rows = list(enumerate([short, short, phrase, phrase, "other words " + short, short + " end"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    removed = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs, window=13).collect()}
+    assert removed == {0: 0, 1: 13, 2: 0, 3: 120, 4: 13, 5: 13}
+    for first in (0, 2):
+        pair = docs.where(f"doc_id IN ({first}, {first + 1})")
+        assert [r.n_removed for r in remove_repeated_passages(pair).orderBy("doc_id").collect()] == [
+            0, removed[first + 1]]
+
+
 def test_duplicate_strings(corpus, texts):
     raw = {k: text.encode() for k, text in texts.items()}
     times = Counter(text[at:at + 400] for text in raw.values() for at in range(len(text) - 399))
