@@ -8,7 +8,8 @@ repeated if its anchor is.
    overestimates how often each window occurs.
 2. A second pass takes the windows estimated repeated.  Each task settles
    repeats among its own documents and ships one owner per window, the smallest
-   doc_id, to the shard of the anchor, where the exact smallest doc_id is found.
+   doc_id, to the shard of the window's hash, where the exact smallest doc_id is found.
+   So a frequent anchor amid different text spreads over all shards.
 3. Words covered by windows of a smaller document are cut out of the texts.
 """
 
@@ -63,14 +64,14 @@ def smallest_owner(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _open_windows(window: int, repeats: Repeats, shards: int, bins: int) -> Callable:
     """Rows of a shard: windows in search of a smaller owner. Rows of a bin (below 0): settled spans."""
     def ship(parts: list[tuple]) -> Iterator[tuple]:
-        hashes, anchors, docs, starts = map(np.concatenate, zip(*parts))
+        hashes, docs, starts = map(np.concatenate, zip(*parts))
         if not len(hashes):
             return
         beaten = docs > smallest_owner(hashes, docs)
         for where, *spans in packed(docs[beaten], starts[beaten], starts[beaten] + window, bins):
             yield -1 - where, b"", *spans
-        hashes, anchors, docs, starts = (x[~beaten] for x in (hashes, anchors, docs, starts))
-        shard = (anchors % np.uint64(shards)).astype(np.int64)
+        hashes, docs, starts = (x[~beaten] for x in (hashes, docs, starts))
+        shard = (hashes % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
             yield int(shard[part[0]]), hashes[part].tobytes(), docs[part].tobytes(), starts[part].tobytes(), b""
@@ -89,10 +90,9 @@ def _open_windows(window: int, repeats: Repeats, shards: int, bins: int) -> Call
             for row, data, offsets in th.slices(batch["text"]):
                 found, at, _, anchors = windows(data, offsets, window)
                 keep = repeats.may_repeat(anchors)
-                at, anchors = at[keep], anchors[keep]
+                at = at[keep]
                 text = np.repeat(np.arange(len(offsets) - 1), found.counts)[at]
-                parts.append((th.sequences(found.hashes, window)[at], anchors, ids[row + text],
-                              at - found.text_first[text]))
+                parts.append((th.sequences(found.hashes, window)[at], ids[row + text], at - found.text_first[text]))
                 size += len(at)
                 if size >= FLUSH_WINDOWS:
                     yield from rows(parts)

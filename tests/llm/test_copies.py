@@ -5,11 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from roomledger.llm.boilerplate_lines import remove_boilerplate
 from roomledger.llm.components import components
 from roomledger.llm.near_copies import near_copies
-from roomledger.llm.repeated_passages import remove_repeated_passages
+from roomledger.llm.repeated_passages import _open_windows, remove_repeated_passages
 from roomledger.llm.suffix_duplicates import remove_duplicate_strings
 from roomledger.llm.vector_copies import vector_copies
 
@@ -75,6 +76,18 @@ def test_neighbouring_copies_with_one_anchor(spark):
             0, removed[first + 1]]
 
 
+def test_windows_around_a_frequent_phrase_spread_over_shards():
+    class MostFrequent:
+        def may_repeat(self, anchors):
+            values, counts = np.unique(anchors, return_counts=True)
+            return anchors == values[counts.argmax()]
+    texts = [" ".join([f"a{k}x{n}" for n in range(9)] + ["the same six words each time"] + [f"b{k}x{n}" for n in range(9)])
+             for k in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": texts})
+    shards = [x for part in _open_windows(13, MostFrequent(), 8, 1)(iter([batch])) for x in part["shard"].to_pylist()]
+    assert sorted(shards) == list(range(8))
+
+
 def test_duplicate_strings(corpus, texts):
     raw = {k: text.encode() for k, text in texts.items()}
     times = Counter(text[at:at + 400] for text in raw.values() for at in range(len(text) - 399))
