@@ -8,6 +8,8 @@ fall below true counts, so a hash that is repeated is always reported.
 The merged bits take ``DEPTH * cells / 8`` bytes at any size of the input (32 MiB
 by default), which bounds the broadcast.  With many more hashes than cells more
 single hashes are reported too: later exact steps get more to do, none is lost.
+
+On request the same pass finds the most frequent hashes, from a sample of all occurrences.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ CELLS = 2**27
 SEGMENT = 2**16
 # Stands for a segment in rows that carry the bytes of text a task has read.
 SIZES = -1
+# Rows with sampled hashes stand below that, in so many groups.
+SAMPLE_GROUPS = 64
+# How often a hash that counts as frequent is sampled, on average; half of that is enough.
+SAMPLED = 128
 # Hashes that a task gathers before it ships their counts.
 FLUSH = 3_000_000
 
@@ -32,9 +38,22 @@ def cells_of(hashes: np.ndarray, row: int, cells: int) -> np.ndarray:
     return (half & np.uint64(cells - 1)).astype(np.int64)
 
 
-def _counts(hasher: Callable, cells: int) -> Callable:
+def _counts(hasher: Callable, cells: int, frequent: int) -> Callable:
+    def sample(hashes: np.ndarray) -> pa.RecordBatch:
+        if frequent > SAMPLED:
+            hashes = hashes[np.random.default_rng(len(hashes)).random(len(hashes)) < SAMPLED / frequent]
+        group = (hashes % np.uint64(SAMPLE_GROUPS)).astype(np.int64)
+        filled = np.unique(group)
+        return pa.RecordBatch.from_arrays([
+            pa.array(SIZES - 1 - filled, pa.int32()),
+            pa.array([hashes[group == k].tobytes() for k in filled], pa.binary()),
+            pa.array(np.zeros(len(filled)), pa.int64()),
+        ], names=["segment", "cells", "hashes"])
+
     def ship(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate(gathered)
+        if frequent:
+            yield sample(hashes)
         for row in range(DEPTH):
             at = np.sort(cells_of(hashes, row, cells).astype(np.uint32))
             at = at[np.r_[True, True, at[2:] != at[:-2]][:len(at)]]  # counts stop at two
@@ -66,31 +85,43 @@ def _counts(hasher: Callable, cells: int) -> Callable:
     return run
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    at = np.frombuffer(b"".join(table["cells"].to_pylist()), dtype=np.uint16)
-    bits = np.packbits(np.bincount(at, minlength=SEGMENT) > 1, bitorder="little")
-    return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([bits.tobytes()], pa.binary()),
-                     "hashes": pa.array([sum(table["hashes"].to_pylist())], pa.int64())})
+def _merge(frequent: int) -> Callable:
+    def run(table: pa.Table) -> pa.Table:
+        cells = b"".join(table["cells"].to_pylist())
+        if table["segment"][0].as_py() < SIZES:
+            hashes, counts = np.unique(np.frombuffer(cells, dtype=np.uint64), return_counts=True)
+            bits = hashes[2 * counts >= min(frequent, SAMPLED)]
+        else:
+            at = np.frombuffer(cells, dtype=np.uint16)
+            bits = np.packbits(np.bincount(at, minlength=SEGMENT) > 1, bitorder="little")
+        return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([bits.tobytes()], pa.binary()),
+                         "hashes": pa.array([sum(table["hashes"].to_pylist())], pa.int64())})
+    return run
 
 
 class Repeats:
     """The merged sketch, broadcast to all tasks.
 
     ``hasher`` yields the hashes of a batch, which has a column ``text``.  ``total`` is the
-    number of hashes, ``text_bytes`` the size of the texts.
+    number of hashes, ``text_bytes`` the size of the texts.  ``frequent`` holds the hashes that
+    occur about as often as the argument of that name says, or more; 0 looks for none.
     """
 
-    def __init__(self, df: DataFrame, hasher: Callable, cells: int = CELLS):
-        merged = (df.mapInArrow(_counts(hasher, cells), "segment int, cells binary, hashes long")
-                  .groupBy("segment").applyInArrow(_merge, "segment int, bits binary, hashes long"))
+    def __init__(self, df: DataFrame, hasher: Callable, cells: int = CELLS, frequent: int = 0):
+        merged = (df.mapInArrow(_counts(hasher, cells, frequent), "segment int, cells binary, hashes long")
+                  .groupBy("segment").applyInArrow(_merge(frequent), "segment int, bits binary, hashes long"))
         bits, self.total, self.cells = np.zeros((DEPTH * cells // SEGMENT, SEGMENT // 8), np.uint8), 0, cells
-        self.text_bytes = 0
+        self.text_bytes, often = 0, [np.zeros(0, np.uint64)]
         for segment, part, hashes in merged.toLocalIterator():
             if segment == SIZES:
                 self.text_bytes = hashes
                 continue
+            if segment < SIZES:
+                often.append(np.frombuffer(part, dtype=np.uint64))
+                continue
             bits[segment] = np.frombuffer(part, dtype=np.uint8)
             self.total += hashes
+        self.frequent = np.concatenate(often)
         self.shared = df.sparkSession.sparkContext.broadcast(bits.reshape(DEPTH, -1))
 
     def __getstate__(self) -> dict:

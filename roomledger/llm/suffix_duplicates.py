@@ -9,6 +9,11 @@ compared by their common extension: prefix polynomial hashes tell whether the fi
 n bytes agree, and a binary search finds the largest such n.  Extensions of neighbours
 are verified on the bytes.  In suffix order, the suffixes that share n bytes lie side by
 side, which leaves only the few bytes before the anchor to compare.
+
+A passage that very many documents hold amid different text would send them all to one
+shard.  So the strings of frequent anchors are told apart by their own hashes instead: a
+second sketch leaves those that may be repeated, each task settles repeats among its own
+texts, and one holder of each string goes to the shard of the string's hash.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ GRAM = 32
 # Anchors of all texts for each shard; surroundings take about 600 bytes.
 ANCHORS_PER_SHARD = 50_000
 FLUSH_BYTES = 8_000_000
+# Surroundings from which an anchor counts as frequent; fewer fit a task's memory.
+FREQUENT = 8192
+STRINGS_PER_SHARD = 1_000_000
+FLUSH_STRINGS = 1_000_000
 FIELDS = ("docs", "firsts", "ends", "anchors")
 
 
@@ -55,6 +64,32 @@ def _anchors(length: int) -> Callable:
     return run
 
 
+def _strings(length: int, frequent: np.ndarray) -> Callable:
+    def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, offsets in th.slices(batch["text"]):
+            grams, _, low, high = surroundings(data, offsets, length)
+            often = np.isin(grams, frequent)
+            if often.any():
+                yield strings_between(data, low[often], high[often], length)[0]
+    return run
+
+
+def strings_between(data: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, start) of the strings of ``length`` bytes that start from ``low`` to ``high``."""
+    sizes = high - low + 1
+    start = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return th.span_hashes(th.prefix_hashes(data), start, start + length), start
+
+
+def one_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(whether a key is repeated, the first place of each key)."""
+    order = np.argsort(keys, kind="stable")
+    new = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(keys)]
+    repeated = np.ones(len(keys), dtype=bool)
+    repeated[order] = ~(new & np.r_[new[1:], True][:len(keys)])
+    return repeated, np.sort(order[new])
+
+
 def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """The largest n up to ``most`` for which the n bytes at a and at b have equal hashes."""
     _, down = th._power_tables(len(prefix))
@@ -143,21 +178,30 @@ def repeated_strings(data: np.ndarray, first: np.ndarray, end: np.ndarray, ancho
     return np.concatenate(found_in), np.concatenate(found_at)
 
 
-def _ship(length: int, repeats: Repeats, shards: int, bins: int) -> Callable:
-    """Rows of a shard: surroundings to compare. Rows of a bin (below 0): settled spans.
+def _ship(length: int, repeats: Repeats, frequent: np.ndarray, strings: Repeats | None, shards: int,
+          string_shards: int, bins: int) -> Callable:
+    """Rows of a shard: surroundings to compare, or from ``shards`` on strings of frequent anchors.
 
-    Equal surroundings in one task settle each other, and one of them goes to the shard.
+    Rows of a bin (below 0): settled spans.  Equal surroundings or strings in one task settle
+    each other, and one of them goes to the shard.
     """
+    def string_rows(parts: list[tuple]) -> Iterator[tuple]:
+        hashes, docs, starts = map(np.concatenate, zip(*parts))
+        repeated, kept = one_of_each(hashes)
+        for where, *spans in packed(docs[repeated], starts[repeated], starts[repeated] + length, bins):
+            yield -1 - where, *spans, b"", b""
+        shard = (hashes[kept] % np.uint64(string_shards)).astype(np.int64)
+        by = np.argsort(shard, kind="stable")
+        for part in np.split(by, np.flatnonzero(np.diff(shard[by])) + 1):
+            at = kept[part]
+            yield (shards + int(shard[part[0]]), docs[at].tobytes(), starts[at].tobytes(), b"", hashes[at].tobytes(), b"")
+
     def rows(parts: list[tuple]) -> Iterator[tuple]:
         grams, keys, docs, firsts, ends, anchors, starts = map(np.concatenate, zip(*[p[:-1] for p in parts]))
         data = np.concatenate([p[-1] for p in parts])
-        order = np.argsort(keys, kind="stable")
-        new = np.r_[True, keys[order][1:] != keys[order][:-1]]
-        alone = np.zeros(len(keys), dtype=bool)
-        alone[order] = new & np.r_[new[1:], True]
-        for where, *spans in packed(docs[~alone], firsts[~alone], ends[~alone], bins):
+        repeated, kept = one_of_each(keys)
+        for where, *spans in packed(docs[repeated], firsts[repeated], ends[repeated], bins):
             yield -1 - where, *spans, b"", b""
-        kept = np.sort(order[new])
         shard = (grams[kept] % np.uint64(shards)).astype(np.int64)
         by = np.argsort(shard, kind="stable")
         for part in np.split(by, np.flatnonzero(np.diff(shard[by])) + 1):
@@ -166,18 +210,30 @@ def _ship(length: int, repeats: Repeats, shards: int, bins: int) -> Callable:
                    th.gather(data, starts[at], (ends - firsts)[at]).tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        parts, size, string_parts, n_strings = [], 0, [], 0
 
-        def flush() -> pa.RecordBatch:
+        def flush(made: Iterator[tuple]) -> pa.RecordBatch:
             kinds = [pa.int64(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays(
-                [pa.array(x, k) for x, k in zip(zip(*rows(parts)), kinds)], names=["shard", *FIELDS, "bytes"])
+                [pa.array(x, k) for x, k in zip(zip(*made), kinds)], names=["shard", *FIELDS, "bytes"])
 
         for batch in batches:
             ids = batch["doc_id"].to_numpy().astype(np.int64)
             for row, data, offsets in th.slices(batch["text"]):
                 grams, anchor, low, high = surroundings(data, offsets, length)
                 keep = repeats.may_repeat(grams)
+                often = keep & np.isin(grams, frequent)
+                if often.any():
+                    hashes, at = strings_between(data, low[often], high[often], length)
+                    some = strings.may_repeat(hashes)
+                    hashes, at = hashes[some], at[some]
+                    text = np.searchsorted(offsets, at, side="right") - 1
+                    string_parts.append((hashes, ids[row + text], at - offsets[text]))
+                    n_strings += len(at)
+                    if n_strings >= FLUSH_STRINGS:
+                        yield flush(string_rows(string_parts))
+                        string_parts, n_strings = [], 0
+                    keep &= ~often
                 grams, anchor, low, end = grams[keep], anchor[keep], low[keep], high[keep] + length
                 if not len(grams):
                     continue
@@ -188,19 +244,25 @@ def _ship(length: int, repeats: Repeats, shards: int, bins: int) -> Callable:
                               size + np.cumsum(sizes) - sizes, th.gather(data, low, sizes)))
                 size += int(sizes.sum())
                 if size >= FLUSH_BYTES:
-                    yield flush()
+                    yield flush(rows(parts))
                     parts, size = [], 0
         if parts:
-            yield flush()
+            yield flush(rows(parts))
+        if n_strings:
+            yield flush(string_rows(string_parts))
     return run
 
 
-def _settle(length: int, bins: int) -> Callable:
+def _settle(length: int, shards: int, bins: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         if shard < 0:
             spans = merge_runs(*unpacked(table))
             return span_table([(-1 - shard, *(x.tobytes() for x in spans))])
+        if shard >= shards:
+            docs, starts, hashes = unpacked(table, ("docs", "firsts", "anchors"))
+            repeated, _ = one_of_each(hashes)
+            return span_table(list(packed(docs[repeated], starts[repeated], starts[repeated] + length, bins)))
         docs, firsts, ends, anchors = unpacked(table, FIELDS)
         data = np.frombuffer(b"".join(table["bytes"].to_pylist()), dtype=np.uint8)
         stop = np.cumsum(ends - firsts)
@@ -235,10 +297,13 @@ def remove_duplicate_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     texts have no bytes.  Rows without doc_id are left out; doc_id is unique; no rows give none.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    repeats = Repeats(texts, _anchors(length))
+    repeats = Repeats(texts, _anchors(length), frequent=FREQUENT)
+    frequent = repeats.frequent
+    strings = Repeats(texts, _strings(length, frequent)) if len(frequent) else None
     shards, bins = 1 + repeats.total // ANCHORS_PER_SHARD, 1 + repeats.text_bytes // BIN_BYTES
-    spans = (texts.mapInArrow(_ship(length, repeats, shards, bins),
+    string_shards = 1 + strings.total // STRINGS_PER_SHARD if strings else 1
+    spans = (texts.mapInArrow(_ship(length, repeats, frequent, strings, shards, string_shards, bins),
                               "shard long, docs binary, firsts binary, ends binary, anchors binary, bytes binary")
-             .groupBy(F.col("shard")).applyInArrow(_settle(length, bins), SPAN_SCHEMA))
+             .groupBy(F.col("shard")).applyInArrow(_settle(length, shards, bins), SPAN_SCHEMA))
     return with_spans(texts, spans, bins, _cut,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -11,6 +11,7 @@ from roomledger.llm.boilerplate_lines import remove_boilerplate
 from roomledger.llm.components import components
 from roomledger.llm.near_copies import near_copies
 from roomledger.llm.repeated_passages import _open_windows, remove_repeated_passages
+from roomledger.llm import suffix_duplicates
 from roomledger.llm.suffix_duplicates import remove_duplicate_strings
 from roomledger.llm.vector_copies import vector_copies
 
@@ -102,6 +103,30 @@ def test_duplicate_strings(corpus, texts):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(mine), int(gone.sum()), spans, kept)
 
 
+def test_duplicate_strings_of_frequent_anchors(corpus, texts, monkeypatch):
+    monkeypatch.setattr(suffix_duplicates, "FREQUENT", 2)
+    test_duplicate_strings(corpus, texts)
+
+
+def test_passage_amid_different_text_does_not_gather_in_one_task(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage = letters(500)
+    texts = {k: letters(450) + passage + letters(450) for k in range(300)}
+    settle = suffix_duplicates._settle
+
+    def bounded(*args):
+        run = settle(*args)
+
+        def checked(table):
+            assert table.nbytes < 80_000
+            return run(table)
+        return checked
+    monkeypatch.setattr(suffix_duplicates, "_settle", bounded)
+    monkeypatch.setattr(suffix_duplicates, "FREQUENT", 150, raising=False)
+    test_duplicate_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4), texts)
+
+
 def test_boilerplate_stays_in_its_first_document(corpus, texts):
     rows = remove_boilerplate(corpus, min_sites=8).collect()
     holding = [r.doc_id for r in rows if "all rights reserved here" in (r.text or "")]
