@@ -4,6 +4,7 @@ Common words mark the spots: each run of them, with the chain of content words t
 follows it, is a signature.  Navigation, lists and markup hold few common words, so
 fingerprints follow the prose.  Two fingerprints are compared by the Jaccard similarity
 of their signatures, unless their lengths alone already bound it below a least value.
+Texts with few spots are described by their words, and so is any text compared with one.
 A search for all similar sets first partitions them by length, so that only sets of the
 same or the next partition can be similar, and then by their rarest signatures.
 """
@@ -11,6 +12,7 @@ same or the next partition can be similar, and then by their rarest signatures.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,15 +32,37 @@ LEAST_SPOTS = 4
 RANGES = 16384
 
 
-def signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text, as hashes."""
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def plain_words(text: Column) -> Column:
+    """The lower-case words of a text, with a space before and after each."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+
+
+def hashed(parts: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
+
+
+def word_signatures(text: Column, plain: Column | None = None) -> Column:
+    """The sorted distinct words of a text, as hashes; a text without words is its own."""
+    words = F.filter(F.split(plain_words(text) if plain is None else plain, " "), lambda word: word != "")
+    return once(words, lambda words: hashed(F.when(F.size(words) > 0, words).otherwise(F.array(text))))
+
+
+def described(text: Column) -> Column:
+    """(signatures, by_words): the sorted distinct signatures of a text, as hashes, and whether they are its words."""
     common = "|".join(sorted(set(COMMON_WORDS)))
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(plain, f"(?: (?:{common})(?= ))++", " #")
-    spots = F.regexp_extract_all(marked, F.lit(r"#(?= ([^ ]+ (?:# )?[^ ]+) )"), F.lit(1))
-    words = F.filter(F.split(plain, " "), lambda word: word != "")
-    chosen = F.when(F.size(spots) >= LEAST_SPOTS, spots).when(F.size(words) > 0, words).otherwise(F.array(text))
-    return F.array_sort(F.array_distinct(F.transform(chosen, lambda spot: F.xxhash64(spot))))
+
+    def choose(plain: Column) -> Column:
+        marked = F.regexp_replace(plain, f"(?: (?:{common})(?= ))++", " #")
+        spots = F.regexp_extract_all(marked, F.lit(r"#(?= ([^ ]+ (?:# )?[^ ]+) )"), F.lit(1))
+        return once(spots, lambda spots: F.struct(
+            F.when(F.size(spots) >= LEAST_SPOTS, hashed(spots)).otherwise(word_signatures(text, plain)).alias("signatures"),
+            (F.size(spots) < LEAST_SPOTS).alias("by_words")))
+    return once(plain_words(text), choose)
 
 
 def fingerprint(signed: Column) -> Column:
@@ -53,6 +77,13 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(shorter < least * longer, F.lit(0.0)).otherwise(common / (shorter + longer - common))
 
 
+def text_likeness(a: Column, b: Column) -> Column:
+    """Likeness of two described texts (text, signatures, by_words): by words if either has few spots."""
+    def signed(one: Column, other: Column) -> Column:
+        return F.when(other["by_words"] & ~one["by_words"], word_signatures(one["text"])).otherwise(one["signatures"])
+    return once(F.struct(signed(a, b).alias("a"), signed(b, a).alias("b")), lambda both: likeness(both["a"], both["b"]))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``next``: the row of the next document by descending doc_id.
 
@@ -75,8 +106,9 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame, column: str = "text") -> DataFrame:
-    """``docs`` with ``signatures`` and ``fingerprint`` of the text in ``column``; a null text is empty."""
-    signed = docs.withColumn("signatures", signatures(F.coalesce(column, F.lit(""))))
+    """``docs`` with ``signatures``, ``by_words`` and ``fingerprint`` of the text in ``column``; a null text is empty."""
+    signed = docs.select("*", described(F.coalesce(column, F.lit(""))).alias("described")).select(
+        *docs.columns, "described.*")
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomledger.llm import packing, quality_model, spot_signatures
+from roomledger.llm import packing, quality_model, queries, spot_signatures
 from roomledger.llm.license_scan import scan_licenses
 from roomledger.llm.subwords import encode_and_decode
 
@@ -69,6 +69,18 @@ def test_fingerprints_and_next_documents(corpus, texts):
     assert all(len(some) == 1 for some in prints.values())
 
 
+def test_texts_with_few_spots_are_compared_by_words(spark, tmp_path):
+    more = "the red fox saw a blue bird and the green frog met an old wolf"
+    fewer = "the red fox saw a blue bird and the green frog met old wolf"
+    spark.createDataFrame([(2, more), (1, fewer)], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.fingerprints_after_edit(spark, str(tmp_path)).collect()}
+    a, b = set(more.split()), set(fewer.split())
+    assert found[2].near_next == found[1].near_next == len(a & b) / len(a | b)
+    edited = set((more[:len(more) - len(more) // 2] + fewer[:len(more) // 2]).split())
+    assert found[2].near_edited == len(a & edited) / len(a | edited)
+
+
 def test_similar_signature_sets(spark):
     rng = np.random.default_rng(8)
     sets = [sorted(set(rng.integers(0, 10**6, size).tolist())) for size in rng.integers(1, 40, 60)]
