@@ -91,14 +91,18 @@ def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((prefix[end] - prefix[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IDENTITY) -> Words:
-    """White-space separated words; no word crosses from one text to the next."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of every white-space separated word; no word crosses from one text to the next."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.logical_not(SPACE[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
-    start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | edge)), np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+
+
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IDENTITY) -> Words:
+    """The words of :func:`word_spans` with their hashes."""
+    start, end = word_spans(data, offsets)
     return Words(start, end, span_hashes(prefix_hashes(data, letters), start, end),
                  np.searchsorted(start, offsets))
 
