@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import (boilerplate_lines, license_scan, near_copies, packing, quality_model, repeated_passages,
-                            spot_signatures, subwords, suffix_duplicates, vector_copies)
+from roomledger.llm import (boilerplate_lines, license_scan, near_copies, packing, quality_model, ranked_search,
+                            repeated_passages, spot_signatures, subwords, suffix_duplicates, vector_copies)
 
 # Documents that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -108,3 +108,8 @@ def fingerprints_after_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return vector_copies.vector_copies(table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best."""
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
