@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm import (boilerplate_lines, license_scan, near_copies, packing, quality_model, ranked_search,
-                            repeated_passages, spot_signatures, subwords, suffix_duplicates, vector_copies)
+from roomledger.llm import (boilerplate_lines, license_scan, main_text, near_copies, packing, quality_model,
+                            ranked_search, repeated_passages, spot_signatures, subwords, suffix_duplicates, vector_copies)
 
 # Documents that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -113,3 +113,9 @@ def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that answer each benchmark item best."""
     return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.main_texts(table(spark, tables_dir, "pages"))
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
