@@ -66,8 +66,9 @@ def template_blocks(pages: DataFrame) -> DataFrame:
     template = (blocks.groupBy("host", "place", "text").agg(F.count_distinct("headline").alias("headlines"))
                 .where(F.col("headlines") >= LEAST_HEADLINES).join(headlines, ["host", "place"])
                 .where(F.col("headlines") >= LEAST_SHARE * F.col("all_headlines")).select("host", "place", "text"))
-    return (blocks.join(template, ["host", "place", "text"]).groupBy("host", "page")
-            .agg(F.collect_set("pos").alias("template")))
+    found = blocks.join(template, ["host", "place", "text"]).groupBy("host", "page")
+    # Written first, so that Spark knows its size: the pages needn't move to meet a small table.
+    return stage(found.agg(F.collect_set("pos").alias("template")), "page-templates")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
