@@ -27,17 +27,21 @@ SLICE = 250_000
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(symbols of the texts, each padded to whole steps; first step of each text)."""
-    repeated = np.zeros(len(data), dtype=bool)
+    """(symbols of the texts, each padded to whole steps; first step of each text).
+
+    Neither repetitions nor filters reach from one text into another: each text begins with
+    as many zeros as a filter can look ahead.
+    """
+    repeated, sizes = np.zeros(len(data), dtype=bool), np.diff(offsets)
+    before = np.minimum(np.arange(len(data)) - np.repeat(offsets[:-1], sizes), 255).astype(np.uint8)
     for lag in range(2, min(MAX_LAG, len(data) - RUN) + 1):
         run = data[lag:] == data[:-lag]
         for shift in (1, 2, 4):  # eight equal bytes in a row
             run = run[shift:] & run[:-shift]
-        repeated[lag + RUN - 1:] |= run
-    sizes = np.diff(offsets)
-    first = np.concatenate([[0], np.cumsum(sizes // STEP + 1)])
+        repeated[lag + RUN - 1:] |= run & (before[lag + RUN - 1:] >= lag + RUN - 1)
+    first = np.concatenate([[0], np.cumsum((sizes + WIDTH - 1) // STEP + 1)])
     out = np.zeros(first[-1] * STEP + WIDTH, dtype=np.uint16)
-    out[np.repeat(first[:-1] * STEP - offsets[:-1], sizes) + np.arange(len(data))] = data + np.uint16(256) * repeated
+    out[np.repeat(first[:-1] * STEP + WIDTH - 1 - offsets[:-1], sizes) + np.arange(len(data))] = data + np.uint16(256) * repeated
     return out, first
 
 
@@ -137,6 +141,7 @@ def _score(model: QualityModel) -> Callable:
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id, text, ...): the probability of label 1.
 
-    The whole text counts.  Null and empty texts are scored as a text of no bytes.
+    The whole text counts and nothing else, so equal texts score alike.  Null and empty texts
+    are scored as a text of no bytes, repeated rows each get their score, no rows give none.
     """
     return docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, score double")

@@ -5,8 +5,8 @@ only the cells it touched.  Merging adds the counts of a segment of cells; what
 is left is one bit per cell, set where the count reached two.  Estimates never
 fall below true counts, so a hash that is repeated is always reported.
 
-The merged bits take ``DEPTH * cells / 8`` bytes at any size of the input (32 MiB
-by default), which bounds the broadcast.  With many more hashes than cells more
+The number of cells follows the size of the texts, up to ``MOST_CELLS``, where the merged
+bits take 32 MiB; that bounds the broadcast.  With many more hashes than cells more
 single hashes are reported too: later exact steps get more to do, none is lost.
 
 On request the same pass finds the most frequent hashes, from a sample of all occurrences.
@@ -19,10 +19,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DEPTH = 2
-CELLS = 2**27
 SEGMENT = 2**16
+MOST_CELLS = 2**27
+CELLS_PER_HASH = 8
 # Stands for a segment in rows that carry the bytes of text a task has read.
 SIZES = -1
 # Rows with sampled hashes stand below that, in so many groups.
@@ -33,6 +35,16 @@ SAMPLED = 128
 FLUSH = 3_000_000
 
 
+def text_size(df: DataFrame) -> int:
+    """Bytes in the column ``text``."""
+    return df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def cells_for(hashes: int) -> int:
+    """Cells for about so many hashes: a power of two."""
+    return min(MOST_CELLS, max(SEGMENT, 1 << (CELLS_PER_HASH * hashes).bit_length()))
+
+
 def cells_of(hashes: np.ndarray, row: int, cells: int) -> np.ndarray:
     half = hashes >> np.uint64(32) if row else hashes & np.uint64(0xFFFFFFFF)
     return (half & np.uint64(cells - 1)).astype(np.int64)
@@ -87,15 +99,16 @@ def _counts(hasher: Callable, cells: int, frequent: int) -> Callable:
 
 def _merge(frequent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        cells = b"".join(table["cells"].to_pylist())
+        cells, total = b"".join(table["cells"].to_pylist()), sum(table["hashes"].to_pylist())
         if table["segment"][0].as_py() < SIZES:
             hashes, counts = np.unique(np.frombuffer(cells, dtype=np.uint64), return_counts=True)
-            bits = hashes[2 * counts >= min(frequent, SAMPLED)]
+            often = 2 * counts >= min(frequent, SAMPLED)
+            bits, total = hashes[often], int(counts[often].sum()) * max(1, frequent // SAMPLED)
         else:
             at = np.frombuffer(cells, dtype=np.uint16)
             bits = np.packbits(np.bincount(at, minlength=SEGMENT) > 1, bitorder="little")
         return pa.table({"segment": table["segment"].slice(0, 1), "bits": pa.array([bits.tobytes()], pa.binary()),
-                         "hashes": pa.array([sum(table["hashes"].to_pylist())], pa.int64())})
+                         "hashes": pa.array([total], pa.int64())})
     return run
 
 
@@ -105,19 +118,21 @@ class Repeats:
     ``hasher`` yields the hashes of a batch, which has a column ``text``.  ``total`` is the
     number of hashes, ``text_bytes`` the size of the texts.  ``frequent`` holds the hashes that
     occur about as often as the argument of that name says, or more; 0 looks for none.
+    ``n_frequent`` estimates how often they occur in all.
     """
 
-    def __init__(self, df: DataFrame, hasher: Callable, cells: int = CELLS, frequent: int = 0):
+    def __init__(self, df: DataFrame, hasher: Callable, cells: int, frequent: int = 0):
         merged = (df.mapInArrow(_counts(hasher, cells, frequent), "segment int, cells binary, hashes long")
                   .groupBy("segment").applyInArrow(_merge(frequent), "segment int, bits binary, hashes long"))
         bits, self.total, self.cells = np.zeros((DEPTH * cells // SEGMENT, SEGMENT // 8), np.uint8), 0, cells
-        self.text_bytes, often = 0, [np.zeros(0, np.uint64)]
+        self.text_bytes, self.n_frequent, often = 0, 0, [np.zeros(0, np.uint64)]
         for segment, part, hashes in merged.toLocalIterator():
             if segment == SIZES:
                 self.text_bytes = hashes
                 continue
             if segment < SIZES:
                 often.append(np.frombuffer(part, dtype=np.uint64))
+                self.n_frequent += hashes
                 continue
             bits[segment] = np.frombuffer(part, dtype=np.uint8)
             self.total += hashes

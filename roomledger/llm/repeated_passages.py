@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm import text_hashing as th
-from roomledger.llm.repeat_sketch import Repeats
+from roomledger.llm.repeat_sketch import Repeats, cells_for, text_size
 from roomledger.llm.spans import (BIN_BYTES, COLUMNS, SPAN_SCHEMA, merge_runs, packed, span_table, unpacked,
                                    with_spans)
 
 ANCHOR = 6
+# About as many bytes of text have one anchor.
+SPACING = 24
 # Anchors of all texts for each shard; the windows of a shard fit a task's memory.
 ANCHORS_PER_SHARD = 100_000
 FLUSH_WINDOWS = 1_000_000
@@ -151,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     repeated rows count as one document and are each returned; no rows give none.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    repeats = Repeats(texts, _anchors(window))
+    repeats = Repeats(texts, _anchors(window), cells_for(text_size(texts) // SPACING))
     shards, bins = 1 + repeats.total // ANCHORS_PER_SHARD, 1 + repeats.text_bytes // BIN_BYTES
     spans = (texts.mapInArrow(_open_windows(window, repeats, shards, bins),
                               "shard long, hashes binary, docs binary, firsts binary, ends binary")

@@ -26,18 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm import text_hashing as th
-from roomledger.llm.repeat_sketch import Repeats
+from roomledger.llm.repeat_sketch import Repeats, cells_for, text_size
+from roomledger.llm.repeated_passages import smallest_owner
 from roomledger.llm.spans import (BIN_BYTES, COLUMNS, SPAN_SCHEMA, merge_runs, packed, span_table, unpacked,
                                    with_spans)
 
 GRAM = 32
-# Anchors of all texts for each shard; surroundings take about 600 bytes.
-ANCHORS_PER_SHARD = 50_000
+# About as many bytes of text have one anchor.
+SPACING = 180
+# Anchors of all texts for each shard.  Surroundings take about 600 bytes, and comparing them up to
+# 50 times as much for a while.
+ANCHORS_PER_SHARD = 8_000
 FLUSH_BYTES = 8_000_000
 # Surroundings from which an anchor counts as frequent; fewer fit a task's memory.
-FREQUENT = 8192
-STRINGS_PER_SHARD = 1_000_000
-FLUSH_STRINGS = 1_000_000
+FREQUENT = 2048
+STRINGS_PER_SHARD = 500_000
+FLUSH_STRINGS = 500_000
 FIELDS = ("docs", "firsts", "ends", "anchors")
 
 
@@ -81,8 +85,14 @@ def strings_between(data: np.ndarray, low: np.ndarray, high: np.ndarray, length:
     return th.span_hashes(th.prefix_hashes(data), start, start + length), start
 
 
-def one_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(whether a key is repeated, the first place of each key)."""
+def settled(keys: np.ndarray, docs: np.ndarray, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(whether an entry is known to go, the entries that stand for their key in other tasks).
+
+    Repeated keys go.  With ``keep_first`` only those go that a smaller doc has as well.
+    """
+    if keep_first:
+        goes = docs > smallest_owner(keys, docs) if len(keys) else np.zeros(0, dtype=bool)
+        return goes, np.flatnonzero(~goes)
     order = np.argsort(keys, kind="stable")
     new = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(keys)]
     repeated = np.ones(len(keys), dtype=bool)
@@ -150,9 +160,12 @@ def verified(data: np.ndarray, a: np.ndarray, b: np.ndarray, common: np.ndarray)
     return out
 
 
-def repeated_strings(data: np.ndarray, first: np.ndarray, end: np.ndarray, anchor: np.ndarray,
-                     length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(surroundings, start) of every string of ``length`` bytes that two surroundings share."""
+def repeated_strings(data: np.ndarray, first: np.ndarray, end: np.ndarray, anchor: np.ndarray, docs: np.ndarray,
+                     length: int, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(surroundings, start) of every string of ``length`` bytes that two surroundings share.
+
+    With ``keep_first`` those of the smallest doc are left out.
+    """
     prefix = th.prefix_hashes(data)
     order = suffix_order(data, prefix, anchor, end)
     first, end, anchor = first[order], end[order], anchor[order]
@@ -168,9 +181,7 @@ def repeated_strings(data: np.ndarray, first: np.ndarray, end: np.ndarray, ancho
             continue
         key = th.mix(th.span_hashes(prefix, anchor[some] - before, anchor[some])
                      + group[some].astype(np.uint64) * th.BASE)
-        by = np.argsort(key)
-        same = key[by][1:] == key[by][:-1]
-        twin = some[by[np.r_[False, same] | np.r_[same, False]]]
+        twin = some[settled(key, docs[order[some]], keep_first)[0]]
         found_in.append(order[twin])
         found_at.append(anchor[twin] - before)
     if not found_in:
@@ -179,7 +190,7 @@ def repeated_strings(data: np.ndarray, first: np.ndarray, end: np.ndarray, ancho
 
 
 def _ship(length: int, repeats: Repeats, frequent: np.ndarray, strings: Repeats | None, shards: int,
-          string_shards: int, bins: int) -> Callable:
+          string_shards: int, bins: int, keep_first: bool) -> Callable:
     """Rows of a shard: surroundings to compare, or from ``shards`` on strings of frequent anchors.
 
     Rows of a bin (below 0): settled spans.  Equal surroundings or strings in one task settle
@@ -187,7 +198,7 @@ def _ship(length: int, repeats: Repeats, frequent: np.ndarray, strings: Repeats
     """
     def string_rows(parts: list[tuple]) -> Iterator[tuple]:
         hashes, docs, starts = map(np.concatenate, zip(*parts))
-        repeated, kept = one_of_each(hashes)
+        repeated, kept = settled(hashes, docs, keep_first)
         for where, *spans in packed(docs[repeated], starts[repeated], starts[repeated] + length, bins):
             yield -1 - where, *spans, b"", b""
         shard = (hashes[kept] % np.uint64(string_shards)).astype(np.int64)
@@ -199,7 +210,7 @@ def _ship(length: int, repeats: Repeats, frequent: np.ndarray, strings: Repeats
     def rows(parts: list[tuple]) -> Iterator[tuple]:
         grams, keys, docs, firsts, ends, anchors, starts = map(np.concatenate, zip(*[p[:-1] for p in parts]))
         data = np.concatenate([p[-1] for p in parts])
-        repeated, kept = one_of_each(keys)
+        repeated, kept = settled(keys, docs, keep_first)
         for where, *spans in packed(docs[repeated], firsts[repeated], ends[repeated], bins):
             yield -1 - where, *spans, b"", b""
         shard = (grams[kept] % np.uint64(shards)).astype(np.int64)
@@ -253,7 +264,7 @@ def _ship(length: int, repeats: Repeats, frequent: np.ndarray, strings: Repeats
     return run
 
 
-def _settle(length: int, shards: int, bins: int) -> Callable:
+def _settle(length: int, shards: int, bins: int, keep_first: bool) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         if shard < 0:
@@ -261,13 +272,13 @@ def _settle(length: int, shards: int, bins: int) -> Callable:
             return span_table([(-1 - shard, *(x.tobytes() for x in spans))])
         if shard >= shards:
             docs, starts, hashes = unpacked(table, ("docs", "firsts", "anchors"))
-            repeated, _ = one_of_each(hashes)
+            repeated, _ = settled(hashes, docs, keep_first)
             return span_table(list(packed(docs[repeated], starts[repeated], starts[repeated] + length, bins)))
         docs, firsts, ends, anchors = unpacked(table, FIELDS)
         data = np.frombuffer(b"".join(table["bytes"].to_pylist()), dtype=np.uint8)
         stop = np.cumsum(ends - firsts)
         start = stop - (ends - firsts)
-        owner, at = repeated_strings(data, start, stop, start + anchors, length)
+        owner, at = repeated_strings(data, start, stop, start + anchors, docs, length, keep_first)
         at = at - start[owner] + firsts[owner]
         return span_table(list(packed(docs[owner], at, at + length, bins)))
     return run
@@ -288,22 +299,24 @@ def _cut(ids: np.ndarray, texts: pa.Array, docs: np.ndarray, first: np.ndarray,
                      "kept": pa.array(kept, pa.binary())})
 
 
-def remove_duplicate_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_duplicate_strings(docs: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text, ...).
 
     A byte of the UTF-8 text goes if it lies in ``length`` bytes that also begin anywhere
-    else, in the same document or another, as the texts were given; all copies go.
+    else, in the same document or another, as the texts were given; all copies go.  With
+    ``keep_first`` it goes only if a document with a smaller doc_id has those bytes, too.
     ``kept`` holds the remaining bytes, ``n_spans`` counts the gaps closed.  Null and empty
     texts have no bytes.  Rows without doc_id are left out; doc_id is unique; no rows give none.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    repeats = Repeats(texts, _anchors(length), frequent=FREQUENT)
+    repeats = Repeats(texts, _anchors(length), cells_for(text_size(texts) // SPACING), FREQUENT)
     frequent = repeats.frequent
-    strings = Repeats(texts, _strings(length, frequent)) if len(frequent) else None
+    cells = cells_for(repeats.n_frequent * (length - GRAM))
+    strings = Repeats(texts, _strings(length, frequent), cells) if len(frequent) else None
     shards, bins = 1 + repeats.total // ANCHORS_PER_SHARD, 1 + repeats.text_bytes // BIN_BYTES
     string_shards = 1 + strings.total // STRINGS_PER_SHARD if strings else 1
-    spans = (texts.mapInArrow(_ship(length, repeats, frequent, strings, shards, string_shards, bins),
+    spans = (texts.mapInArrow(_ship(length, repeats, frequent, strings, shards, string_shards, bins, keep_first),
                               "shard long, docs binary, firsts binary, ends binary, anchors binary, bytes binary")
-             .groupBy(F.col("shard")).applyInArrow(_settle(length, shards, bins), SPAN_SCHEMA))
+             .groupBy(F.col("shard")).applyInArrow(_settle(length, shards, bins, keep_first), SPAN_SCHEMA))
     return with_spans(texts, spans, bins, _cut,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -108,6 +108,21 @@ def test_duplicate_strings_of_frequent_anchors(corpus, texts, monkeypatch):
     test_duplicate_strings(corpus, texts)
 
 
+def test_duplicate_strings_but_the_first(corpus, texts, monkeypatch):
+    raw, owner = {k: text.encode() for k, text in texts.items()}, {}
+    for k in sorted(raw):
+        for at in range(len(raw[k]) - 399):
+            owner.setdefault(raw[k][at:at + 400], k)
+    for frequent in (suffix_duplicates.FREQUENT, 2):
+        monkeypatch.setattr(suffix_duplicates, "FREQUENT", frequent)
+        for row in remove_duplicate_strings(corpus, length=400, keep_first=True).collect():
+            mine, gone = raw[row.doc_id], set()
+            for at in range(len(mine) - 399):
+                if owner[mine[at:at + 400]] < row.doc_id:
+                    gone.update(range(at, at + 400))
+            assert bytes(row.kept) == bytes(byte for at, byte in enumerate(mine) if at not in gone)
+
+
 def test_passage_amid_different_text_does_not_gather_in_one_task(spark, monkeypatch):
     rng = np.random.default_rng(4)
     letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))

@@ -104,3 +104,17 @@ def test_quality_network_on_held_out_rows(spark):
     rows = quality_model.score(docs, model).join(labels.where(held_out), "doc_id").collect()
     right = sum((r.score >= 0.3) == (r.quality == 1) for r in rows)
     assert len(rows) > 50 and right >= 0.95 * len(rows)
+
+
+def test_quality_is_that_of_the_text_alone(spark, corpus, texts):
+    docs = [(text or "").encode() for text in texts.values()]
+    model = quality_model.fit(docs[:12], np.arange(12) % 2, rounds=2)
+    phrase = "Read the full terms here."  # repeated rows, made up for the test
+    odd = [*texts.values(), phrase, phrase, phrase, "x" * 127, "yyyyyy", "x" * 128, "yyyyyy", None]
+    rows = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    for parts in (1, 5):
+        for row in quality_model.score(rows.repartition(parts), model).collect():
+            data = np.frombuffer((odd[row.doc_id] or "").encode(), np.uint8)
+            alone = 1 / (1 + np.exp(-model.logits(*quality_model.symbols(data, np.array([0, len(data)])))[0]))
+            assert abs(row.score - alone) < 1e-5
+    assert quality_model.score(rows.limit(0), model).count() == 0
