@@ -33,8 +33,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_duplicate_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without long strings that occur more than once; characters cut in two go as well."""
-    rest = suffix_duplicates.remove_duplicate_strings(docs).where("n_removed > 0").select(
+    """Documents without long strings that an earlier one has; characters cut in two go as well."""
+    rest = suffix_duplicates.remove_duplicate_strings(docs, keep_first=True).where("n_removed > 0").select(
         F.col("doc_id").alias("cut_id"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
     rows = docs.select(F.struct("*").alias("row")).join(rest, F.col("row.doc_id") == F.col("cut_id"), "left")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
