@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from roomledger.llm.subwords import subwords
+from roomledger.llm.worker_memory import frugal
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 # Windows that are filled together, and the tokens they may lack in all.
@@ -117,4 +118,4 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
     out, repeated rows are packed again, an empty table gives no pieces.
     """
     return (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-            .mapInArrow(_pack(tokenizer, capacity), SCHEMA))
+            .mapInArrow(frugal(_pack(tokenizer, capacity)), SCHEMA))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm import text_hashing as th
+from roomledger.llm.worker_memory import frugal
 
 WIDTH, FILTERS, SYMBOLS = 6, 8, 512
 # A chunk is two steps long, so neighbours overlap by half.
@@ -144,4 +145,4 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     The whole text counts and nothing else, so equal texts score alike.  Null and empty texts
     are scored as a text of no bytes, repeated rows each get their score, no rows give none.
     """
-    return docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(frugal(_score(model)), "doc_id long, score double")

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.llm.worker_memory import frugal
+
 DEPTH = 2
 SEGMENT = 2**16
 MOST_CELLS = 2**27
@@ -122,7 +124,7 @@ class Repeats:
     """
 
     def __init__(self, df: DataFrame, hasher: Callable, cells: int, frequent: int = 0):
-        merged = (df.mapInArrow(_counts(hasher, cells, frequent), "segment int, cells binary, hashes long")
+        merged = (df.mapInArrow(frugal(_counts(hasher, cells, frequent)), "segment int, cells binary, hashes long")
                   .groupBy("segment").applyInArrow(_merge(frequent), "segment int, bits binary, hashes long"))
         bits, self.total, self.cells = np.zeros((DEPTH * cells // SEGMENT, SEGMENT // 8), np.uint8), 0, cells
         self.text_bytes, self.n_frequent, often = 0, 0, [np.zeros(0, np.uint64)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.text_hashing import mix
+from roomledger.llm.worker_memory import frugal
 
 SPAN_SCHEMA = "bin long, docs binary, firsts binary, ends binary"
 COLUMNS = ("docs", "firsts", "ends")
@@ -75,5 +76,5 @@ def with_spans(texts: DataFrame, spans: DataFrame, bins: int, cut: Callable, sch
         text = left["text"].chunk(0) if len(left) else pa.array([], pa.string())
         return cut(left["doc_id"].to_numpy(), text, *merge_runs(*unpacked(right)))
 
-    placed = texts.mapInArrow(_place(bins), "bin long, doc_id long, text string")
+    placed = texts.mapInArrow(frugal(_place(bins)), "bin long, doc_id long, text string")
     return placed.groupBy(F.col("bin")).cogroup(spans.groupBy(F.col("bin"))).applyInArrow(run, schema)

@@ -30,6 +30,7 @@ from roomledger.llm.repeat_sketch import Repeats, cells_for, text_size
 from roomledger.llm.repeated_passages import smallest_owner
 from roomledger.llm.spans import (BIN_BYTES, COLUMNS, SPAN_SCHEMA, merge_runs, packed, span_table, unpacked,
                                    with_spans)
+from roomledger.llm.worker_memory import frugal, frugal_group
 
 GRAM = 32
 # About as many bytes of text have one anchor.
@@ -315,8 +316,9 @@ def remove_duplicate_strings(docs: DataFrame, length: int = 400, keep_first: boo
     strings = Repeats(texts, _strings(length, frequent), cells) if len(frequent) else None
     shards, bins = 1 + repeats.total // ANCHORS_PER_SHARD, 1 + repeats.text_bytes // BIN_BYTES
     string_shards = 1 + strings.total // STRINGS_PER_SHARD if strings else 1
-    spans = (texts.mapInArrow(_ship(length, repeats, frequent, strings, shards, string_shards, bins, keep_first),
+    spans = (texts.mapInArrow(frugal(_ship(length, repeats, frequent, strings, shards, string_shards, bins,
+                                           keep_first)),
                               "shard long, docs binary, firsts binary, ends binary, anchors binary, bytes binary")
-             .groupBy(F.col("shard")).applyInArrow(_settle(length, shards, bins, keep_first), SPAN_SCHEMA))
+             .groupBy(F.col("shard")).applyInArrow(frugal_group(_settle(length, shards, bins, keep_first)), SPAN_SCHEMA))
     return with_spans(texts, spans, bins, _cut,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
