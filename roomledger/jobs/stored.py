@@ -63,7 +63,7 @@ def inventory_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted snapshots to a stored inventory; the room-type keys it then has active."""
     store = Store(spark, output_folder(spark, "inventory"))
     ingest.ingest_batch(store, _tables(spark, tables_dir).inventory_rows, None, dt.datetime.now())
-    return inv.snapshot_keys(inv.active_lines(inv.mark_active(store.read("inventory"))))
+    return inv.snapshot_keys(inv.active_lines(store.read("inventory")))
 
 
 def inventory_history_validity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ One run (:func:`ingest_batch`) takes the inventory rows and reservation files
 waiting for it:
 
 1. inventory pickups are gated (one file per pickup) and checked line by line;
-   accepted snapshots are appended, the newest pickup becomes the active one;
+   accepted snapshots join the stored inventory, where the newest pickup becomes the active one;
 2. reservation files are unwrapped and every record validated once (the
    validated batch is staged, because headers, stays, rejects and the ledger all
    read it);
@@ -53,7 +53,7 @@ def _order_stamp(rows: DataFrame, ingest_time: dt.datetime, files: DataFrame) ->
 
 def inventory_part(store: Store, inventory_rows: DataFrame, batch_id: int, attempt: str,
                    ingest_time: dt.datetime) -> DataFrame:
-    """Append accepted inventory snapshots; return their ledger rows."""
+    """Add accepted snapshots to the stored inventory, the newest one active; return their ledger rows."""
     lines = inv.inventory_lines(inventory_rows)
     outcomes = inv.file_outcomes(lines)
     accepted = outcomes.where(F.col("outcome") == "loaded").select(*inv.FILE_KEY)
@@ -62,7 +62,8 @@ def inventory_part(store: Store, inventory_rows: DataFrame, batch_id: int, attem
                      strip(F.col("hotel_id")).try_cast("int").alias("hotel_id"),
                      "room_type_id", F.trim("quantity").try_cast("int").alias("quantity"),
                      F.lit(ingest_time).cast("timestamp_ntz").alias("ingested_at")))
-    store.append("inventory", typed, batch_id, attempt)
+    store.append("inventory", inv.mark_active(store.read("inventory").unionByName(typed, allowMissingColumns=True)),
+                 batch_id, attempt)
     return outcomes.select(
         "source_filename", F.col("pickup_at").alias("modified_at"), F.lit("inventory").alias("kind"),
         "outcome", "reason",

@@ -73,12 +73,12 @@ VALIDATION_ERROR = StructType([
 ])
 VALIDATION_ERRORS = ArrayType(VALIDATION_ERROR)
 
-# Stored inventory: every accepted snapshot line, history kept.
+# Stored inventory: every accepted snapshot line, history kept; the newest snapshot is active.
 INVENTORY = _struct(
     ("hotel_id", IntegerType()), ("room_type_id", StringType()),
     ("quantity", IntegerType()), ("source_filename", StringType()),
     ("pickup_at", TimestampNTZType()), ("line_no", IntegerType()),
-    ("ingested_at", TimestampNTZType()),
+    ("ingested_at", TimestampNTZType()), ("is_active", BooleanType()),
 )
 
 # One row per input file and ingest run.

@@ -1,9 +1,8 @@
 """Writing stored tables and answering SQL over them.
 
 :func:`write_table` appends rows by column name (missing columns become null)
-or replaces a table, and reports how many rows it wrote.  The rows are counted
-with an aggregate before writing; the ``Observation`` metric would save that
-pass but leaves session state behind that breaks later ML jobs in PySpark 4.1.
+or replaces a table in one step (:mod:`roomledger.sources.snapshots`), and reports
+how many rows it wrote, counted from the footers of the written files.
 
 :func:`register_views` names the stored tables and the two derived views --
 ``view_reservations`` (nightly facts) and ``view_kpi`` (daily KPIs) -- as
@@ -14,30 +13,35 @@ lazy plans the jobs build.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomledger.sources.snapshots import Snapshots
+
+
+def _table(spark: SparkSession, path: str, schema: StructType) -> Snapshots:
+    return Snapshots(spark, path.rstrip("/"), {"rows": schema})
+
 
 def write_table(rows: DataFrame, path: str, schema: StructType, mode: str = "append") -> int:
-    """Write ``rows`` to the Parquet table at ``path`` with ``schema``; return the rows written.
+    """Write ``rows`` to the table at ``path`` with ``schema``; return the rows written.
 
     Columns are matched by name; a column the rows lack is written as null.
-    An empty input writes nothing and changes nothing.
+    An empty input writes nothing and changes nothing.  Readers see the table as it was
+    until all rows are there, also if the job stops midway.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-    cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
-    out = rows.select(*cols)
-    written = out.count()
-    if not written:
-        return 0
-    out.write.mode(mode).parquet(path)
+    table = _table(rows.sparkSession, path, schema)
+    folder = table.write("rows", rows)
+    written = table.read_folders("rows", [folder]).count()
+    if written:
+        kept = table.latest()[2].get("rows", []) if mode == "append" else []
+        table.publish({"rows": [*kept, folder]})
     return written
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return _table(spark, path, schema).read("rows")
 
 
 def register_views(spark: SparkSession, tables) -> list[str]:

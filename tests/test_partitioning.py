@@ -2,7 +2,7 @@
 
 import os
 
-from roomledger.jobs import deliveries, stored
+from roomledger.jobs import deliveries, ingest, stored
 
 
 def _run(spark, partitions, job, tables_dir):
@@ -17,5 +17,5 @@ def _run(spark, partitions, job, tables_dir):
 def test_same_results_with_one_or_many_partitions(spark):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for job in (stored.kpi_daily, stored.reservation_nights, deliveries.route_records,
-                deliveries.append_new_reservations):
+                ingest.append_new_reservations):
         assert _run(spark, 1, job, tables_dir) == _run(spark, 37, job, tables_dir), job.__name__

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roomledger.jobs import deliveries
+from roomledger.jobs import deliveries, ingest
 from roomledger.operators import nights
 from roomledger.sources.tables import HotelTables
 
@@ -16,7 +16,7 @@ def test_every_record_is_accepted_rejected_or_both(spark, scale):
     records = deliveries.read_reservation_json(spark, tables_dir).select("file_name", "modified_at", "source_pos")
     headers = deliveries.reservation_headers(spark, tables_dir).select(
         F.col("source_filename").alias("file_name"), "modified_at", "source_pos")
-    rejects = deliveries.quarantine_rejected(spark, tables_dir)
+    rejects = ingest.quarantine_rejected(spark, tables_dir)
     full = rejects.where(F.col("reject_kind") == "full").select("file_name", "modified_at", "source_pos")
     partial = rejects.where(F.col("reject_kind") == "partial").select("file_name", "modified_at", "source_pos")
     assert headers.intersect(full).count() == 0
