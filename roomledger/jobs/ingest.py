@@ -11,10 +11,12 @@ warehouse folder); the history is read, never modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.operators.validation import RECORD_KEY, OwnRule, failed_rules
 from roomledger.plans import ingest
 from roomledger.plans.ingest import LEDGER_COLUMNS
 from roomledger.session import output_folder
@@ -77,18 +79,36 @@ def quarantine_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("top_level_errors").alias("error_count"), "stay_error_count")
 
 
-def replay_name(file_name, modified_at):
-    """New, unique name of a redelivered file: its old name prefixed with its old time."""
-    return F.concat(F.lit("replay_"), F.date_format(modified_at, "yyyyMMddHHmmssSSSSSS"), F.lit("_"), file_name)
+def long_stay() -> Column:
+    return F.datediff("departure_date", "arrival_date") <= 60
+
+
+def negative_revenue(stay: Column) -> Column:
+    delivered = F.try_variant_get(stay["stay"], "$.room_revenue_net_amount", "double")
+    return (delivered >= 0) | (F.lower("status") == "cancelled")
+
+
+HOUSE_RULES = (OwnRule("long_stay", long_stay, "a reservation may last 60 days at most"),
+               OwnRule("negative_revenue", negative_revenue, "only cancelled reservations may have negative revenue",
+                       for_stays=True))
+
+
+def ingest_with_own_rules(spark: SparkSession, tables_dir: str, rules: Sequence[OwnRule] = HOUSE_RULES) -> DataFrame:
+    """Ingest the waiting files under the caller's rules as well; each record's route and the rules it failed."""
+    tables, store = _store(spark, tables_dir, "own-rules")
+    validated = ingest.validated_batch(tables.reservation_files, rules)
+    ingest.ingest_batch(store, None, tables.reservation_files, INGEST_TIME, validated=validated)
+    return validated.select(*RECORD_KEY, "route", F.size("valid_stays").alias("valid_stays"),
+                            F.size("invalid_stays").alias("invalid_stays"), failed_rules(rules).alias("failed_rules"))
 
 
 def ingest_replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, then deliver every reservation file again under a new name."""
     tables, store = _store(spark, tables_dir, "replay")
     ingest.ingest_batch(store, tables.inventory_rows, tables.reservation_files, INGEST_TIME)
-    again = tables.reservation_files.withColumn("file_name", replay_name(F.col("file_name"), F.col("modified_at")))
+    again = tables.reservation_files.withColumn("file_name", F.concat(F.lit("replay_"), "file_name"))
     ledger = ingest.ingest_batch(store, None, again, INGEST_TIME + dt.timedelta(hours=1))
-    return ledger.select("source_filename", "outcome", "accepted", "rejected", "new_versions", "new_stays")
+    return ledger.select("source_filename", "modified_at", "outcome", "accepted", "rejected", "new_versions", "new_stays")
 
 
 def ingest_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:

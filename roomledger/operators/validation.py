@@ -23,7 +23,8 @@ executors.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,9 +169,57 @@ def record_atoms(records: DataFrame) -> DataFrame:
                F.transform(stays_raw, _stay_atoms)).alias("stays_a"))
 
 
-def validate(records: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class OwnRule:
+    """A caller's rule for records, or with ``for_stays`` for each stay.
+
+    ``holds`` gives the condition as a column; a record or stay fails where it is false (not
+    where it is null).  For records it is called without argument and may use the typed header
+    columns (``hotel_id``, ``status``, ``arrival_date``, ...).  For stays it is called with the
+    stay, a struct of its typed values and of ``stay``, the stay as delivered.
+    """
+
+    name: str
+    holds: Callable[..., Column]
+    message: str = "own rule failed"
+    for_stays: bool = False
+
+    def failure(self, *stay: Column) -> Column:
+        error = error_struct(self.name, "stay_dates" if self.for_stays else "record", F.lit(None), F.lit(self.message))
+        return F.when(~self.holds(*stay), error)
+
+
+def _with_own_rules(checked: DataFrame, rules: Sequence[OwnRule]) -> DataFrame:
+    """Add failures of own rules where the built-in ones found nothing."""
+    clean = F.col("record_ok") & (F.size("header_errors") == 0)
+    record = [rule.failure() for rule in rules if not rule.for_stays]
+    stay_rules = [rule for rule in rules if rule.for_stays]
+    if stay_rules:
+        def check(s: Column) -> Column:
+            errors = F.when(clean & s["is_valid"], F.array_compact(F.array(*[rule.failure(s) for rule in stay_rules]))
+                            ).otherwise(s["errors"])
+            return s.withField("errors", errors).withField("is_valid", s["is_valid"] & (F.size(errors) == 0))
+        # Before the record's rules: a stay is checked whether or not those fail.
+        checked = checked.withColumn("stays", F.transform("stays", check))
+    if record:
+        checked = checked.withColumn("header_errors", F.when(clean, F.array_compact(F.array(*record)))
+                                     .otherwise(F.col("header_errors")))
+    return checked
+
+
+def failed_rules(rules: Sequence[OwnRule]) -> Column:
+    """Names of the own rules that a validated record or any of its stays fails, in the order given."""
+    codes = F.concat(F.transform("header_errors", lambda e: e["code"]), F.coalesce(
+        F.flatten(F.transform("stays", lambda s: F.transform(s["errors"], lambda e: e["code"]))), F.array()))
+    return F.array_intersect(F.array(*[F.lit(rule.name) for rule in rules]).cast("array<string>"), codes)
+
+
+def validate(records: DataFrame, rules: Sequence[OwnRule] = ()) -> DataFrame:
     """Validate records; one row per record with errors, stays, route and content hash.
 
+    ``rules`` are the caller's own, which run where the built-in ones find nothing wrong.
+    Their failures count like built-in ones.
+
     The rule expressions are wide, so the job turns off Catalyst's constraint
     propagation for its session (it only infers extra filters and is quadratic in
     expression size), and the expression trees are built once per JVM and reused.
@@ -179,7 +228,11 @@ def validate(records: DataFrame) -> DataFrame:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     stages = _stages(_jvm_key(spark))
     out = record_atoms(records)
-    for columns in stages:
+    for columns in stages[:2]:
+        out = out.select(*columns)
+    if rules:
+        out = _with_own_rules(out, rules)
+    for columns in stages[2:]:
         out = out.select(*columns)
     return out
 

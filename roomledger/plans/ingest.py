@@ -22,6 +22,7 @@ a run breaks ties on ``updated_at`` the way a sequential loader would.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,16 +73,15 @@ def inventory_part(store: Store, inventory_rows: DataFrame, batch_id: int, attem
         F.lit(0).cast("bigint").alias("new_stays"))
 
 
-def validated_batch(files: DataFrame) -> DataFrame:
-    """Validated records of the waiting files, computed once and staged."""
-    return val.from_staging(stage(val.for_staging(val.validate(rj.records(files))), "validated"))
+def validated_batch(files: DataFrame, rules: Sequence[val.OwnRule] = ()) -> DataFrame:
+    """Validated records of the waiting files, computed once and staged; ``rules`` are the caller's own."""
+    return val.from_staging(stage(val.for_staging(val.validate(rj.records(files), rules)), "validated"))
 
 
 def reservation_part(store: Store, files: DataFrame, batch_id: int, attempt: str,
                      ingest_time: dt.datetime, stored_imports: DataFrame,
-                     stored_stays: DataFrame) -> DataFrame:
+                     stored_stays: DataFrame, validated: DataFrame) -> DataFrame:
     """Quarantine rejects, append new versions and stays; return the files' ledger rows."""
-    validated = validated_batch(files)
     rejects = val.rejects(validated).withColumnRenamed("file_name", "source_filename")
     rejects = _order_stamp(rejects, ingest_time, files)
     store.append("rejected_imports", rejects, batch_id, attempt)
@@ -137,13 +137,16 @@ def _not_in_ledger(store: Store, rows: DataFrame, name: str, time: str) -> DataF
 
 def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFrame | None,
                  ingest_time: dt.datetime, stop_before_ledger: bool = False,
-                 only_new_files: bool = False) -> DataFrame:
+                 only_new_files: bool = False, rules: Sequence[val.OwnRule] = (),
+                 validated: DataFrame | None = None) -> DataFrame:
     """One ingest run over the waiting deliveries; returns this run's ledger rows.
 
     ``stop_before_ledger`` writes all data but not the ledger, as a run that dies
     at that point would (used to show that a retry reaches the same state).
     ``only_new_files`` leaves out files that the ledger has already, by name and
     modification time, so a micro-batch that is delivered again changes nothing.
+    ``rules`` are validation rules of the caller's own; ``validated`` is the
+    :func:`validated_batch` of ``files`` where it was computed already.
     """
     if only_new_files:
         if inventory_rows is not None:
@@ -157,7 +160,8 @@ def ingest_batch(store: Store, inventory_rows: DataFrame | None, files: DataFram
     if files is not None:
         parts.append(reservation_part(store, files, batch_id, attempt, ingest_time,
                                       store.read("reservation_imports"),
-                                      store.read("reservation_stay_dates")))
+                                      store.read("reservation_stay_dates"),
+                                      validated_batch(files, rules) if validated is None else validated))
     ledger = parts[0]
     for part in parts[1:]:
         ledger = ledger.unionByName(part)

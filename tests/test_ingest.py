@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roomledger import schemas
 from roomledger.jobs import ingest as jobs
 from roomledger.plans import ingest
+from roomledger.sources.store import Store
 from roomledger.sources.tables import HotelTables
 
 TIME = dt.datetime(2027, 1, 10, 6)
@@ -64,11 +66,10 @@ def test_replay_under_new_names_adds_nothing(spark, tables_dir):
     rows = jobs.ingest_replay_idempotent(spark, tables_dir).collect()
     assert rows and all(r.new_versions == 0 and r.new_stays == 0 for r in rows)
     first_df = jobs.ingest_once(spark, tables_dir).where(F.col("kind") == "reservations")
-    first = {r.name: r for r in first_df.withColumn(
-        "name", jobs.replay_name(F.col("source_filename"), F.col("modified_at"))).collect()}
-    assert len(rows) == len(first)
+    first = {("replay_" + r.source_filename, r.modified_at): r for r in first_df.collect()}
+    assert {(r.source_filename, r.modified_at) for r in rows} == set(first) and len(rows) == len(first)
     for r in rows:
-        original = first[r.source_filename]
+        original = first[r.source_filename, r.modified_at]
         assert (r.accepted, r.rejected, r.outcome) == (original.accepted, original.rejected, original.outcome)
 
 
@@ -97,3 +98,37 @@ def test_replay_summary_totals_match_run_once(spark, tables_dir):
     last = max(summary, key=lambda r: r.delivered_at)
     loaded = [r for r in ledger if r.kind == "inventory" and r.outcome == "loaded"]
     assert last.active_inventory_file == max(loaded, key=lambda r: r.modified_at).source_filename
+
+
+def test_own_rules_route_records_without_edits_to_the_library(spark, tables_dir):
+    from roomledger.jobs import deliveries
+    plain = {tuple(r)[:3]: r for r in deliveries.route_records(spark, tables_dir).collect()}
+    rows = jobs.ingest_with_own_rules(spark, tables_dir).collect()
+    assert len(rows) == len(plain)
+    failed = set()
+    for r in rows:
+        before = plain[tuple(r)[:3]]
+        failed |= set(r.failed_rules)
+        if not r.failed_rules:
+            assert (r.route, r.valid_stays, r.invalid_stays) == (before.route, before.valid_stays, before.invalid_stays)
+        assert before.route != "rejected" or not r.failed_rules
+        assert ("long_stay" in r.failed_rules) == (r.route == "rejected" != before.route)
+        assert ("negative_revenue" in r.failed_rules) == (r.valid_stays < before.valid_stays)
+    assert failed
+
+
+def test_own_rules_are_named_in_the_quarantine(spark):
+    # A made-up delivery: a stay of 100 nights with negative revenue.
+    stay = ('{"start_date": "2026-01-01", "end_date": "2026-01-02", "room_type_id": "A", "room_type_name": "A", '
+            '"number_of_adults": 1, "number_of_children": 0, "room_revenue_gross_amount": "1", '
+            '"room_revenue_net_amount": "-0.001"}')
+    body = ('{"data": [{"hotel_id": "1", "reservation_id": "r", "status": "confirmed", "arrival_date": "2026-01-01", '
+            '"departure_date": "2026-04-11", "created_at": "2025-01-01 00:00:00.000000", '
+            '"updated_at": "2025-01-01 00:00:00.000000", "stay_dates": [' + stay + ']}]}')
+    files = spark.createDataFrame([("f", TIME, len(body), body)], schemas.RESERVATION_FILES)
+    for rules, kept in (((), 1), (jobs.HOUSE_RULES, 0), (jobs.HOUSE_RULES[1:], 1)):
+        store = Store(spark, jobs.store_root(spark, "own-rules"))
+        ingest.ingest_batch(store, None, files, TIME, rules=rules)
+        rejected = " ".join(r.validation_errors + r.rejected_row for r in store.read("rejected_imports").collect())
+        assert store.read("reservation_imports").count() == kept
+        assert all(rule.name in rejected for rule in rules)
