@@ -154,13 +154,15 @@ FROM (SELECT reservation_hash, stay_date_hash, count(*) AS copies,
                      (ingested_at, hotel_id, reservation_id)) AS c
       FROM reservation_stay_dates GROUP BY reservation_hash, stay_date_hash)"""
 
-CURRENT_STAYS = _with(NIGHTS_CTES) + """
-SELECT hotel_id, reservation_id, reservation_hash, stay_date_hash, start_date, end_date, room_type_id,
-       revenue_net_amount FROM segs"""
+CURRENT_STAYS = _with(NIGHTS_CTES) + f"""
+SELECT d.hotel_id, d.reservation_id, d.reservation_hash, stay_date_hash, start_date, end_date, room_type_id,
+       revenue_net_amount
+FROM ({DEDUPE_STAYS}) d JOIN cur ON cur.hotel_id = d.hotel_id AND cur.reservation_id = d.reservation_id
+                                AND cur.reservation_hash = d.reservation_hash"""
 
-FLAG_INVENTORY_MISMATCH = _with(INVENTORY_CTES, NIGHTS_CTES) + """
+FLAG_INVENTORY_MISMATCH = _with(INVENTORY_CTES) + f"""
 SELECT s.reservation_hash, s.stay_date_hash, s.hotel_id, s.room_type_id, k.hotel_id IS NULL AS is_inventory_mismatched
-FROM segs s LEFT JOIN inv_keys k ON k.hotel_id = s.hotel_id AND k.room_type_id = s.room_type_id"""
+FROM ({CURRENT_STAYS}) s LEFT JOIN inv_keys k ON k.hotel_id = s.hotel_id AND k.room_type_id = s.room_type_id"""
 
 EXPAND_NIGHTS = _with(NIGHTS_CTES) + """
 SELECT hotel_id, reservation_id, stay_date_hash, stay_night, room_type_id, revenue_net_amount FROM all_nights"""

@@ -92,18 +92,17 @@ def dedupe_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct stays of each reservation's current version."""
+    """Distinct stays of each reservation's current version; a stay kept under two reservations counts once."""
     t = _tables(spark, tables_dir)
-    segs = nights.current_segments(nights.current_versions(t.reservation_imports), t.reservation_stay_dates)
-    return segs.select("hotel_id", "reservation_id", "reservation_hash", "stay_date_hash",
-                       "start_date", "end_date", "room_type_id", "revenue_net_amount")
+    current = nights.current_versions(t.reservation_imports).select(*nights.VERSION_KEY)
+    return nights.dedupe_stays(t.reservation_stay_dates).join(current, nights.VERSION_KEY).select(
+        "hotel_id", "reservation_id", "reservation_hash", "stay_date_hash",
+        "start_date", "end_date", "room_type_id", "revenue_net_amount")
 
 
 def flag_inventory_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current stays flagged when their room type is unknown to the active inventory."""
-    t = _tables(spark, tables_dir)
-    segs = nights.current_segments(nights.current_versions(t.reservation_imports), t.reservation_stay_dates)
-    flagged = nights.flag_mismatch(segs, _inventory(spark, tables_dir).active_keys)
+    flagged = nights.flag_mismatch(current_stays(spark, tables_dir), _inventory(spark, tables_dir).active_keys)
     return flagged.select("reservation_hash", "stay_date_hash", "hotel_id", "room_type_id",
                           "is_inventory_mismatched")
 
@@ -259,11 +258,11 @@ def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid report request answered in one job and written as the document it asks for."""
     tables = _tables(spark, tables_dir)
-    daily = stage(reporting.kpi_daily(tables), "kpi")
+    answers = stage(reporting.kpi_report_batch(tables), "answers")
     path = output_folder(spark, "reports")
     for kind in reporting.SUPPORTED_EXPORTS:
-        reporting.export_reports(tables, kind, f"{path}/{kind.lower()}", daily=daily)
-    return reporting.kpi_report_batch(tables, daily)
+        reporting.export_reports(tables, kind, f"{path}/{kind.lower()}", answers=answers)
+    return answers
 
 
 def kpi_report_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +311,7 @@ def export_kpi_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_folder(spark, "html-reports")
     reporting.export_reports(_tables(spark, tables_dir), "HTML", path)
     lines = exports.read_documents(spark, path)
-    return lines.groupBy("report_name").agg(
+    return lines.groupBy("request_id", "report_name").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("line").startswith("<tr><td>2")).alias("table_rows"))
 

@@ -155,16 +155,10 @@ def kpi_report_variants(tables) -> DataFrame:
 
 
 def export_requests(tables, kind: str) -> DataFrame:
-    """Valid requests of one export kind with their report name.
-
-    Two requests naming the same report (same hotel and range) write one
-    document: the most recent request wins.
-    """
+    """Valid requests of one export kind with their report name."""
     valid = request_validity(tables.kpi_requests).where(F.col("is_valid") & (F.col("export_kind") == kind))
-    named = valid.withColumn("report_name", report_file_name(
+    return valid.withColumn("report_name", report_file_name(
         F.col("hotel_id"), F.col("start_date"), F.col("end_date"), F.lit(kind.lower())))
-    newest = Window.partitionBy("report_name").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-    return named.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def invalid_requests(tables) -> DataFrame:
@@ -174,10 +168,13 @@ def invalid_requests(tables) -> DataFrame:
 
 
 def export_reports(tables, kind: str, path: str, report_time: dt.datetime | None = None,
-                   daily: DataFrame | None = None) -> None:
-    """Write one document per valid request of ``kind`` (``CSV`` or ``HTML``) below ``path``."""
+                   answers: DataFrame | None = None) -> None:
+    """Write one document per valid request of ``kind`` (``CSV`` or ``HTML``) below ``path``.
+
+    ``answers`` are the rows of :func:`kpi_report_batch` where they were computed already.
+    """
     requests = export_requests(tables, kind)
-    rows = (kpi_report_batch(tables, daily)
+    rows = ((kpi_report_batch(tables) if answers is None else answers)
             .join(requests.select("request_id", "report_name"), "request_id"))
     if kind == "CSV":
         lines = exports.csv_lines(requests, rows)

@@ -15,14 +15,14 @@ def test_csv_documents_round_trip(spark):
     written = stored.export_kpi_csv(spark, tables_dir)
     names = reporting.export_requests(tables, "CSV").select("request_id", "report_name")
     expected = (reporting.kpi_report_batch(tables).join(names, "request_id")
-                .select("report_name", "hotel_id", "night_of_stay", "occupancy_percentage",
+                .select("request_id", "report_name", "hotel_id", "night_of_stay", "occupancy_percentage",
                         "total_net_revenue", "adr"))
     got = written.drop("line_no")
     assert sorted(got.collect()) == sorted(expected.collect())
     # Lines follow the header newest night first.
-    ordered = written.orderBy("report_name", "line_no").collect()
+    ordered = written.orderBy("request_id", "line_no").collect()
     for a, b in zip(ordered, ordered[1:]):
-        if a.report_name == b.report_name:
+        if a.request_id == b.request_id:
             assert a.night_of_stay > b.night_of_stay and b.line_no == a.line_no + 1
 
 
@@ -34,10 +34,10 @@ def test_every_csv_request_has_a_document(spark):
     path = store_root(spark, "csv-test")
     reporting.export_reports(tables, "CSV", path)
     docs = exports.read_documents(spark, path)
-    headers = docs.where(F.col("line_no") == 1).select("report_name", "line").collect()
+    headers = docs.where(F.col("line_no") == 1).select("request_id", "line").collect()
     assert {r.line for r in headers} == {exports.CSV_HEADER}
-    assert {r.report_name for r in headers} == \
-        {r.report_name for r in reporting.export_requests(tables, "CSV").collect()}
+    assert sorted(r.request_id for r in headers) == \
+        sorted(r.request_id for r in reporting.export_requests(tables, "CSV").collect())
 
 
 def test_single_report_export_matches_report_rows(spark, tmp_path):
@@ -49,12 +49,12 @@ def test_single_report_export_matches_report_rows(spark, tmp_path):
     excluded = [start + dt.timedelta(days=2)]
     name = reporting.export_report(tables, hotel, start, end, excluded, " csv ", str(tmp_path / "r"))
     assert name == f"kpi_{hotel}_{start:%Y_%m_%d}_to_{end:%Y_%m_%d}.csv"
-    written = exports.parse_csv_lines(exports.read_documents(spark, str(tmp_path / "r")))
+    written = exports.parse_csv_lines(exports.read_documents(spark, str(tmp_path / "r"), False))
     report = reporting.kpi_report(tables, [hotel], start, end, excluded)
     assert [r.night_of_stay for r in written.orderBy("line_no").collect()] == \
         [r.night_of_stay for r in report.orderBy("position").collect()]
     html = reporting.export_report(tables, hotel, start, end, [], "HTML", str(tmp_path / "h"))
-    lines = [r.line for r in exports.read_documents(spark, str(tmp_path / "h")).orderBy("line_no").collect()]
+    lines = [r.line for r in exports.read_documents(spark, str(tmp_path / "h"), False).orderBy("line_no").collect()]
     assert html.endswith(".html") and lines[0] == "<!DOCTYPE html>" and lines[-1] == "</html>"
     assert sum(1 for x in lines if x.startswith("<tr><td>2")) == \
         reporting.kpi_report(tables, [hotel], start, end, []).count()
