@@ -77,6 +77,16 @@ class CurrentBookings:
         folders["totals"] = [self._write("totals", totals, step)]
         self.tables.publish(folders, upto)
 
+    def catch_up(self) -> None:
+        """Bring the kept tables to everything stored: by its changes, or anew after an inventory load."""
+        version, upto, _ = self.tables.latest()
+        recent = self.store.read("ledger", with_history=False).where(F.col("batch_id") > upto)
+        kinds = {row.kind for row in recent.select("kind").distinct().collect()}
+        if version == 0 or "inventory" in kinds:
+            self.start()
+        elif kinds:
+            self.renew()
+
     def _write(self, name: str, rows: DataFrame, step: int) -> str:
         gone = F.col("gone") if "gone" in rows.columns else F.lit(False)
         return self.tables.write(name, rows.withColumn("gone", gone).withColumn("step", F.lit(step)))

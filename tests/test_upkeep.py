@@ -7,13 +7,15 @@ import pytest
 
 from roomledger.jobs import ingest as jobs
 from roomledger.jobs import upkeep as upkeep_jobs
-from roomledger.operators import kpi, nights
+from roomledger.operators import kpi
+from roomledger.operators import nights as nt
 from roomledger.plans import ingest, reporting, upkeep
 from roomledger.sources import catalog
 from roomledger.sources.layout import HotelLayout
 from roomledger.sources.snapshots import Snapshots
 from roomledger.sources.store import Store
 from roomledger.sources.tables import HotelTables
+from roomledger.streaming import ingest_stream as streams
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -29,7 +31,7 @@ def test_renewed_nights_and_kpis_equal_a_full_computation(spark, scale, monkeypa
     state = {tuple(r)[:3]: tuple(r)[3:] for r in current.read("nights").select(*columns).collect()}
 
     def check():
-        facts = nights.reservation_nights(store.read("reservation_imports"), store.read("reservation_stay_dates"),
+        facts = nt.reservation_nights(store.read("reservation_imports"), store.read("reservation_stay_dates"),
                                           inventory.active_keys)
         assert state == {tuple(r)[:3]: tuple(r)[3:] for r in facts.select(*columns).collect()}
         full = kpi.daily_kpis(facts, inventory.active).select(*kpi.KPI_COLUMNS)
@@ -115,3 +117,32 @@ def test_a_load_switches_the_active_inventory(spark):
         assert {r[0] for r in stored.where("is_active").select("pickup_at").distinct().collect()} == {newest}
         assert stored.count() > seen
         seen = stored.count()
+
+
+def test_streamed_kpis_make_up_for_a_stop_and_follow_new_inventory(spark, tmp_path, monkeypatch):
+    tables = HotelTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    store = ingest.history_store(spark, jobs.store_root(spark, "kpi-stream"), tables)
+    drop, rooms, progress = (str(tmp_path / name) for name in ("drop", "rooms", "progress"))
+    first, second = upkeep.in_order(tables.reservation_files, 2)
+    pickups = tables.inventory_rows.select("pickup_at").distinct().orderBy("pickup_at").collect()
+    early = tables.inventory_rows.where(tables.inventory_rows.pickup_at <= pickups[len(pickups) // 2][0])
+
+    def arrive(inventory, files):
+        for rows, folder in ((inventory, rooms), (files, drop)):
+            rows.write.mode("append").parquet(folder)
+        return streams.kpi_daily_stream(store, rooms, drop, progress, jobs.INGEST_TIME)
+
+    def expected():
+        active = store.read("inventory").where("is_active")
+        facts = nt.reservation_nights(store.read("reservation_imports"), store.read("reservation_stay_dates"),
+                                      active.select("hotel_id", "room_type_id").distinct())
+        return sorted(map(repr, kpi.daily_kpis(facts, active).select(*kpi.KPI_COLUMNS).collect()))
+
+    assert sorted(map(repr, arrive(early, first).collect())) == expected()
+    renew = upkeep.CurrentBookings.renew
+    monkeypatch.setattr(upkeep.CurrentBookings, "renew", lambda _: 1 / 0)  # a stop after the ingest
+    with pytest.raises(Exception):
+        arrive(early.limit(0), second)
+    monkeypatch.setattr(upkeep.CurrentBookings, "renew", renew)
+    assert sorted(map(repr, arrive(early.limit(0), second.limit(0)).collect())) == expected()
+    assert sorted(map(repr, arrive(tables.inventory_rows.subtract(early), second.limit(0)).collect())) == expected()
