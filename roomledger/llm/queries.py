@@ -93,16 +93,14 @@ def fingerprints_after_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_chars", F.length("text").cast("long"))
     edited = signed.withColumn("edited", F.expr(
         "substring(text, 1, n_chars - n_chars div 2) || substring(next.text, 1, n_chars div 2)"))
-    both = edited.select("*", spot_signatures.described(F.col("edited")).alias("described"))
-    texts = both.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next",
-        F.struct("text", "signatures", "by_words").alias("given"),
-        F.struct(F.col("edited").alias("text"), "described.*").alias("changed"))
-    return texts.select(
+    both = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next",
+                         F.struct("signatures", "words").alias("given"),
+                         spot_signatures.described(F.col("edited")).alias("changed"))
+    return both.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint",
-        spot_signatures.fingerprint(F.col("changed.signatures")).alias("edited_fingerprint"),
-        spot_signatures.text_likeness(F.col("given"), F.col("changed")).alias("near_edited"),
-        spot_signatures.text_likeness(F.col("given"), F.col("next")).alias("near_next"))
+        spot_signatures.fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        spot_signatures.fingerprint_likeness(F.col("given"), F.col("changed")).alias("near_edited"),
+        spot_signatures.fingerprint_likeness(F.col("given"), F.col("next")).alias("near_next"))
 
 
 def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Common words mark the spots: each run of them, with the chain of content words t
 follows it, is a signature.  Navigation, lists and markup hold few common words, so
 fingerprints follow the prose.  Two fingerprints are compared by the Jaccard similarity
 of their signatures, unless their lengths alone already bound it below a least value.
-Texts with few spots are described by their words, and so is any text compared with one.
+A fingerprint also holds the smallest hashes of the text's words.  They are a fair sample of
+its distinct words, and stand in for the signatures where one of two texts has few spots.
 A search for all similar sets first partitions them by length, so that only sets of the
 same or the next partition can be similar, and then by their rarest signatures.
 """
@@ -26,10 +27,12 @@ als an auf aus bei das dem den der des die ein eine er es für ich im in ist mit
 au avec ce dans de des du elle en est et il la le les ne pas pour que qui se sur un une
 al con de del el en es la las lo los no para por que se su un una y
 """.split()
-# Texts with fewer spots are described by all their words.
+# Texts with fewer different signatures are compared by words.
 LEAST_SPOTS = 4
-# Ranges of doc_id whose documents are lined up together; also bounds a broadcast.
-RANGES = 16384
+# Smallest word hashes in a fingerprint; two texts with as many different words in all are compared exactly.
+WORDS = 64
+# The square root of the number of doc_id ranges whose documents are lined up together; also bounds a broadcast.
+RANGES = 128
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,28 +49,29 @@ def hashed(parts: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
 
 
-def word_signatures(text: Column, plain: Column | None = None) -> Column:
-    """The sorted distinct words of a text, as hashes; a text without words is its own."""
-    words = F.filter(F.split(plain_words(text) if plain is None else plain, " "), lambda word: word != "")
-    return once(words, lambda words: hashed(F.when(F.size(words) > 0, words).otherwise(F.array(text))))
+def word_sample(text: Column, plain: Column) -> Column:
+    """The smallest hashes of the words of a text, sorted; a text without words is its own."""
+    words = F.filter(F.split(plain, " "), lambda word: word != "")
+    return F.slice(once(words, lambda words: hashed(F.when(F.size(words) > 0, words).otherwise(F.array(text)))), 1, WORDS)
 
 
 def described(text: Column) -> Column:
-    """(signatures, by_words): the sorted distinct signatures of a text, as hashes, and whether they are its words."""
+    """(signatures, words): the sorted distinct signatures of a text, and its smallest word hashes."""
     common = "|".join(sorted(set(COMMON_WORDS)))
 
-    def choose(plain: Column) -> Column:
+    def describe(plain: Column) -> Column:
         marked = F.regexp_replace(plain, f"(?: (?:{common})(?= ))++", " #")
         spots = F.regexp_extract_all(marked, F.lit(r"#(?= ([^ ]+ (?:# )?[^ ]+) )"), F.lit(1))
-        return once(spots, lambda spots: F.struct(
-            F.when(F.size(spots) >= LEAST_SPOTS, hashed(spots)).otherwise(word_signatures(text, plain)).alias("signatures"),
-            (F.size(spots) < LEAST_SPOTS).alias("by_words")))
-    return once(plain_words(text), choose)
+        return F.struct(hashed(spots).alias("signatures"), word_sample(text, plain).alias("words"))
+    return once(plain_words(text), describe)
 
 
 def fingerprint(signed: Column) -> Column:
-    """Signatures as text: their number, and 64 bits each in hexadecimal."""
-    return F.concat_ws(":", F.size(signed).cast("string"), F.array_join(F.transform(signed, F.hex), ""))
+    """A described text as text: the number of signatures, then signatures and words as 64 bits each in hexadecimal."""
+    def digits(hashes: Column) -> Column:
+        return F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+    return F.concat_ws(":", F.size(signed["signatures"]).cast("string"), digits(signed["signatures"]),
+                       digits(signed["words"]))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -77,11 +81,29 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(shorter < least * longer, F.lit(0.0)).otherwise(common / (shorter + longer - common))
 
 
-def text_likeness(a: Column, b: Column) -> Column:
-    """Likeness of two described texts (text, signatures, by_words): by words if either has few spots."""
-    def signed(one: Column, other: Column) -> Column:
-        return F.when(other["by_words"] & ~one["by_words"], word_signatures(one["text"])).otherwise(one["signatures"])
-    return once(F.struct(signed(a, b).alias("a"), signed(b, a).alias("b")), lambda both: likeness(both["a"], both["b"]))
+def fingerprint_likeness(a: Column, b: Column) -> Column:
+    """Likeness of two fingerprints (signatures, words): by words if either has few signatures."""
+    def by_words(union: Column) -> Column:
+        return F.size(F.array_intersect(F.array_intersect(union, a["words"]), b["words"])) / F.size(union)
+    few = F.least(F.size(a["signatures"]), F.size(b["signatures"])) < LEAST_SPOTS
+    sample = F.slice(F.array_sort(F.array_union(a["words"], b["words"])), 1, WORDS)
+    return F.when(few, once(sample, by_words)).otherwise(likeness(a["signatures"], b["signatures"]))
+
+
+def doc_ranges(docs: DataFrame) -> Column:
+    """The number of a document's range; ranges of doc_id hold about as many documents each."""
+    steps = RANGES * RANGES
+    bounds = docs.select(F.col("doc_id").cast("double").alias("id")).approxQuantile(
+        "id", [k / steps for k in range(1, steps)], 0.5 / steps)
+    bounds = sorted({int(x) for x in bounds})
+    # Bounds in groups, so that a document is held against the first of each group and those of one.
+    groups = [bounds[k:k + RANGES] for k in range(0, len(bounds), RANGES)] or [[0]]
+
+    def numbers(some: list[int]) -> str:
+        return f"array({','.join(f'{x}BD' for x in some)})"
+    group = f"greatest(size(filter({numbers([some[0] for some in groups])}, x -> x <= doc_id)), 1)"
+    within = f"size(filter(element_at(array({','.join(map(numbers, groups))}), {group}), x -> x <= doc_id))"
+    return F.expr(f"{group} * {RANGES + 1} + {within}")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -90,11 +112,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     The first document follows the last.  Documents are lined up inside ranges of doc_id.  The
     first of each range is also sent to the range before it, where it comes last.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = 1 if low is None else (high - low) // RANGES + 1
-    ranged = docs.select("doc_id", F.struct("*").alias("row"),
-                         F.expr(f"int((doc_id - {low or 0}BD) div {width}BD)").alias("range"))
-    firsts = ranged.groupBy("range").agg(F.max("doc_id").alias("first_id"))  # at most RANGES + 1 rows
+    ranged = docs.select("doc_id", F.struct("*").alias("row"), doc_ranges(docs).alias("range"))
+    firsts = ranged.groupBy("range").agg(F.max("doc_id").alias("first_id"))  # at most as many rows as ranges
     before = F.lag("range").over(Window.orderBy(F.desc("range")))
     last = F.min("range").over(Window.partitionBy())
     sent = F.broadcast(firsts.select("first_id", F.coalesce(before, last).alias("sent_to")))
@@ -106,10 +125,12 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame, column: str = "text") -> DataFrame:
-    """``docs`` with ``signatures``, ``by_words`` and ``fingerprint`` of the text in ``column``; a null text is empty."""
-    signed = docs.select("*", described(F.coalesce(column, F.lit(""))).alias("described")).select(
-        *docs.columns, "described.*")
-    return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
+    """``docs`` with ``signatures``, ``words`` and ``fingerprint`` of the text in ``column``.
+
+    A null text is empty, repeated rows have equal fingerprints, and no rows give none.
+    """
+    signed = docs.select("*", described(F.coalesce(column, F.lit(""))).alias("described"))
+    return signed.select(*docs.columns, "described.*", fingerprint(F.col("described")).alias("fingerprint"))
 
 
 def length_partition(size: Column, least: float) -> Column:

@@ -1,5 +1,6 @@
 """Subwords, packing, licences, fingerprints and the quality network."""
 
+import hashlib
 import os
 from collections import defaultdict
 
@@ -69,18 +70,53 @@ def test_fingerprints_and_next_documents(corpus, texts):
     assert all(len(some) == 1 for some in prints.values())
 
 
+def written(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    return {r.doc_id: r for r in queries.fingerprints_after_edit(spark, str(tmp_path)).collect()}
+
+
 def test_texts_with_few_spots_are_compared_by_words(spark, tmp_path):
     more = "the red fox saw a blue bird and the green frog met an old wolf"
     fewer = "the red fox saw a blue bird and the green frog met old wolf"
-    spark.createDataFrame([(2, more), (1, fewer)], "doc_id long, text string").write.parquet(
-        str(tmp_path / "documents.parquet"))
-    found = {r.doc_id: r for r in queries.fingerprints_after_edit(spark, str(tmp_path)).collect()}
+    found = written(spark, tmp_path, [(2, more), (1, fewer)])
     a, b = set(more.split()), set(fewer.split())
     assert found[2].near_next == found[1].near_next == len(a & b) / len(a | b)
     edited = set((more[:len(more) - len(more) // 2] + fewer[:len(more) // 2]).split())
     assert found[2].near_edited == len(a & edited) / len(a | edited)
 
 
+def test_fingerprints_after_edit_follow_from_fingerprints(spark, tmp_path, texts):
+    # One id far from the others, made up to show that ranges follow the documents.
+    texts = {2**60 if k == 1 else k: text for k, text in texts.items()}
+    found, order = written(spark, tmp_path, list(texts.items())), sorted(texts, reverse=True)
+    prints = {}
+
+    def parts(fingerprint):
+        _, *both = fingerprint.split(":")
+        return [{int(some[k:k + 16], 16) for k in range(0, len(some), 16)} for some in both]
+
+    def alike(one, other):
+        (a, a_words), (b, b_words) = parts(one), parts(other)
+        if min(len(a), len(b)) >= spot_signatures.LEAST_SPOTS:
+            return len(a & b) / len(a | b)
+        signed = sorted(a_words | b_words, key=lambda x: x - (x >> 63 << 64))[:spot_signatures.WORDS]
+        return len({*signed} & a_words & b_words) / len(signed)
+
+    for doc, after in zip(order, order[1:] + order[:1]):
+        text, row = texts[doc] or "", found[doc]
+        half = len(text) // 2
+        edited = text[:len(text) - half] + (texts[after] or "")[:half]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert prints.setdefault(text, row.fingerprint) == row.fingerprint
+        assert abs(row.near_edited - alike(row.fingerprint, row.edited_fingerprint)) < 1e-12
+        assert abs(row.near_next - alike(row.fingerprint, found[after].fingerprint)) < 1e-12
+    assert len(found) == len(texts)
+
+
+def test_no_documents_have_no_fingerprints(spark, tmp_path):
+    assert written(spark, tmp_path, []) == {}
+
+
 def test_similar_signature_sets(spark):
     rng = np.random.default_rng(8)
     sets = [sorted(set(rng.integers(0, 10**6, size).tolist())) for size in rng.integers(1, 40, 60)]
