@@ -89,18 +89,17 @@ def fingerprints_after_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = table(spark, tables_dir, "documents").where("doc_id IS NOT NULL").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = spot_signatures.with_next(spot_signatures.fingerprints(docs)).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    described = spot_signatures.lined_up(docs).select("*", spot_signatures.described(F.col("text")).alias("given"))
+    signed = spot_signatures.with_next(described).withColumn("n_chars", F.length("text").cast("long"))
     edited = signed.withColumn("edited", F.expr(
         "substring(text, 1, n_chars - n_chars div 2) || substring(next.text, 1, n_chars div 2)"))
-    both = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next",
-                         F.struct("signatures", "words").alias("given"),
+    both = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "given", "next",
                          spot_signatures.described(F.col("edited")).alias("changed"))
     return both.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint",
+        "doc_id", "n_chars", "edited_sha256", spot_signatures.fingerprint(F.col("given")).alias("fingerprint"),
         spot_signatures.fingerprint(F.col("changed")).alias("edited_fingerprint"),
         spot_signatures.fingerprint_likeness(F.col("given"), F.col("changed")).alias("near_edited"),
-        spot_signatures.fingerprint_likeness(F.col("given"), F.col("next")).alias("near_next"))
+        spot_signatures.fingerprint_likeness(F.col("given"), F.col("next.given")).alias("near_next"))
 
 
 def vector_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ al con de del el en es la las lo los no para por que se su un una y
 LEAST_SPOTS = 4
 # Smallest word hashes in a fingerprint; two texts with as many different words in all are compared exactly.
 WORDS = 64
-# The square root of the number of doc_id ranges whose documents are lined up together; also bounds a broadcast.
-RANGES = 128
+# Documents that are lined up together, and the square root of the most such ranges, which bounds a broadcast.
+DOCS_IN_RANGE, RANGES = 250, 128
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,12 +46,12 @@ def plain_words(text: Column) -> Column:
 
 
 def hashed(parts: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
+    return F.sort_array(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
 
 
 def word_sample(text: Column, plain: Column) -> Column:
     """The smallest hashes of the words of a text, sorted; a text without words is its own."""
-    words = F.filter(F.split(plain, " "), lambda word: word != "")
+    words = F.array_remove(F.array_distinct(F.split(plain, " ")), "")
     return F.slice(once(words, lambda words: hashed(F.when(F.size(words) > 0, words).otherwise(F.array(text)))), 1, WORDS)
 
 
@@ -86,13 +86,13 @@ def fingerprint_likeness(a: Column, b: Column) -> Column:
     def by_words(union: Column) -> Column:
         return F.size(F.array_intersect(F.array_intersect(union, a["words"]), b["words"])) / F.size(union)
     few = F.least(F.size(a["signatures"]), F.size(b["signatures"])) < LEAST_SPOTS
-    sample = F.slice(F.array_sort(F.array_union(a["words"], b["words"])), 1, WORDS)
+    sample = F.slice(F.sort_array(F.array_union(a["words"], b["words"])), 1, WORDS)
     return F.when(few, once(sample, by_words)).otherwise(likeness(a["signatures"], b["signatures"]))
 
 
 def doc_ranges(docs: DataFrame) -> Column:
     """The number of a document's range; ranges of doc_id hold about as many documents each."""
-    steps = RANGES * RANGES
+    steps = min(RANGES * RANGES, docs.count() // DOCS_IN_RANGE + 2)
     bounds = docs.select(F.col("doc_id").cast("double").alias("id")).approxQuantile(
         "id", [k / steps for k in range(1, steps)], 0.5 / steps)
     bounds = sorted({int(x) for x in bounds})
@@ -106,22 +106,29 @@ def doc_ranges(docs: DataFrame) -> Column:
     return F.expr(f"{group} * {RANGES + 1} + {within}")
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``next``: the row of the next document by descending doc_id.
+def lined_up(docs: DataFrame) -> DataFrame:
+    """``docs`` partitioned by ranges of doc_id, with what :func:`with_next` needs: ``range`` and ``visits``.
 
-    The first document follows the last.  Documents are lined up inside ranges of doc_id.  The
-    first of each range is also sent to the range before it, where it comes last.
+    The first document of each range, by descending doc_id, also visits the range before it.
     """
-    ranged = docs.select("doc_id", F.struct("*").alias("row"), doc_ranges(docs).alias("range"))
+    ranged = docs.withColumn("range", doc_ranges(docs))
     firsts = ranged.groupBy("range").agg(F.max("doc_id").alias("first_id"))  # at most as many rows as ranges
     before = F.lag("range").over(Window.orderBy(F.desc("range")))
     last = F.min("range").over(Window.partitionBy())
     sent = F.broadcast(firsts.select("first_id", F.coalesce(before, last).alias("sent_to")))
-    rows = ranged.join(sent, ranged.doc_id == sent.first_id, "left").select("doc_id", "row", F.inline(F.expr("""
+    return ranged.join(sent, ranged.doc_id == sent.first_id, "left").select(*docs.columns, F.inline(F.expr("""
         filter(array(named_struct('visits', false, 'range', range), named_struct('visits', true, 'range', sent_to)),
-               place -> place.range IS NOT NULL)""")))
+               place -> place.range IS NOT NULL)"""))).repartition("range")
+
+
+def with_next(lined: DataFrame) -> DataFrame:
+    """Documents lined up by :func:`lined_up`, with ``next``: the row of the next one by descending doc_id.
+
+    The first document follows the last.  Columns added since they were lined up aren't shuffled.
+    """
+    columns = [c for c in lined.columns if c not in ("range", "visits")]
     order = Window.partitionBy("range").orderBy("visits", F.desc("doc_id"))
-    return rows.withColumn("next", F.lead("row").over(order)).where("NOT visits").select("row.*", "next")
+    return lined.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT visits").select(*columns, "next")
 
 
 def fingerprints(docs: DataFrame, column: str = "text") -> DataFrame:

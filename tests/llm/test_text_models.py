@@ -60,7 +60,8 @@ def test_licences(spark):
 
 
 def test_fingerprints_and_next_documents(corpus, texts):
-    signed = spot_signatures.with_next(spot_signatures.fingerprints(corpus.select("doc_id", "text"))).collect()
+    signed = spot_signatures.with_next(spot_signatures.fingerprints(
+        spot_signatures.lined_up(corpus.select("doc_id", "text")))).collect()
     order = sorted(texts, reverse=True)
     after = dict(zip(order, order[1:] + order[:1]))
     assert len(signed) == len(texts) and all(r.next.doc_id == after[r.doc_id] for r in signed)
@@ -85,7 +86,8 @@ def test_texts_with_few_spots_are_compared_by_words(spark, tmp_path):
     assert found[2].near_edited == len(a & edited) / len(a | edited)
 
 
-def test_fingerprints_after_edit_follow_from_fingerprints(spark, tmp_path, texts):
+def test_fingerprints_after_edit_follow_from_fingerprints(spark, tmp_path, texts, monkeypatch):
+    monkeypatch.setattr(spot_signatures, "DOCS_IN_RANGE", 3)
     # One id far from the others, made up to show that ranges follow the documents.
     texts = {2**60 if k == 1 else k: text for k, text in texts.items()}
     found, order = written(spark, tmp_path, list(texts.items())), sorted(texts, reverse=True)
