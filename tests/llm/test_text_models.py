@@ -2,13 +2,14 @@
 
 import hashlib
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomledger.llm import packing, quality_model, queries, spot_signatures
+from roomledger.llm import license_scan, packing, quality_model, queries, spot_signatures
 from roomledger.llm.license_scan import scan_licenses
 from roomledger.llm.subwords import encode_and_decode
 
@@ -59,6 +60,33 @@ def test_licences(spark):
     assert found[4].labels == "gpl,gpl-3.0" and 0.9 < found[4].score <= 1
 
 
+def test_licence_places_equal_a_plain_search(spark):
+    # Made-up texts of licence words in any order, notices with other words between, and odd rows.
+    rng = np.random.default_rng(4)
+    vocabulary = "gnu general public license apache cc by mit version 2 0 3 the of GNU License é".split()
+    made = [" ".join(rng.choice(vocabulary, int(rng.integers(1, 60)))) for _ in range(80)]
+    made += [text.replace(" ", ", ") for _, text, _ in license_scan.NOTICES] + [None, "", "license", "...", made[0]]
+    rows = list(enumerate(made))
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame([*rows, (None, "mit license")],
+                                                                      "doc_id long, text string")).collect()}
+    assert len(found) == len(made)
+
+    def places(words, phrase):
+        return [k for k in range(len(words)) if words[k:k + len(phrase)] == phrase]
+    for doc, text in rows:
+        words = re.findall(license_scan.WORD, (text or "").translate(str.maketrans(license_scan.UPPER, license_scan.LOWER)))
+        base = [(at, label) for label, _, key in license_scan.NAMES for at in places(words, key.split())]
+        labels = {label for label, _, key in license_scan.NAMES + license_scan.NOTICES if places(words, key.split())}
+        starts, row = [at for at, _ in base], found[doc]
+        assert (row.n_words, row.n_base) == (len(words), len(base))
+        assert (row.first_word, row.last_word) == ((min(starts), max(starts)) if starts else (None, None))
+        assert row.base_labels == ",".join(sorted({label for _, label in base}))
+        assert row.labels == ",".join(sorted(labels)) and (0 < row.score <= 1) == bool(labels)
+    for k, (label, _, _) in enumerate(license_scan.NOTICES, 80):
+        assert label in found[k].labels.split(",") and found[k].score > 0.999
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_fingerprints_and_next_documents(corpus, texts):
     signed = spot_signatures.with_next(spot_signatures.fingerprints(
         spot_signatures.lined_up(corpus.select("doc_id", "text")))).collect()
