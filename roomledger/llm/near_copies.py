@@ -201,11 +201,12 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Dat
     members = grouped.join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
-    placed = members.join(blocks, "component").select(
+    # Written first, so that Spark knows its size: where it's small, no text is moved but those to compare.
+    placed = stage(members.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component",
-        F.explode(block_pairs("node", "blocks")).alias("task"))
-    links = (texts.dropDuplicates(["doc_id"]).join(placed, "doc_id")
-             .select("doc_id", "text", "component", "task.*")
+        F.explode(block_pairs("node", "blocks")).alias("task")), "tasks")
+    links = (texts.join(placed, "doc_id").select("doc_id", "text", "component", "task.*")
+             .dropDuplicates(["doc_id", "low", "high"])
              .groupBy("component", "low", "high").applyInArrow(_verify(words, similarity), "u long, v long"))
     joined = components(links).withColumnRenamed("node", "first_id")
 
