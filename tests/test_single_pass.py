@@ -31,6 +31,7 @@ def delivered(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", [
     "batch_repeats",
     "cast_stay_measures",
+    "rejected_payload",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
