@@ -32,6 +32,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "batch_repeats",
     "cast_stay_measures",
     "rejected_payload",
+    "stay_segments",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
