@@ -33,6 +33,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "cast_stay_measures",
     "rejected_payload",
     "stay_segments",
+    "content_hash",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
