@@ -34,6 +34,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "rejected_payload",
     "stay_segments",
     "content_hash",
+    "reservation_headers",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
