@@ -35,6 +35,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "stay_segments",
     "content_hash",
     "reservation_headers",
+    "collect_errors",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
