@@ -36,6 +36,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "content_hash",
     "reservation_headers",
     "collect_errors",
+    "validate_stay_logic",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
