@@ -37,6 +37,7 @@ def delivered(spark, tmp_path_factory) -> str:
     "reservation_headers",
     "collect_errors",
     "validate_stay_logic",
+    "validate_stay_fields",
 ])
 def test_rules_run_once(spark, delivered, job):
     fields = spark.conf.get("spark.sql.debug.maxToStringFields")
