@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomledger import schemas
 from roomledger.jobs.ingest import INGEST_TIME, store_root
@@ -44,14 +43,10 @@ def night_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = stage(reporting.inventory_views(tables.inventory_rows).active_keys, "inventory-keys")
     current = upkeep.CurrentBookings(store, f"{root}/current", keys)
     current.start()
-    files, feed = tables.reservation_files, None
-    times = [row[0] for row in files.select("modified_at").distinct().orderBy("modified_at").collect()]
-    for step, time in enumerate(times):
-        delivery = files.where(F.col("modified_at") == F.lit(time))
-        ingest.ingest_batch(store, None, delivery, INGEST_TIME + dt.timedelta(days=step))
-        changes = current.renew().select(F.lit(time).cast("timestamp_ntz").alias("delivered_at"), "*")
-        feed = changes if feed is None else feed.unionByName(changes)
-    return current.renew().select(F.lit(None).cast("timestamp_ntz").alias("delivered_at"), "*") if feed is None else feed
+    ingest.ingest_batch(store, None, tables.reservation_files, INGEST_TIME)
+    feed = current.changes_by_delivery()
+    current.renew()
+    return feed
 
 
 def layout_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def dedupe_stays(stays: DataFrame) -> DataFrame:
             .select("reservation_hash", "stay_date_hash", "_copy.*", "copies"))
 
 
-def current_segments(current: DataFrame, stays: DataFrame) -> DataFrame:
+def current_segments(current: DataFrame, stays: DataFrame, state: str | None = None) -> DataFrame:
     """Distinct stays of each current version, carrying the current header columns.
 
     Stays join their version on (hotel, reservation, version hash), so a stay
@@ -81,28 +81,35 @@ def current_segments(current: DataFrame, stays: DataFrame) -> DataFrame:
     version and stay hash) the newest stored one is kept.  The de-duplication and
     the overlap windows after it are partitioned by the same version key as the
     join, so all three share one shuffle.
+
+    ``state`` names a column of delivery times in ``current`` where it holds a reservation's
+    versions at several of them; each then gets the stays delivered up to its time.
     """
+    states = [state] if state else []
     header = current.select("reservation_hash", "hotel_id", "reservation_id", "status",
                             "arrival_date", "departure_date", "source_name",
-                            "created_at", "updated_at")
-    by_version = Window.partitionBy(*VERSION_KEY).orderBy("stay_date_hash", F.col("ingested_at").desc())
-    return (stays.select(*RES_KEY, *STAY_COLUMNS)
-            .join(header, VERSION_KEY)
+                            "created_at", "updated_at", *states)
+    by_version = Window.partitionBy(*VERSION_KEY, *states).orderBy("stay_date_hash", F.col("ingested_at").desc())
+    rows = stays.select(*RES_KEY, *STAY_COLUMNS, *(["modified_at"] if state else [])).join(header, VERSION_KEY)
+    if state:
+        rows = rows.where(F.col("modified_at").isNull() | (F.col("modified_at") <= F.col(state))).drop("modified_at")
+    return (rows
             .withColumn("_previous", F.lag("stay_date_hash").over(by_version))
             .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("stay_date_hash")))
             .drop("_previous", "ingested_at"))
 
 
-def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None) -> DataFrame:
+def flag_overlaps(segments: DataFrame, extra_overlap: F.Column | None = None, state: str | None = None) -> DataFrame:
     """Add ``is_overlapping``: some night of the reservation is held more than once.
 
     Segments with start after end hold no night and are dropped here.
     ``extra_overlap`` marks segments that double their own nights (used when a
-    room type matches several inventory lines).
+    room type matches several inventory lines).  ``state`` is that of :func:`current_segments`.
     """
-    ordered = Window.partitionBy(*VERSION_KEY).orderBy(
+    version = [*VERSION_KEY, state] if state else VERSION_KEY
+    ordered = Window.partitionBy(*version).orderBy(
         "start_date", "end_date", "stay_date_hash").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*VERSION_KEY)
+    whole = Window.partitionBy(*version)
     seg_overlap = F.coalesce(F.col("start_date") <= F.max("end_date").over(ordered), F.lit(False))
     if extra_overlap is not None:
         seg_overlap = seg_overlap | extra_overlap

@@ -60,10 +60,11 @@ class CurrentBookings:
         return (rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "step").alias("now"))
                 .select(*keys, "now.*").where("NOT gone").drop("step", "gone"))
 
-    def _nights_of(self, versions: DataFrame, stays: DataFrame) -> DataFrame:
-        segments = nt.flag_mismatch(nt.flag_overlaps(nt.current_segments(versions, stays)), self.inventory_keys)
+    def _nights_of(self, versions: DataFrame, stays: DataFrame, state: str | None = None) -> DataFrame:
+        segments = nt.flag_overlaps(nt.current_segments(versions, stays, state), state=state)
+        segments = nt.flag_mismatch(segments, self.inventory_keys)
         return nt.expand(segments.where("NOT is_overlapping")).select(
-            *KEYS["nights"], *NIGHT_VALUES, (~nt.is_cancelled() & ~F.col("is_inventory_mismatched")).alias("counts"))
+            *KEYS["nights"], *([state] if state else []), *NIGHT_VALUES, (~nt.is_cancelled() & ~F.col("is_inventory_mismatched")).alias("counts"))
 
     def start(self) -> None:
         """Compute the kept tables from everything stored so far."""
@@ -125,21 +126,58 @@ class CurrentBookings:
         for name, some in added.items():
             if len(some) > MOST_FOLDERS:
                 self.tables.publish({name: [self._write(name, self.read(name), version + 1)]}, newest)
-        return changes.select(*KEYS["nights"], "change", *[
-            F.when(F.col("change") != "removed", F.col(c)).alias(c) for c in NIGHT_VALUES])
+        return _reported(changes, KEYS["nights"])
+
+    def changes_by_delivery(self) -> DataFrame:
+        """What :meth:`renew` would return after each delivery since the last call, with its ``delivered_at``.
+
+        All deliveries are looked at together: a reservation has one state for each delivery that
+        touched it, and its nights in each state are compared with those in the state before.
+        """
+        recent, at = F.col("batch_id") > self.tables.latest()[1], "delivered_at"
+        imports = self.store.read("reservation_imports", with_history=False).where(recent)
+        stays = self.store.read("reservation_stay_dates", with_history=False).where(recent)
+        events = stage(imports.select(*nt.RES_KEY, F.col("modified_at").alias(at)).union(
+            stays.select(*nt.RES_KEY, "modified_at")).distinct(), "touched")
+        touched = events.select(*nt.RES_KEY).distinct()
+
+        # Nulls come first: the version from before the deliveries, then each delivery's.
+        known = self.read("versions", touched).withColumn(at, F.lit(None).cast("timestamp_ntz"))
+        order = ["updated_at", "ingested_at", "reservation_hash"]
+        rest = [c for c in known.columns if c not in (*nt.RES_KEY, at, *order)]
+        versions = known.unionByName(imports.withColumn(at, F.col("modified_at")).select(*known.columns)).select(
+            *nt.RES_KEY, at, F.struct(*order, *rest).alias("version"))
+        newest = versions.unionByName(events, allowMissingColumns=True).groupBy(*nt.RES_KEY, at).agg(
+            F.max("version").alias("version"))
+        by_time = Window.partitionBy(*nt.RES_KEY).orderBy(at)
+        states = stage(newest.select(
+            *nt.RES_KEY, at, F.lead(at).over(by_time).alias("next"),
+            F.max("version").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("version"))
+            .where(F.col(at).isNotNull()).select(*nt.RES_KEY, at, "next", "version.*"), "states")
+
+        after = stage(self._nights_of(states, self.store.read("reservation_stay_dates"), at), "nights-by-delivery")
+        followed = states.where("next IS NOT NULL").select(*nt.RES_KEY, at, "next")
+        first = events.groupBy(*nt.RES_KEY).agg(F.min(at).alias(at))
+        before = self.read("nights", touched).join(first, nt.RES_KEY).unionByName(
+            after.join(followed, [*nt.RES_KEY, at]).drop(at).withColumnRenamed("next", at))
+        return stage(_reported(night_changes(before, after, [at, *KEYS["nights"]]), [at, *KEYS["nights"]]), "feed")
 
     def kpis(self, active_inventory: DataFrame) -> DataFrame:
         """The daily KPIs of all hotel nights, from the kept totals."""
         return kpi.with_kpis(kpi.attach_capacity(self.read("totals"), active_inventory)).select(*kpi.KPI_COLUMNS)
 
 
-def night_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _reported(changes: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.select(*keys, "change", *[
+        F.when(F.col("change") != "removed", F.col(c)).alias(c) for c in NIGHT_VALUES])
+
+
+def night_changes(before: DataFrame, after: DataFrame, keys: list[str] = KEYS["nights"]) -> DataFrame:
     """Nights that differ between two states, with what they add to the hotel night's totals.
 
     ``change`` is ``added``, ``removed`` or ``changed`` (status, room type or net revenue);
     a removed night keeps its old values.
     """
-    keys = KEYS["nights"]
     values = [*NIGHT_VALUES, "counts"]
     old = before.select(*keys, F.struct(*values).alias("old"))
     new = after.select(*keys, F.struct(*values).alias("new"))
