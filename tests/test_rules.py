@@ -51,3 +51,11 @@ def test_int_truncates_fractions_and_number_rounds_half_up(spark):
     m = rules.check_number(Value.of(rules.atoms(rules.field_of(v, "m"))), "m")
     row = df.select(a.value.alias("a"), n.value.cast("string").alias("n"), m.value.cast("string").alias("m")).first()
     assert (row.a, row.n, row.m) == (2, "1.01", "-2.68")
+
+
+def test_bound_computes_its_value_once(spark):
+    value = F.parse_json(F.concat(F.lit('"'), F.col("id").cast("string"), F.lit('"')))
+    row = spark.range(1).select(rules.atoms(value).alias("a")).first()
+    assert (row.a.kind, row.a.text, row.a.json) == ("string", "0", None)
+    seen = rules.bound(F.rand(), lambda x: x == x + 0)
+    assert spark.range(50).select(seen.alias("same")).where("same").count() == 50
