@@ -5,9 +5,11 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomledger import schemas
 from roomledger.jobs import deliveries
+from roomledger.sources import reservation_json
 
 RULES = ["updated_at must not be before created_at", "start_date must not be after end_date"]
 
@@ -47,3 +49,10 @@ def test_rules_run_once(spark, delivered, job):
     finally:
         spark.conf.set("spark.sql.debug.maxToStringFields", fields)
     assert [plan.count(rule) for rule in RULES] == [once.count(rule) for rule in RULES]
+
+
+def test_small_deliveries_are_validated_in_many_tasks(spark):
+    body = '{"data": [' + ", ".join('{"hotel_id": "1"}' for _ in range(200)) + "]}"
+    files = spark.createDataFrame([("a.json", dt.datetime(2026, 1, 1), len(body), body)], schemas.RESERVATION_FILES)
+    tasks = reservation_json.records(files).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
