@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomledger import schemas
 from roomledger.jobs import deliveries
+from roomledger.operators import validation
 from roomledger.sources import reservation_json
 
 RULES = ["updated_at must not be before created_at", "start_date must not be after end_date"]
@@ -56,3 +57,9 @@ def test_small_deliveries_are_validated_in_many_tasks(spark):
     files = spark.createDataFrame([("a.json", dt.datetime(2026, 1, 1), len(body), body)], schemas.RESERVATION_FILES)
     tasks = reservation_json.records(files).select(F.spark_partition_id()).distinct().count()
     assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_schema_of_all_stays_is_described_once_at_most(spark, delivered):
+    records = reservation_json.records(spark.read.parquet(f"{delivered}/reservation_files.parquet"))
+    plan = optimized_plan(validation.record_atoms(records).select("stay_dates_kind", "stays_a"))
+    assert plan.count("$.stay_dates, VariantType") == 1
