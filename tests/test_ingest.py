@@ -132,3 +132,19 @@ def test_own_rules_are_named_in_the_quarantine(spark):
         rejected = " ".join(r.validation_errors + r.rejected_row for r in store.read("rejected_imports").collect())
         assert store.read("reservation_imports").count() == kept
         assert all(rule.name in rejected for rule in rules)
+
+
+def test_only_rejects_keep_what_was_delivered(spark):
+    stay = ('{"start_date": "2026-03-01", "end_date": "2026-03-02", "room_type_id": "A", "room_type_name": "A", '
+            '"number_of_adults": %d, "number_of_children": 0, "room_revenue_gross_amount": 1, '
+            '"room_revenue_net_amount": 1}')
+    record = ('{"hotel_id": "1", "reservation_id": "r", "status": "confirmed", "arrival_date": "2026-03-01", '
+              '"departure_date": "2026-03-02", "created_at": "2026-02-01 00:00:00.0", '
+              '"updated_at": "2026-02-01 00:00:00.0", "stay_dates": [%s]}')
+    body = '{"data": [%s, %s]}' % (record % (stay % 1), record % f"{stay % 1}, {stay % 0}")  # made up for the test
+    files = spark.createDataFrame([("a.json", TIME, len(body), body)], schemas.RESERVATION_FILES)
+    rows = ingest.validated_batch(files).orderBy("source_pos").select(
+        "route", F.col("record_json").isNotNull().alias("record"),
+        F.transform("stays", lambda s: s["stay"].isNotNull()).alias("stays"),
+        F.size("valid_stays").alias("valid")).collect()
+    assert [tuple(row) for row in rows] == [("accepted", False, [False], 1), ("accepted_partial", True, [True, True], 1)]
