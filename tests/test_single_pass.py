@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,28 @@ def test_the_schema_of_all_stays_is_described_once_at_most(spark, delivered):
     records = reservation_json.records(spark.read.parquet(f"{delivered}/reservation_files.parquet"))
     plan = optimized_plan(validation.record_atoms(records).select("stay_dates_kind", "stays_a"))
     assert plan.count("$.stay_dates, VariantType") == 1
+
+
+def test_stay_rules_are_compiled(spark, delivered):
+    """Spark interprets what runs inside ``transform``, so no pattern is matched there."""
+    plan = optimized_plan(deliveries.stay_segments(spark, delivered))
+    assert "RLIKE" in plan
+    assert not re.search(r"RLIKE\([^,]*lambda", plan)
+
+
+def test_checked_stays_return_to_their_record_without_a_shuffle(spark, delivered):
+    rows = deliveries.stay_segments(spark, delivered)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        rows.explain()
+    assert text.getvalue().count("Exchange ") == 1
+
+
+def test_repeated_files_keep_their_stays_apart_and_in_order(spark):
+    stays = ", ".join(f'{{"start_date": "{i}"}}' for i in range(300))
+    body = f'{{"data": [{{"stay_dates": [{stays}]}}, {{"stay_dates": []}}, {{"stay_dates": 1}}]}}'
+    file = ("a.json", dt.datetime(2026, 1, 1), len(body), body)
+    records = reservation_json.records(spark.createDataFrame([file, file], schemas.RESERVATION_FILES))
+    found = validation.validate(records).select("source_pos", "stays.stay_index").collect()
+    assert sorted(found, key=lambda row: row.source_pos) == (
+        [(0, list(range(300)))] * 2 + [(1, [])] * 2 + [(2, None)] * 2)
