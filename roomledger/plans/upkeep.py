@@ -55,7 +55,7 @@ class CurrentBookings:
         """The current rows of a kept table; ``only`` those with the keys in that frame."""
         rows, keys = self.tables.read(name), KEYS[name]
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.join(only.hint("merge"), only.columns, "left_semi")
         rest = [c for c in rows.columns if c not in keys]
         return (rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "step").alias("now"))
                 .select(*keys, "now.*").where("NOT gone").drop("step", "gone"))
@@ -115,7 +115,7 @@ class CurrentBookings:
         moved = stage(moved, "moved-totals")
         before = self.read("totals", moved.select(*KEYS["totals"]))
         rooms = F.coalesce("occupied_rooms", F.lit(0)) + F.col("rooms")
-        totals = moved.join(before, KEYS["totals"], "left").select(
+        totals = moved.join(before.hint("merge"), KEYS["totals"], "left").select(
             *KEYS["totals"], rooms.alias("occupied_rooms"), (rooms == 0).alias("gone"),
             (F.coalesce("total_net_revenue", F.lit(0)) + F.col("revenue")).alias("total_net_revenue"))
 
